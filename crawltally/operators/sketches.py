@@ -1,0 +1,53 @@
+"""Bounded-memory summaries.
+
+``heavy_hitters`` finds the values of a column that hold more than a given
+share of all rows. Each task keeps a Misra-Gries summary of at most
+``counters`` values over its Arrow batches (memory bounded by ``counters``
+whatever the data); a value above ``N / counters`` rows overall exceeds its
+share in at least one task, so it survives there. The union of the summaries
+(at most ``counters`` values per task) is the candidate set; candidates are
+then counted exactly with a semi-join, so reported counts never undercount
+and never overcount.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crawltally.operators.joins import broadcast_if_small
+
+
+def _shrink(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int | None = None) -> DataFrame:
+    """``<col>, count`` for every value holding more than ``min_share`` of the
+    rows of ``df`` (nulls count in the total but are never reported)."""
+    if not 0 < min_share < 1:
+        raise ValueError("min_share must be in (0, 1)")
+    k = counters or int(2 / min_share)
+
+    def summarize(batches):
+        counts: dict = {}
+        for batch in batches:
+            values = batch.column(0).to_pandas()
+            for v, c in values.value_counts(dropna=True).items():
+                counts[v] = counts.get(v, 0) + int(c)
+            counts = _shrink(counts, k)
+        yield pa.RecordBatch.from_pydict({col: list(counts)}, schema=pa.schema([(col, pa.string())]))
+
+    values = df.select(F.col(col).cast("string").alias(col))
+    candidates = values.mapInArrow(summarize, f"`{col}` string").distinct()
+    exact = (
+        values.join(broadcast_if_small(candidates, 1_000_000), col, "left_semi")
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    total = values.count()
+    return exact.filter(F.col("count") > F.lit(min_share * total))

@@ -37,12 +37,13 @@ RECORD_KEY = ["archive_path", "record_idx"]
 EXPECTED_TYPE = {"wet": "conversion", "wat": "metadata"}
 
 
-def parse_records(records: DataFrame, keep_payload: bool = True) -> DataFrame:
-    """``archive_path, record_idx, warc_type, warc_id, refers_to, warc_date,
-    target_uri, content_length, complete[, payload]`` of a record table."""
+def parse_records(records: DataFrame, keep_payload: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """``*extra, archive_path, record_idx, warc_type, warc_id, refers_to,
+    warc_date, target_uri, content_length, complete[, payload]`` of a record
+    table."""
     complete = F.coalesce(F.octet_length("payload") == F.col("content_length"), F.lit(False))
-    parsed = records.select("archive_path", "record_idx", *header_columns("header_text"), "payload")
-    cols = [*RECORD_KEY, "warc_type", "warc_id", "refers_to", "warc_date", "target_uri", "content_length",
+    parsed = records.select(*extra, "archive_path", "record_idx", *header_columns("header_text"), "payload")
+    cols = [*extra, *RECORD_KEY, "warc_type", "warc_id", "refers_to", "warc_date", "target_uri", "content_length",
             complete.alias("complete")]
     if keep_payload:
         cols.append("payload")
