@@ -25,6 +25,7 @@ from crawltally.functions import wat_json as wj
 from crawltally.functions.headers import content_length, header_value
 from crawltally.functions.languages import best_language, normalize_language
 from crawltally.functions.urls import country_of, host_of, path_of
+from crawltally.operators.parallelism import spread
 from crawltally.sources.archives import RECORD_KEY
 
 PARSED = "_j"
@@ -53,7 +54,7 @@ def _responses(parsed: DataFrame) -> DataFrame:
 
 def keep_responses(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, warc_id, refers_to`` of response records."""
-    return _responses(parse_wat(wat_records)).select(*RECORD_KEY, "warc_id", "refers_to").dropDuplicates(RECORD_KEY)
+    return _responses(parse_wat(spread(wat_records))).select(*RECORD_KEY, "warc_id", "refers_to").distinct()
 
 
 def metadata_columns(parsed: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def metadata_columns(parsed: DataFrame) -> DataFrame:
 
 def extract_metadata(wat_records: DataFrame, keep_key: bool = False) -> DataFrame:
     """``warc_id, refers_to, title, uri, host, path`` per response record."""
-    rows = metadata_columns(_responses(parse_wat(wat_records))).dropDuplicates(RECORD_KEY)
+    rows = metadata_columns(_responses(parse_wat(spread(wat_records)))).distinct()
     cols = [*RECORD_KEY] if keep_key else []
     return rows.select(*cols, "warc_id", "refers_to", "title", "uri", "host", "path")
 
@@ -80,7 +81,7 @@ def extract_profiles(wat_records: DataFrame, keep_refers_to: bool = False) -> Da
     """``archive_path, record_idx, uri, title, content_language,
     detected_language`` of JSON lines typed ``response``."""
     j = F.col(PARSED)
-    parsed = parse_wat(wat_records)
+    parsed = parse_wat(spread(wat_records))
     typed = parsed.filter(
         F.col("payload").startswith("{")
         & F.col("valid")
@@ -94,7 +95,7 @@ def extract_profiles(wat_records: DataFrame, keep_refers_to: bool = False) -> Da
         wj.content_language_of(j).alias("content_language"),
         wj.detected_language_of(j).alias("detected_language"),
         *extra,
-    ).dropDuplicates(RECORD_KEY)
+    ).distinct()
 
 
 def with_host_path(wat_records: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def with_host_path(wat_records: DataFrame) -> DataFrame:
         wat_records.select(*RECORD_KEY, uri.alias("uri"))
         .filter(F.col("uri").isNotNull())
         .select(*RECORD_KEY, "uri", host_of("uri").alias("host"), path_of("uri").alias("path"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -115,7 +116,7 @@ def with_country(wat_records: DataFrame) -> DataFrame:
         wat_records.select(*RECORD_KEY, uri.alias("uri"))
         .filter(F.col("uri").isNotNull())
         .select(*RECORD_KEY, "uri", country_of("uri").alias("country"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -128,7 +129,7 @@ def normalize_languages(wat_records: DataFrame) -> DataFrame:
     """``raw_value, normalized`` for every distinct declared language value
     of response records."""
     j = F.col(PARSED)
-    values = _responses(parse_wat(wat_records)).select(wj.content_language_of(j).alias("raw_value"))
+    values = _responses(parse_wat(spread(wat_records))).select(wj.content_language_of(j).alias("raw_value"))
     return (
         values.filter(F.col("raw_value").isNotNull())
         .distinct()
@@ -140,27 +141,27 @@ def with_cld2_languages(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, languages``: names from the first
     ``languages-cld2`` metadata entry of every valid JSON record."""
     j = F.col(PARSED)
-    parsed = parse_wat(wat_records).filter(F.col("valid"))
+    parsed = parse_wat(spread(wat_records)).filter(F.col("valid"))
     cld2 = wj.parse_cld2(wj.cld2_value_of(j))
     return parsed.select(
         *RECORD_KEY, F.transform(cld2["languages"], lambda x: x["name"]).alias("languages")
-    ).dropDuplicates(RECORD_KEY)
+    ).distinct()
 
 
 def with_envelope_id(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, envelope_id, refers_to`` of valid JSON records."""
     j = F.col(PARSED)
-    parsed = parse_wat(wat_records).filter(F.col("valid"))
+    parsed = parse_wat(spread(wat_records)).filter(F.col("valid"))
     return parsed.select(
         *RECORD_KEY, wj.warc_header(j, "WARC-Record-ID").alias("envelope_id"), "refers_to"
-    ).dropDuplicates(RECORD_KEY)
+    ).distinct()
 
 
 def cld2_first_code(wat_records: DataFrame) -> DataFrame:
     """``concurrent_to, code``: the first detected cld2 language code of each
     WAT metadata record, keyed by the response it describes."""
     j = F.col(PARSED)
-    parsed = parse_wat(wat_records).filter(F.col("valid"))
+    parsed = parse_wat(spread(wat_records)).filter(F.col("valid"))
     cld2 = wj.parse_cld2(wj.cld2_value_of(j))
     return (
         parsed.select(
@@ -168,7 +169,7 @@ def cld2_first_code(wat_records: DataFrame) -> DataFrame:
             wj.warc_header(j, "WARC-Concurrent-To").alias("concurrent_to"),
             F.get(cld2["languages"], 0)["code"].alias("code"),
         )
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .filter(F.col("concurrent_to").isNotNull())
         .select("concurrent_to", "code")
     )

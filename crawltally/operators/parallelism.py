@@ -1,0 +1,26 @@
+"""Parallelism of CPU-heavy stages over record tables.
+
+Parquet files split by row group; a small record table stored in a few
+large row groups yields fewer scan tasks than there are cores, and the
+text and JSON work that follows runs on those few tasks. ``spread`` then
+deals the rows round-robin over the session's default parallelism. A large
+table already scans as many tasks as it has row groups, so ``spread``
+leaves it alone and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over the default parallelism when it has fewer partitions.
+
+    Meant for a freshly read table: on a plan with shuffles, finding the
+    partition count would run those shuffles.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    # Planning metadata only: the partition count of the scan, no job runs.
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -5,7 +5,8 @@ manifest lines (a crawl can hold a third of all lines) that is avoidable: the
 lines are cut into blocks of consecutive ``order`` values, the block sizes
 (one small row per block) are prefix-summed, and each line's position is its
 block's offset plus its rank inside the block, which holds at most
-``block_size`` lines. Every step is an ordinary aggregate, window or join.
+``block_size`` lines. Every step is an ordinary aggregate, window or join;
+the block table is tiny, so the planner broadcasts it at run time.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawltally.operators.joins import broadcast_if_small
-
 BLOCK = "_blk"
 
 
@@ -36,7 +35,7 @@ def rank_within(
     offsets = sizes.select(*parts, BLOCK, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
     inner = Window.partitionBy(*parts, BLOCK).orderBy(order_col)
     return (
-        blocked.join(broadcast_if_small(offsets, 200_000), [*parts, BLOCK], "inner")
+        blocked.join(offsets, [*parts, BLOCK], "inner")
         .withColumn(out_col, (F.col("_off") + F.row_number().over(inner) - F.lit(1)).cast("long"))
         .drop(BLOCK, "_off")
     )

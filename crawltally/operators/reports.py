@@ -228,37 +228,85 @@ def mentions_by_country(final: DataFrame, topics: Sequence[str]) -> DataFrame:
     return mentions_by_dimension(final, topics, country_of("uri"), "country")
 
 
-def report_mentions(final: DataFrame, topics: Sequence[str], n: int = 1, k: int = 10) -> DataFrame:
+def _host_cells(topics: Sequence[str], n: int, suffixes: Sequence[str]):
+    """Per-host count columns: totals, months and suffixes of every topic."""
+    aggs, total, month, suffix = [], {}, {}, {}
+    h, m = F.col("host"), F.col("month")
+    for i, t in enumerate(topics):
+        name = f"_t{i}"
+        aggs.append(F.count_if(_reaches(t, n)).alias(name))
+        total[name] = (t,)
+        for mo in MONTHS:
+            name = f"_m{mo}_t{i}"
+            aggs.append(F.count_if((m == F.lit(mo)) & _reaches(t, n)).alias(name))
+            month[name] = (t, str(mo))
+        for si, sfx in enumerate(suffixes):
+            name = f"_s{si}_t{i}"
+            aggs.append(F.count_if(F.coalesce(h.endswith(F.lit(sfx)), F.lit(False)) & _reaches(t, n)).alias(name))
+            suffix[name] = (t, sfx)
+    return aggs, total, month, suffix
+
+
+def report_mentions(
+    final: DataFrame, topics: Sequence[str], n: int = 1, k: int = 10, suffixes: Sequence[str] = REPORT_SUFFIXES
+) -> DataFrame:
     """``report, topic, dim, pages, rank``: totals, months, suffixes and the
-    top ``k`` hosts of every topic, at threshold ``n``."""
-    totals = target_totals(final, topics, n).select(
-        F.lit("total").alias("report"), "topic", F.lit(None).cast("string").alias("dim"), "pages"
-    )
-    months = pages_by_month(final, topics, n).select(
-        F.lit("month").alias("report"), "topic", F.col("month").cast("string").alias("dim"), "pages"
-    )
-    suffixes = pages_by_suffix(final, topics, n).select(
-        F.lit("suffix").alias("report"), "topic", F.col("suffix").alias("dim"), "pages"
+    top ``k`` hosts of every topic, at threshold ``n``.
+
+    One pass over the final table: rows are aggregated per host (partial
+    aggregation first, so a hot host costs one row per task), and both the
+    overall reports (a sum over hosts) and the top hosts (a per-topic rank
+    over hosts) are read from that per-host table, whose shuffle Spark
+    reuses for both.
+    """
+    aggs, total, month, suffix = _host_cells(topics, n, suffixes)
+    per_host = final.groupBy("host").agg(*aggs)
+    sums = per_host.agg(*[F.sum(c).alias(c) for c in [*total, *month, *suffix]])
+    entries = (
+        [F.struct(F.lit("total").alias("report"), F.lit(t).alias("topic"), F.lit(None).cast("string").alias("dim"),
+                  F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pages")) for c, (t,) in total.items()]
+        + [F.struct(F.lit("month").alias("report"), F.lit(t).alias("topic"), F.lit(d).alias("dim"),
+                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pages")) for c, (t, d) in month.items()]
+        + [F.struct(F.lit("suffix").alias("report"), F.lit(t).alias("topic"), F.lit(d).alias("dim"),
+                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pages")) for c, (t, d) in suffix.items()]
     )
-    flat = totals.unionByName(months).unionByName(suffixes).withColumn("rank", F.lit(None).cast("int"))
-    hosts = top_hosts_all_topics(final, topics, n, k).select(
-        F.lit("top_host").alias("report"), "topic", F.col("host").alias("dim"), "pages", "rank"
+    flat = sums.select(F.inline(F.array(*entries))).withColumn("rank", F.lit(None).cast("int"))
+    host_rows = per_host.filter(F.col("host").isNotNull()).select(
+        "host", F.inline(F.array(*[F.struct(F.lit(t).alias("topic"), F.col(c).cast("long").alias("pages"))
+                                   for c, (t,) in total.items()]))
+    ).filter(F.col("pages") > 0)
+    w = Window.partitionBy("topic").orderBy(F.desc("pages"), F.asc("host"))
+    hosts = (
+        host_rows.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= int(k))
+        .select(F.lit("top_host").alias("report"), "topic", F.col("host").alias("dim"), "pages", "rank")
     )
     return flat.unionByName(hosts)
 
 
-def report_cloud_results(final: DataFrame, topics: Sequence[str]) -> DataFrame:
+def report_cloud_results(
+    final: DataFrame, topics: Sequence[str], suffixes: Sequence[str] = REPORT_SUFFIXES
+) -> DataFrame:
     """``report, topic, dim, pages, share``: pages with a mention and their
-    share of final rows, then pages by active month and by active suffix."""
-    totals = target_shares(final, topics, 1).select(
-        F.lit("total").alias("report"), "topic", F.lit(None).cast("string").alias("dim"), "pages", "share"
-    )
-    months = pages_by_active_month(final, topics, 1).select(
-        F.lit("month").alias("report"), "topic", F.col("month").cast("string").alias("dim"), "pages",
-        F.lit(None).cast("double").alias("share"),
-    )
-    suffixes = pages_by_active_suffix(final, topics, 1).select(
-        F.lit("suffix").alias("report"), "topic", F.col("suffix").alias("dim"), "pages",
-        F.lit(None).cast("double").alias("share"),
+    share of final rows, then pages by active month and by active suffix,
+    all from one aggregate pass."""
+    m_aggs, m_cells, m_present = _month_cells(final, topics, 1)
+    s_aggs, s_cells, s_present = _suffix_cells(topics, 1, suffixes)
+    t_aggs = [F.count_if(_reaches(t, 1)).alias(f"_t{i}") for i, t in enumerate(topics)]
+    wide = final.agg(F.count(F.lit(1)).alias("_rows"), *t_aggs, *m_aggs, *m_present, *s_aggs, *s_present)
+    denom = F.greatest(F.col("_rows"), F.lit(1))
+    null_s = F.lit(None).cast("string")
+    null_d = F.lit(None).cast("double")
+    entries = (
+        [F.struct(F.lit("total").alias("report"), F.lit(t).alias("topic"), null_s.alias("dim"),
+                  F.col(f"_t{i}").cast("long").alias("pages"),
+                  (F.lit(100.0) * F.col(f"_t{i}") / denom).cast("double").alias("share"),
+                  F.lit(True).alias("_keep")) for i, t in enumerate(topics)]
+        + [F.struct(F.lit("month").alias("report"), F.lit(t).alias("topic"), F.lit(str(mo)).alias("dim"),
+                    F.col(c).cast("long").alias("pages"), null_d.alias("share"), (F.col(f"_m{mo}") > 0).alias("_keep"))
+           for c, (t, mo) in m_cells.items()]
+        + [F.struct(F.lit("suffix").alias("report"), F.lit(t).alias("topic"), F.lit(sfx).alias("dim"),
+                    F.col(c).cast("long").alias("pages"), null_d.alias("share"), (F.col(f"_s{si}") > 0).alias("_keep"))
+           for c, (t, sfx, si) in s_cells.items()]
     )
-    return totals.unionByName(months).unionByName(suffixes)
+    return wide.select(F.inline(F.array(*entries))).filter("_keep").drop("_keep")

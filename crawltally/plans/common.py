@@ -46,6 +46,31 @@ def all_pages(s: Study, topics: dict[str, list[str]]) -> DataFrame:
     return join_pages(mentioned, all_metadata(s))
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session.
+
+    Only a local session without ``spark.checkpoint.dir`` gets a folder of
+    its own under the system temporary folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables this job writes")
+        base = tempfile.mkdtemp(prefix="crawltally-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Store an intermediate table in the shared checkpoint folder and read
+    it back: later size checks and joins read the stored rows instead of
+    recomputing their lineage, and a lost executor cannot lose them."""
+    path = work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(f"{path}/rows")
+    return df.sparkSession.read.parquet(f"{path}/rows")
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables a job writes.
 
@@ -54,13 +79,7 @@ def work_dir(spark: SparkSession, label: str) -> str:
     gets a folder of its own under the system temporary folder, which then
     also becomes its checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables this job writes")
-        base = tempfile.mkdtemp(prefix="crawltally-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = checkpoint_root(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -35,7 +35,9 @@ from crawltally.functions.urls import wat_path_of
 from crawltally.operators import metadata as W
 from crawltally.operators.joins import broadcast_if_small, join_batches
 from crawltally.operators.mentions import any_mention, lowered_text
+from crawltally.operators.parallelism import spread
 from crawltally.operators.sampling import sample_batches
+from crawltally.plans.common import materialize
 from crawltally.sinks import ledger as LG
 from crawltally.sinks.tables import BATCH, read_batches, replace_ranges
 from crawltally.sources.archives import RECORD_KEY, parse_records
@@ -74,10 +76,11 @@ def sampled_paths(s: Study, sample: Sample, ranges: DataFrame | None = None) ->
     positions = concat_manifests(s.manifest_lines, s.catalog, "wet")
     sampled = sample_batches(positions, sample.first, sample.last, sample.step, sample.width)
     if ranges is not None:
-        sampled = sampled.join(F.broadcast(ranges.select(BATCH).distinct()), BATCH, "left_semi")
-    return sampled.groupBy("archive_path").agg(
+        sampled = sampled.join(ranges.select(BATCH).distinct(), BATCH, "left_semi")
+    # One row per sampled file: small, and read by several joins and checks.
+    return materialize(sampled.groupBy("archive_path").agg(
         F.min("file_idx").alias("file_idx"), F.min_by(BATCH, "file_idx").alias(BATCH)
-    )
+    ))
 
 
 def mention_records(s: Study, topics: dict, paths: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def mention_records(s: Study, topics: dict, paths: DataFrame) -> DataFrame:
     warc_id, refers_to, year, month, day, <topic>...`` (counts null unless
     the record is a complete conversion)."""
     listed = broadcast_if_small(paths.select("archive_path", BATCH))
-    parsed = parse_records(s.wet_records.join(listed, "archive_path"), extra=[BATCH])
+    parsed = parse_records(spread(s.wet_records).join(listed, "archive_path"), extra=[BATCH])
     conv = (F.lower(F.col("warc_type")) == "conversion") & F.col("complete")
     text = F.when(conv, lowered_text("payload"))
     return (
@@ -96,7 +99,7 @@ def mention_records(s: Study, topics: dict, paths: DataFrame) -> DataFrame:
         )
         .select(BATCH, *RECORD_KEY, "conversion", "complete", "warc_id", "refers_to", "year", "month", "day",
                 *topic_count_columns(F.col("_t"), topics))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -156,14 +159,12 @@ def ingest_mentions(
     under ``out`` (``table/``, ``failures/``, ``ledger/``)."""
     params = LG.params_text(sample.first, sample.step, sample.width, topics)
     LG.check_params(spark, f"{out}/ledger", params)
-    paths = sampled_paths(s, sample, ranges).persist(StorageLevel.MEMORY_AND_DISK)
+    paths = sampled_paths(s, sample, ranges)
     records = mention_records(s, topics, paths).persist(StorageLevel.MEMORY_AND_DISK)
-    result = _finish(
+    return _finish(
         records, range_stats(records, paths, topics), file_failures(records, paths, "wet"),
         mention_rows(records, topics), out, params, "wet", max_rows,
     )
-    paths.unpersist()
-    return result
 
 
 def metadata_records(s: Study, paths: DataFrame) -> DataFrame:
@@ -171,13 +172,13 @@ def metadata_records(s: Study, paths: DataFrame) -> DataFrame:
     files: ``batch_id, archive_path, record_idx, complete, response,
     warc_id, refers_to, title, uri, host, path``."""
     listed = broadcast_if_small(paths.select(F.col("wat_path").alias("archive_path"), BATCH))
-    parsed = W.parse_wat(s.wat_records.join(listed, "archive_path"), extra=(BATCH,))
+    parsed = W.parse_wat(spread(s.wat_records).join(listed, "archive_path"), extra=(BATCH,))
     response = F.col("valid") & W.wj.has_response_metadata("payload", F.col(W.PARSED))
     marked = parsed.withColumn("response", response & F.col("complete")).withColumn("_complete", F.col("complete"))
     return (
         W.metadata_columns(marked)
         .withColumnRenamed("_complete", "complete")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -189,7 +190,6 @@ def ingest_metadata(
     params = LG.params_text(sample.first, sample.step, sample.width, None)
     LG.check_params(spark, f"{out}/ledger", params)
     paths = sampled_paths(s, sample, ranges).withColumn("wat_path", wat_path_of("archive_path"))
-    paths = paths.persist(StorageLevel.MEMORY_AND_DISK)
     records = metadata_records(s, paths).persist(StorageLevel.MEMORY_AND_DISK)
     per = records.filter("complete").groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("scanned"), F.count_if(~F.col("response")).alias("unmatched")
@@ -199,15 +199,16 @@ def ingest_metadata(
         F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"),
     )
     rows = records.filter("response").select(*METADATA_COLS)
-    result = _finish(records, stats, file_failures(records, paths, "wat", "wat_path"), rows, out, params, "wat", max_rows)
-    paths.unpersist()
-    return result
+    return _finish(records, stats, file_failures(records, paths, "wat", "wat_path"), rows, out, params, "wat", max_rows)
 
 
 def final_rows(mentions: DataFrame, metadata: DataFrame) -> DataFrame:
     """Mention rows joined to metadata rows of the same range."""
     topic_cols = [c for c in mentions.columns if c not in MENTION_COLS]
-    m = mentions.select(*MENTION_COLS, *topic_cols)
+    # The mention side is the small one (pages with a mention); it is stored
+    # once in the checkpoint folder, so checking its size does not compute
+    # it twice, and broadcast only when that size is bounded.
+    m = materialize(mentions.select(*MENTION_COLS, *topic_cols))
     small = broadcast_if_small(m, 1_000_000)
     joined = join_batches(small, metadata.select(*METADATA_COLS))
     return joined.select(*FINAL_COLS, *topic_cols, "title", "uri", "host", "path")
@@ -239,7 +240,9 @@ def lazy_final_rows(s: Study, topics: dict, sample: Sample) -> DataFrame:
     mentions = mention_rows(mention_records(s, topics, paths), topics)
     wat_paths = paths.withColumn("wat_path", wat_path_of("archive_path"))
     metadata = metadata_records(s, wat_paths).filter("response").select(*METADATA_COLS)
-    return final_rows(mentions, metadata)
+    # The final table is small (pages with a mention): stored once, it feeds
+    # every report without recomputing the archive scans.
+    return materialize(final_rows(mentions, metadata), "final")
 
 
 def timed(label: str, fn, *args, **kwargs):

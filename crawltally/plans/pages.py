@@ -33,7 +33,7 @@ def with_capture_date(spark: SparkSession, root: str) -> DataFrame:
     return (
         s.wet_records.select(*RECORD_KEY, date.alias("warc_date"))
         .select(*RECORD_KEY, "warc_date", *date_part_columns("warc_date"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -48,7 +48,7 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
             utf8_replaced("payload").alias("text_replaced"),
         )
         .withColumn("bad", F.col("text_dropped") != F.col("text_replaced"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -191,7 +191,7 @@ def late_captures(spark: SparkSession, root: str) -> DataFrame:
             F.col("warc_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
             F.try_to_date(F.substring("warc_date", 1, 10), "yyyy-MM-dd"),
         ).alias("d"),
-    ).filter(F.col("d").isNotNull()).dropDuplicates(RECORD_KEY)
+    ).filter(F.col("d").isNotNull()).distinct()
     starts = s.catalog.select(
         "crawl_id", F.try_to_date(F.substring("from_text", 1, 10), "yyyy-MM-dd").alias("start")
     )
@@ -217,7 +217,7 @@ def approx_text_length_quantiles(spark: SparkSession, root: str, accuracy: int =
         *RECORD_KEY,
         F.regexp_extract("archive_path", r"crawl-data/([^/]+)", 1).alias("crawl_id"),
         F.octet_length("payload").cast("long").alias("n"),
-    ).dropDuplicates(RECORD_KEY)
+    ).distinct()
     qs = [0.5, 0.9, 0.99]
     agg = rows.groupBy("crawl_id").agg(F.percentile_approx("n", qs, accuracy).alias("_v"))
     return agg.select(

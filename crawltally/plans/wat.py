@@ -11,6 +11,7 @@ from crawltally.functions.headers import header_value
 from crawltally.operators import labels as L
 from crawltally.operators import metadata as W
 from crawltally.operators.mentions import keep_mentioned as _keep_mentioned
+from crawltally.operators.parallelism import spread
 from crawltally.plans.common import all_mentions, all_metadata, study, topics_of
 from crawltally.sources import archives as A
 from crawltally.sources.dictionary import read_dictionary as _read_dictionary
@@ -131,7 +132,7 @@ def sorted_report(spark: SparkSession, root: str) -> DataFrame:
 
 def line_stats(spark: SparkSession, root: str) -> DataFrame:
     s = study(spark, root)
-    return L.line_stats(A.read_wat_lines(s.wat_records), _entries(s))
+    return L.line_stats(A.read_wat_lines(spread(s.wat_records)), _entries(s))
 
 
 def read_detail_tsv(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def read_archives(paths: DataFrame, wet_records: DataFrame, wat_records: DataFra
     each record once, with parsed headers and the payload bytes unchanged."""
     listed = broadcast_if_small(paths.select("archive_path").distinct())
     records = _all_records(wet_records, wat_records).join(listed, "archive_path", "left_semi")
-    return parse_records(records).dropDuplicates(RECORD_KEY)
+    return parse_records(records).distinct()
 
 
 def record_summary(records: DataFrame) -> DataFrame:
@@ -122,14 +122,14 @@ def records_at(records: DataFrame, kind: str, positions: Sequence[int]) -> DataF
             F.coalesce(F.lower("warc_type") == F.lit(expected), F.lit(False)).alias("type_ok"),
             utf8_replaced(F.col("payload").cast("binary")).alias("payload_text"),
         )
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
 def read_wat_lines(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, part, line_idx, line``: each record as its
     header lines, one blank line, its payload lines and two blank lines."""
-    rec = wat_records.select(*RECORD_KEY, "header_text", "payload").dropDuplicates(RECORD_KEY)
+    rec = wat_records.select(*RECORD_KEY, "header_text", "payload").distinct()
     header = F.split(F.regexp_replace("header_text", r"\r?\n$", ""), r"\r?\n", -1)
     payload = F.split(F.col("payload"), r"\r?\n", -1)
     parts = F.concat(

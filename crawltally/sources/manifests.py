@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawltally.functions.urls import wat_path_of
-from crawltally.operators.joins import broadcast_if_small
-from crawltally.operators.positions import rank_within
+from crawltally.operators.positions import BLOCK, rank_within
+
+BLOCK_SIZE = 4096
 
 _TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -45,13 +46,17 @@ def select_crawls(catalog: DataFrame, min_year: int, max_year: int) -> DataFrame
     return read_catalog(catalog).filter(F.col("started_at").between(lo, hi))
 
 
-def read_manifest(lines: DataFrame) -> DataFrame:
-    """``crawl_id, kind, line_idx, archive_path`` for every non-blank line."""
-    kept = (
+def _kept_lines(lines: DataFrame) -> DataFrame:
+    return (
         lines.dropDuplicates(["crawl_id", "kind", "line_no"])
         .select("crawl_id", "kind", "line_no", strip_blank(F.col("path")).alias("archive_path"))
         .filter(F.col("archive_path") != "")
     )
+
+
+def read_manifest(lines: DataFrame) -> DataFrame:
+    """``crawl_id, kind, line_idx, archive_path`` for every non-blank line."""
+    kept = _kept_lines(lines)
     return rank_within(kept, ["crawl_id", "kind"], "line_no", "line_idx").select(
         "crawl_id", "kind", "line_idx", "archive_path"
     )
@@ -62,17 +67,31 @@ def concat_manifests(lines: DataFrame, catalog: DataFrame, kind: str = "wet") ->
 
     A crawl's offset is the number of kept lines of all crawls before it, so
     ``file_idx`` numbers the whole sequence from 0 without gaps.
+
+    The lines are cut into blocks of consecutive line numbers; one small
+    table of block sizes (one row per crawl and block) gives each block both
+    its offset in the whole sequence and its offset within its crawl, and a
+    line's positions are those offsets plus its rank inside its block.
     """
-    manifest = read_manifest(lines.filter(F.col("kind") == kind))
-    per_crawl = manifest.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("_n"))
-    order = (
-        per_crawl.join(catalog.select("crawl_id", F.col("list_pos").alias("_pos")), "crawl_id", "left")
-        .withColumn("_absent", F.col("_pos").isNull())
+    kept = _kept_lines(lines.filter(F.col("kind") == kind))
+    pos = catalog.select("crawl_id", F.col("list_pos").alias("_pos"))
+    blocked = kept.join(pos, "crawl_id", "left").withColumn("_absent", F.col("_pos").isNull()).withColumn(
+        BLOCK, F.floor(F.col("line_no") / F.lit(BLOCK_SIZE))
+    )
+    sizes = blocked.groupBy("_absent", "_pos", "crawl_id", BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_absent", "_pos", "crawl_id", BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("crawl_id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "crawl_id", BLOCK,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_g"),
+        F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_l"),
     )
-    before = Window.orderBy("_absent", "_pos", "crawl_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = order.select("crawl_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return manifest.join(broadcast_if_small(offsets, 100_000), "crawl_id").select(
-        (F.col("_off") + F.col("line_idx")).cast("long").alias("file_idx"), "crawl_id", "line_idx", "archive_path"
+    rank = F.row_number().over(Window.partitionBy("crawl_id", BLOCK).orderBy("line_no")) - F.lit(1)
+    return blocked.select("crawl_id", BLOCK, "line_no", "archive_path").join(offsets, ["crawl_id", BLOCK]).select(
+        (F.col("_g") + rank).cast("long").alias("file_idx"),
+        "crawl_id",
+        (F.col("_l") + rank).cast("long").alias("line_idx"),
+        "archive_path",
     )
 
 
