@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from crawltally.functions.counting import topic_count_columns
 from crawltally.functions.dates import date_part_columns
 from crawltally.functions.text import utf8_dropped
-from crawltally.operators.parallelism import spread
 from crawltally.sources.archives import RECORD_KEY, parse_records
 
 Topics = Mapping[str, Sequence[str]]
@@ -36,7 +35,7 @@ def lowered_text(payload: Column | str = "payload") -> Column:
 
 def count_targets(wet_records: DataFrame, topics: Topics) -> DataFrame:
     """``archive_path, record_idx, <topic>...`` for every distinct record."""
-    text = spread(wet_records).select(*RECORD_KEY, lowered_text("payload").alias("_t"))
+    text = wet_records.select(*RECORD_KEY, lowered_text("payload").alias("_t"))
     return text.select(*RECORD_KEY, *topic_count_columns(F.col("_t"), topics)).distinct()
 
 
@@ -59,7 +58,7 @@ def mention_counts(parsed: DataFrame, topics: Topics, extra: Sequence[str] = ())
 def extract_mentions(wet_records: DataFrame, topics: Topics, keep_key: bool = False) -> DataFrame:
     """``warc_id, refers_to, year, month, day, <topic>...`` for every distinct
     complete conversion record (``archive_path, record_idx`` first with ``keep_key``)."""
-    rows = mention_counts(parse_records(spread(wet_records)), topics).distinct()
+    rows = mention_counts(parse_records(wet_records), topics).distinct()
     cols = [*RECORD_KEY] if keep_key else []
     return rows.select(*cols, "warc_id", "refers_to", "year", "month", "day", *topics.keys())
 

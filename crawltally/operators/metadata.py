@@ -25,7 +25,6 @@ from crawltally.functions import wat_json as wj
 from crawltally.functions.headers import content_length, header_value
 from crawltally.functions.languages import best_language, normalize_language
 from crawltally.functions.urls import country_of, host_of, path_of
-from crawltally.operators.parallelism import spread
 from crawltally.sources.archives import RECORD_KEY
 
 PARSED = "_j"
@@ -54,7 +53,7 @@ def _responses(parsed: DataFrame) -> DataFrame:
 
 def keep_responses(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, warc_id, refers_to`` of response records."""
-    return _responses(parse_wat(spread(wat_records))).select(*RECORD_KEY, "warc_id", "refers_to").distinct()
+    return _responses(parse_wat(wat_records)).select(*RECORD_KEY, "warc_id", "refers_to").distinct()
 
 
 def metadata_columns(parsed: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def metadata_columns(parsed: DataFrame) -> DataFrame:
 
 def extract_metadata(wat_records: DataFrame, keep_key: bool = False) -> DataFrame:
     """``warc_id, refers_to, title, uri, host, path`` per response record."""
-    rows = metadata_columns(_responses(parse_wat(spread(wat_records)))).distinct()
+    rows = metadata_columns(_responses(parse_wat(wat_records))).distinct()
     cols = [*RECORD_KEY] if keep_key else []
     return rows.select(*cols, "warc_id", "refers_to", "title", "uri", "host", "path")
 
@@ -81,7 +80,7 @@ def extract_profiles(wat_records: DataFrame, keep_refers_to: bool = False) -> Da
     """``archive_path, record_idx, uri, title, content_language,
     detected_language`` of JSON lines typed ``response``."""
     j = F.col(PARSED)
-    parsed = parse_wat(spread(wat_records))
+    parsed = parse_wat(wat_records)
     typed = parsed.filter(
         F.col("payload").startswith("{")
         & F.col("valid")
@@ -129,7 +128,7 @@ def normalize_languages(wat_records: DataFrame) -> DataFrame:
     """``raw_value, normalized`` for every distinct declared language value
     of response records."""
     j = F.col(PARSED)
-    values = _responses(parse_wat(spread(wat_records))).select(wj.content_language_of(j).alias("raw_value"))
+    values = _responses(parse_wat(wat_records)).select(wj.content_language_of(j).alias("raw_value"))
     return (
         values.filter(F.col("raw_value").isNotNull())
         .distinct()
@@ -141,7 +140,7 @@ def with_cld2_languages(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, languages``: names from the first
     ``languages-cld2`` metadata entry of every valid JSON record."""
     j = F.col(PARSED)
-    parsed = parse_wat(spread(wat_records)).filter(F.col("valid"))
+    parsed = parse_wat(wat_records).filter(F.col("valid"))
     cld2 = wj.parse_cld2(wj.cld2_value_of(j))
     return parsed.select(
         *RECORD_KEY, F.transform(cld2["languages"], lambda x: x["name"]).alias("languages")
@@ -151,7 +150,7 @@ def with_cld2_languages(wat_records: DataFrame) -> DataFrame:
 def with_envelope_id(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, envelope_id, refers_to`` of valid JSON records."""
     j = F.col(PARSED)
-    parsed = parse_wat(spread(wat_records)).filter(F.col("valid"))
+    parsed = parse_wat(wat_records).filter(F.col("valid"))
     return parsed.select(
         *RECORD_KEY, wj.warc_header(j, "WARC-Record-ID").alias("envelope_id"), "refers_to"
     ).distinct()
@@ -161,7 +160,7 @@ def cld2_first_code(wat_records: DataFrame) -> DataFrame:
     """``concurrent_to, code``: the first detected cld2 language code of each
     WAT metadata record, keyed by the response it describes."""
     j = F.col(PARSED)
-    parsed = parse_wat(spread(wat_records)).filter(F.col("valid"))
+    parsed = parse_wat(wat_records).filter(F.col("valid"))
     cld2 = wj.parse_cld2(wj.cld2_value_of(j))
     return (
         parsed.select(

@@ -17,8 +17,11 @@ def spread(df: DataFrame) -> DataFrame:
     """``df`` dealt over the default parallelism when it has fewer partitions.
 
     Meant for a freshly read table: on a plan with shuffles, finding the
-    partition count would run those shuffles.
+    partition count would run those shuffles. A stream is left as it is:
+    its micro-batches are sized by the source.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     # Planning metadata only: the partition count of the scan, no job runs.
     if df.rdd.getNumPartitions() >= target:

@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawltally.operators.parallelism import spread
+
 #: Input tables of a study, by name.
 INPUT_TABLES = (
     "crawl_catalog",
@@ -56,11 +58,14 @@ class Study:
 
     @property
     def wet_records(self) -> DataFrame:
-        return self.table("wet_records")
+        """WET records, spread over all cores when the files scan as few
+        tasks (text decoding and counting are CPU-bound)."""
+        return spread(self.table("wet_records"))
 
     @property
     def wat_records(self) -> DataFrame:
-        return self.table("wat_records")
+        """WAT records, spread like ``wet_records`` (JSON parsing is CPU-bound)."""
+        return spread(self.table("wat_records"))
 
     @property
     def topic_terms(self) -> DataFrame:
