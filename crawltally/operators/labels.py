@@ -100,7 +100,8 @@ def _automaton_label(fields: Sequence[Column], entries: Dictionary) -> Column:
         return pd.Series(out, dtype="Int32")
 
     idx = best_entry(*fields)
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), idx + 1) if labels else F.lit(None).cast("string")
+    # get() is 0-based and null-safe (a null index gives null).
+    return F.get(F.array(*[F.lit(x) for x in labels]), idx) if labels else F.lit(None).cast("string")
 
 
 def label_expression(fields: Sequence[Column], entries: Dictionary) -> Column:
