@@ -225,3 +225,46 @@ SELECT archive_path, record_idx, {', '.join(TOPIC_COLUMNS)} FROM (
   SELECT archive_path, record_idx, {_wide()} FROM counts GROUP BY archive_path, record_idx
 )
 """
+
+
+def country_sql(uri: str) -> str:
+    """SQL for the approximate country of a URI (see ``functions.urls.country_of``)."""
+    s1 = f"CASE WHEN strpos({uri}, '://') > 0 THEN substr({uri}, strpos({uri}, '://') + 3) ELSE {uri} END"
+    s3 = f"split_part(split_part({s1}, '/', 1), '?', 1)"
+    s5 = f"regexp_replace(regexp_replace({s3}, ':[^:]*$', ''), '\\.+$', '')"
+    last = f"lower(string_split({s5}, '.')[-1])"
+    return (
+        f"CASE WHEN {uri} IS NULL THEN NULL WHEN strpos({s5}, '.') = 0 THEN 'unknown' "
+        f"WHEN {last} IN ('com', 'net', 'org', 'info', 'io', 'gov', 'edu') THEN 'com' ELSE {last} END"
+    )
+
+
+MENTIONS_BY_COUNTRY_SQL = PAGE_CTES + f"""
+SELECT topic, country, CAST(count(*) FILTER (WHERE n >= 1) AS BIGINT) AS pages
+FROM (SELECT topic, n, {country_sql('uri')} AS country FROM flong)
+GROUP BY topic, country
+"""
+
+WITH_CAPTURE_DATE_SQL = PAGE_CTES + """
+SELECT archive_path, record_idx, warc_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM (
+  SELECT archive_path, record_idx, warc_date,
+         CASE WHEN regexp_matches(warc_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(substr(warc_date, 1, 10) AS DATE) END AS d
+  FROM wet_parsed
+)
+"""
+
+LATE_CAPTURES_SQL = PAGE_CTES + """
+SELECT crawl_id, CAST(count(*) FILTER (WHERE d < start) AS BIGINT) AS late, CAST(count(*) AS BIGINT) AS total,
+       CAST(max(start - d) FILTER (WHERE d < start) AS INTEGER) AS max_days_early
+FROM (
+  SELECT regexp_extract(c.archive_path, 'crawl-data/([^/]+)', 1) AS crawl_id, c.d,
+         TRY_CAST(substr(k.from_text, 1, 10) AS DATE) AS start
+  FROM conv c JOIN crawl_catalog k ON k.crawl_id = regexp_extract(c.archive_path, 'crawl-data/([^/]+)', 1)
+  WHERE c.d IS NOT NULL
+)
+GROUP BY crawl_id
+HAVING count(*) FILTER (WHERE d < start) > 0
+"""
