@@ -224,3 +224,27 @@ def approx_text_length_quantiles(spark: SparkSession, root: str, accuracy: int =
         "crawl_id",
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("value"))),
     ).select("crawl_id", F.col("q").cast("double").alias("q"), F.col("value").cast("long").alias("value"))
+
+
+def language_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Predict each WET page's language from its text with a word model
+    trained on the pages whose capture id ends in an even hexadecimal
+    digit, labelled by the first cld2 language of their WAT metadata
+    record; the other pages' labels are never read."""
+    from crawltally.operators import language_model as LM
+    from crawltally.operators.metadata import cld2_first_code
+
+    s = study(spark, root)
+    parsed = parse_records(s.wet_records)
+    conv = parsed.filter(M.is_conversion(parsed))
+    texts = conv.select(*RECORD_KEY, M.lowered_text("payload").alias("text"))
+    docs = conv.select(*RECORD_KEY, "warc_id", "refers_to").distinct()
+    digit = F.regexp_extract("refers_to", r"([0-9a-fA-F])>?$", 1)
+    training = docs.filter((digit != "") & (F.conv(digit, 16, 10).cast("int") % 2 == 0))
+    codes = cld2_first_code(s.wat_records).filter(F.col("code").isNotNull()).groupBy("concurrent_to").agg(
+        F.min("code").alias("label")
+    )
+    labels = training.join(codes, training["refers_to"] == codes["concurrent_to"]).select(*RECORD_KEY, "label")
+    words = LM.record_words(texts)
+    model = LM.fit(words, labels)
+    return LM.predict(words, docs, model).select("warc_id", "predicted")

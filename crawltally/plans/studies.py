@@ -262,3 +262,68 @@ def analyze_labels(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("string").alias("country"), F.get(t, 0).alias("language"), F.get(t, 1).cast("long").alias("pages"),
     )
     return detail_back.unionByName(labels_back).unionByName(langs_back)
+
+
+def estimate_corpus_mentions(spark: SparkSession, root: str, first: int = 0, step: int = 10, z: float = 1.96) -> DataFrame:
+    """Extrapolate from a systematic sample of WET files the share of all
+    crawl pages that mention each topic, with a confidence interval.
+
+    Files are the sampling clusters: per read file, ``x`` pages (complete
+    conversion records) and ``y`` pages mentioning the topic. The share is
+    the ratio estimator ``R = sum(y) / sum(x)``; its variance is
+    ``(1 - n/N) * sum((y - R x)^2) / (n - 1) / (n * mean(x)^2)`` over the
+    ``n`` read files out of ``N`` listed files, and the interval is
+    ``R -/+ z * sqrt(variance)``. Corpus pages are extrapolated as
+    ``N * mean(x)``. Failed files are left out of ``n`` (non-response).
+    """
+    from crawltally.sources.manifests import concat_manifests
+
+    s = study(spark, root)
+    topics = topics_of(s)
+    names = list(topics)
+    sample = I.Sample(first, None, step, 1_000_000_000)
+    paths = I.sampled_paths(s, sample)
+    records = I.mention_records(s, topics, paths)
+    per_file = records.filter("conversion").groupBy("archive_path").agg(
+        F.count(F.lit(1)).alias("x"), *[F.count_if(F.col(t) >= 1).alias(f"y{i}") for i, t in enumerate(names)]
+    )
+    files = paths.select("archive_path").join(per_file, "archive_path", "left").select(
+        F.lit(0).alias("listed"), F.lit(1).alias("sampled"), "x", *[f"y{i}" for i in range(len(names))]
+    )
+    listed = concat_manifests(s.manifest_lines, s.catalog, "wet").select(
+        F.lit(1).alias("listed"), F.lit(0).alias("sampled"), F.lit(None).cast("long").alias("x"),
+        *[F.lit(None).cast("long").alias(f"y{i}") for i in range(len(names))],
+    )
+    x = F.col("x").cast("double")
+    agg = files.unionByName(listed).agg(
+        F.sum("listed").alias("n_listed"), F.sum("sampled").alias("sampled"), F.count("x").alias("n_read"),
+        F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
+        *[F.sum(F.col(f"y{i}").cast("double")).alias(f"sy{i}") for i in range(len(names))],
+        *[F.sum(F.col(f"y{i}").cast("double") ** 2).alias(f"syy{i}") for i in range(len(names))],
+        *[F.sum(x * F.col(f"y{i}")).alias(f"sxy{i}") for i in range(len(names))],
+    )
+    entries = [
+        F.struct(F.lit(t).alias("topic"), F.col(f"sy{i}").alias("sy"), F.col(f"syy{i}").alias("syy"),
+                 F.col(f"sxy{i}").alias("sxy"))
+        for i, t in enumerate(names)
+    ]
+    long = agg.select("n_listed", "sampled", "n_read", "sx", "sxx", F.inline(F.array(*entries)))
+    n, big_n = F.col("n_read").cast("double"), F.col("n_listed").cast("double")
+    r = F.col("sy") / F.col("sx")
+    mean_x = F.col("sx") / n
+    resid = F.col("syy") - F.lit(2.0) * r * F.col("sxy") + r * r * F.col("sxx")
+    var = F.when(n > 1, (F.lit(1.0) - n / big_n) * (resid / (n - F.lit(1.0))) / (n * mean_x * mean_x))
+    se = F.sqrt(F.greatest(var, F.lit(0.0)))
+    return long.select(
+        "topic",
+        F.col("n_listed").cast("long").alias("listed_files"),
+        F.col("sampled").cast("long").alias("sampled_files"),
+        F.col("n_read").cast("long").alias("read_files"),
+        F.col("sx").cast("long").alias("sampled_pages"),
+        F.col("sy").cast("long").alias("mentioning_pages"),
+        r.alias("share"),
+        F.greatest(r - F.lit(z) * se, F.lit(0.0)).alias("ci_low"),
+        F.least(r + F.lit(z) * se, F.lit(1.0)).alias("ci_high"),
+        (big_n * mean_x).alias("est_corpus_pages"),
+        (big_n * mean_x * r).alias("est_mentioning_pages"),
+    )

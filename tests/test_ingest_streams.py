@@ -17,19 +17,8 @@ from crawltally.plans import studies as ST
 from crawltally.sinks import ledger as LG
 
 
-def wet_positions(root):
-    pos = {r["crawl_id"]: r["list_pos"] for r in brute.rows(root, "crawl_catalog")}
-    lines = {}
-    for r in brute.rows(root, "manifest_lines"):
-        if r["kind"] == "wet":
-            lines[(r["crawl_id"], r["line_no"])] = r["path"].strip()
-    kept = [(k, p) for k, p in lines.items() if p]
-    kept.sort(key=lambda kv: (pos.get(kv[0][0]) is None, pos.get(kv[0][0], 0), kv[0][0], kv[0][1]))
-    return [p for _, p in kept]
-
-
 def test_concat_and_sample_match_list_slicing(spark, sf001):
-    paths = wet_positions(sf001)
+    paths = brute.wet_positions(sf001)
     got = sorted((r["file_idx"], r["archive_path"]) for r in MP.concat_manifests(spark, sf001).collect())
     assert got == list(enumerate(paths))
     sample = sorted(r["file_idx"] for r in MP.sample_manifest(spark, sf001).collect())
@@ -37,7 +26,7 @@ def test_concat_and_sample_match_list_slicing(spark, sf001):
 
 
 def _expected_mentions(root, width, first=0, last=None, step=1):
-    paths = wet_positions(root)
+    paths = brute.wet_positions(root)
     tops = list(brute.topics(root))
     batch = {}
     for p, path in enumerate(paths):
