@@ -231,9 +231,9 @@ def label_of(entries, uri, title):
 
 
 def wet_positions(root):
-    pos = {r["crawl_id"]: r["list_pos"] for r in brute.rows(root, "crawl_catalog")}
+    pos = {r["crawl_id"]: r["list_pos"] for r in rows(root, "crawl_catalog")}
     lines = {}
-    for r in brute.rows(root, "manifest_lines"):
+    for r in rows(root, "manifest_lines"):
         if r["kind"] == "wet":
             lines[(r["crawl_id"], r["line_no"])] = r["path"].strip()
     kept = [(k, p) for k, p in lines.items() if p]
