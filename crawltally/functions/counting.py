@@ -46,6 +46,18 @@ def topic_count_columns(lowered_text: Column, topics: Mapping[str, Sequence[str]
     return [topic_count(lowered_text, aliases).alias(name) for name, aliases in topics.items()]
 
 
+def counted(df: DataFrame, lowered_text: Column, topics: Mapping[str, Sequence[str]], keep: Sequence) -> DataFrame:
+    """``df`` projected to ``keep`` plus one count column per topic.
+
+    The counts come out of a one-row generator: a later filter on them (such
+    as "some topic mentioned") cannot be pushed below it into the scan,
+    where it would repeat the text work once per alias; the text is decoded,
+    lower-cased and scanned exactly once per record.
+    """
+    counts = F.struct(*topic_count_columns(lowered_text, topics))
+    return df.select(*keep, F.inline(F.array(counts)))
+
+
 def topics_from_terms(terms: DataFrame, max_terms: int = 10_000) -> dict[str, list[str]]:
     """Read a topic list table ``(topic_ord, topic, alias_ord, alias)``.
 

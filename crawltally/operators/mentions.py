@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.functions.counting import topic_count_columns
+from crawltally.functions.counting import counted
 from crawltally.functions.dates import date_part_columns
 from crawltally.functions.text import utf8_dropped
 from crawltally.sources.archives import RECORD_KEY, parse_records
@@ -36,7 +36,7 @@ def lowered_text(payload: Column | str = "payload") -> Column:
 def count_targets(wet_records: DataFrame, topics: Topics) -> DataFrame:
     """``archive_path, record_idx, <topic>...`` for every distinct record."""
     text = wet_records.select(*RECORD_KEY, lowered_text("payload").alias("_t"))
-    return text.select(*RECORD_KEY, *topic_count_columns(F.col("_t"), topics)).distinct()
+    return counted(text, F.col("_t"), topics, RECORD_KEY).distinct()
 
 
 def is_conversion(parsed: DataFrame) -> Column:
@@ -50,9 +50,7 @@ def mention_counts(parsed: DataFrame, topics: Topics, extra: Sequence[str] = ())
     conv = parsed.filter(is_conversion(parsed)).select(
         *extra, *RECORD_KEY, "warc_id", "refers_to", *date_part_columns("warc_date"), lowered_text("payload").alias("_t")
     )
-    return conv.select(
-        *extra, *RECORD_KEY, "warc_id", "refers_to", "year", "month", "day", *topic_count_columns(F.col("_t"), topics)
-    )
+    return counted(conv, F.col("_t"), topics, [*extra, *RECORD_KEY, "warc_id", "refers_to", "year", "month", "day"])
 
 
 def extract_mentions(wet_records: DataFrame, topics: Topics, keep_key: bool = False) -> DataFrame:

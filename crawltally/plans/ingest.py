@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawltally.functions.counting import topic_count_columns
+from crawltally.functions.counting import counted
 from crawltally.functions.dates import date_part_columns
 from crawltally.functions.urls import wat_path_of
 from crawltally.operators import metadata as W
@@ -96,8 +96,8 @@ def mention_records(s: Study, topics: dict, paths: DataFrame) -> DataFrame:
             BATCH, *RECORD_KEY, conv.alias("conversion"), "complete", "warc_id", "refers_to",
             *date_part_columns("warc_date"), text.alias("_t"),
         )
-        .select(BATCH, *RECORD_KEY, "conversion", "complete", "warc_id", "refers_to", "year", "month", "day",
-                *topic_count_columns(F.col("_t"), topics))
+        .transform(lambda d: counted(d, F.col("_t"), topics, [BATCH, *RECORD_KEY, "conversion", "complete", "warc_id",
+                                                            "refers_to", "year", "month", "day"]))
         .distinct()
     )
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.functions.counting import topic_count_columns
+from crawltally.functions.counting import counted
 from crawltally.functions.dates import date_part_columns
 from crawltally.operators import labels as L
 from crawltally.operators import metadata as W
@@ -35,8 +35,7 @@ def mention_stream(wet_stream: DataFrame, topics: dict) -> DataFrame:
     conv = parsed.filter(is_conversion(parsed)).select(
         *RECORD_KEY, "warc_id", "refers_to", *date_part_columns("warc_date"), lowered_text("payload").alias("_t")
     )
-    rows = conv.select(*RECORD_KEY, "warc_id", "refers_to", "year", "month", "day",
-                       *topic_count_columns(F.col("_t"), topics))
+    rows = counted(conv, F.col("_t"), topics, [*RECORD_KEY, "warc_id", "refers_to", "year", "month", "day"])
     return rows.dropDuplicates(RECORD_KEY)
 
 
@@ -69,7 +68,7 @@ def windowed_daily_counts(wet_stream: DataFrame, topics: dict, delay: str = "2 d
     ).filter(F.col("year").isNotNull())
     # Midnight UTC of the capture day, as the event time.
     event = F.timestamp_seconds(F.unix_date(F.make_date("year", "month", "day")).cast("long") * F.lit(86400))
-    rows = conv.select(*RECORD_KEY, event.alias("event_time"), *topic_count_columns(F.col("_t"), topics))
+    rows = counted(conv.withColumn("event_time", event), F.col("_t"), topics, [*RECORD_KEY, "event_time"])
     return (
         rows.withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(RECORD_KEY)
