@@ -171,3 +171,19 @@ def stage_wat_files(spark: SparkSession, root: str, crawl: str | None = None, n:
     return staging_plan(s.manifest_lines, s.staged_listing, s.wat_records, crawl, n, target_dir).select(
         "path", "target", "status"
     )
+
+
+def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """Records read from archive files: the study's WET and WAT records are
+    written as gzip archive files (one member per record) under a fresh
+    folder, then every listed archive is streamed back through the file
+    reader and parsed; the result has the columns of ``read_archives``."""
+    from crawltally.plans.common import work_dir
+    from crawltally.sources.warc_files import read_warc_files, write_warc_files
+
+    s = study(spark, root)
+    files = work_dir(spark, "archives")
+    write_warc_files(s.table("wet_records"), files).write.format("noop").mode("overwrite").save()
+    write_warc_files(s.table("wat_records"), files).write.format("noop").mode("overwrite").save()
+    records = read_warc_files(_listed_paths(s), root=files)
+    return A.parse_records(records).distinct()
