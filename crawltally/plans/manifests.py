@@ -157,10 +157,17 @@ def pending_batches(
 
 def stage_wat_files(spark: SparkSession, root: str, crawl: str | None = None, n: int = 10,
                     target_dir: str = "/data/wat/") -> DataFrame:
-    """The staging plan of the first ``n`` WAT paths of a crawl: ``present``
-    when already fully staged, ``copied`` when the archive can be read, else
-    ``failed``. ``crawl`` defaults to the crawl with the most WAT lines."""
-    from crawltally.sinks.staging import staging_plan
+    """Stage the first ``n`` WAT archives of a crawl: skip those already
+    fully present, copy the readable ones, report the others as failed.
+
+    ``crawl`` defaults to the crawl with the most WAT lines. The archives
+    are rendered as files from the WAT record table under a fresh folder,
+    and staged into ``<that folder>/staged`` + ``target_dir``; the result is
+    the plan's ``path, target, status`` after the copies.
+    """
+    from crawltally.plans.common import work_dir
+    from crawltally.sinks.staging import copy_archives, staging_plan
+    from crawltally.sources.warc_files import write_warc_files
 
     s = study(spark, root)
     if crawl is None:
@@ -168,9 +175,12 @@ def stage_wat_files(spark: SparkSession, root: str, crawl: str | None = None, n:
         if not top:
             return spark.createDataFrame([], "path string, target string, status string")
         crawl = top[0]["crawl_id"]
-    return staging_plan(s.manifest_lines, s.staged_listing, s.wat_records, crawl, n, target_dir).select(
-        "path", "target", "status"
-    )
+    plan = staging_plan(s.manifest_lines, s.staged_listing, s.table("wat_records"), crawl, n, target_dir)
+    base = work_dir(spark, "staging")
+    wanted = plan.filter(F.col("status") == "copied").select(F.col("path").alias("archive_path"))
+    sources = s.table("wat_records").join(wanted, "archive_path", "left_semi")
+    write_warc_files(sources, f"{base}/source").write.format("noop").mode("overwrite").save()
+    return copy_archives(plan, f"{base}/source", f"{base}/staged")
 
 
 def read_archive_files(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ only when complete, so no partial file ever carries the target name; the
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,25 +53,31 @@ def staging_plan(
     )
 
 
-def copy_archives(plan: DataFrame, read_bytes, target_fs_root: str = "", tasks: int = 64) -> DataFrame:
-    """Run the copies of a staging plan; ``read_bytes(path) -> bytes`` fetches
-    one archive on an executor. Returns ``path, target, status`` after the
-    run, with failed copies reported as ``failed``."""
+def copy_archives(plan: DataFrame, source_root: str, target_root: str, tasks: int = 64) -> DataFrame:
+    """Run the copies of a staging plan on the executors.
+
+    Every ``copied`` candidate is streamed in chunks from ``source_root`` +
+    its path to ``target_root`` + its target under ``<target>.part``, then
+    renamed, so no partial file ever carries the target name and a ``.part``
+    leftover of the target is replaced. Returns ``path, target, status``
+    after the run; a copy that fails is ``failed``.
+    """
 
     def copy(batches):
+        from crawltally.sources.warc_files import open_archive
+
         for pdf in batches:
             out = []
             for path, target, status in zip(pdf["path"], pdf["target"], pdf["status"]):
                 if status != "copied":
                     out.append(status)
                     continue
-                dest = target_fs_root + target
+                dest = os.path.join(target_root, target.lstrip("/"))
                 part = dest + ".part"
                 try:
-                    data = read_bytes(path)
-                    os.makedirs(os.path.dirname(dest) or ".", exist_ok=True)
-                    with open(part, "wb") as fh:
-                        fh.write(data)
+                    os.makedirs(os.path.dirname(dest), exist_ok=True)
+                    with open_archive(os.path.join(source_root, path)) as src, open(part, "wb") as fh:
+                        shutil.copyfileobj(src, fh, 1 << 20)
                     os.replace(part, dest)
                     out.append("copied")
                 except OSError:
@@ -78,6 +85,4 @@ def copy_archives(plan: DataFrame, read_bytes, target_fs_root: str = "", tasks:
             yield pd.DataFrame({"path": pdf["path"], "target": pdf["target"], "status": out})
 
     todo = plan.select("path", "target", "status")
-    return todo.repartition(tasks, "path").mapInPandas(
-        copy, "path string, target string, status string"
-    )
+    return todo.repartition(tasks, "path").mapInPandas(copy, "path string, target string, status string")

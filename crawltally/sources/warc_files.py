@@ -37,7 +37,9 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def _open_local_or_fs(path: str):
+def open_archive(path: str):
+    """A binary stream of an archive file: a local path, or a URI that
+    pyarrow's file systems can open."""
     if "://" in path and not path.startswith("file:"):
         import pyarrow.fs as pafs
 
@@ -120,7 +122,7 @@ def _reader(root: str, opener: Callable[[str], object]):
 
 
 def read_warc_files(paths: DataFrame, root: str = "", tasks: int | None = None,
-                    opener: Callable[[str], object] = _open_local_or_fs) -> DataFrame:
+                    opener: Callable[[str], object] = open_archive) -> DataFrame:
     """Records of the archive files named in ``paths.archive_path``
     (relative to ``root`` when given), one task per group of files."""
     listed = paths.select("archive_path").distinct()

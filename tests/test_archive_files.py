@@ -43,3 +43,13 @@ def test_reader_on_plain_gzip_cut_and_missing_files(spark):
     }
     status = {r["archive_path"]: r["status"] for r in A.archive_status(paths, records).collect()}
     assert status == {"plain.warc": "ok", "whole.warc.gz": "ok", "cut.warc.gz": "partial", "missing.warc.gz": "failed"}
+
+
+def test_staging_copies_readable_files_and_skips_present_ones(spark, sf001):
+    got = {r["path"].rsplit("/", 1)[1]: r["status"]
+           for r in MP.stage_wat_files(spark, sf001, crawl="WEBX-2024-49").collect()}
+    # The first file has only a .part leftover in storage, so it is copied.
+    assert got == {"WEBX-20241202201357-00000009.warc.wat.gz": "copied",
+                   "WEBX-20241202201357-00090001.warc.wat.gz": "failed"}
+    present = {r["status"] for r in MP.stage_wat_files(spark, sf001, crawl="WEBX-2023-01").collect()}
+    assert "present" in present
