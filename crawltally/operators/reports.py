@@ -1,11 +1,14 @@
 """Reports over the final page table (one row per joined page).
 
 Counts are **pages** (rows) reaching a threshold, never summed occurrences;
-repeated rows count each time. Every report here is one aggregate pass over
-the final table: each (topic, month) or (topic, suffix) cell is a
-``count_if`` of the same aggregate, partially aggregated on every partition,
-then unpivoted into long form ``(topic, dim, pages)``. Months and suffixes are
-zero-filled by construction, without joining a grid.
+repeated rows count each time. The final table is first unpivoted into long
+form, one row per (page, topic), by a narrow generator; every report is then
+a small aggregate by ``topic`` and its dimension (month, suffix, host,
+country), partially aggregated on every task, so a hot host or month costs
+one row per task, and the plan stays the same size whatever the number of
+topics. Reports that list every month or suffix are zero-filled by a left
+join from a tiny table of their cells, built from the report's parameters
+and broadcast.
 
 * ``target_totals``, ``target_shares``
 * ``pages_by_month``, ``pages_by_active_month``, ``pages_by_year_month``
@@ -44,87 +47,93 @@ def _long(df: DataFrame, ids: Sequence[str], cells: dict[str, tuple], names: Seq
     return df.select(*ids, F.inline(F.array(*entries)))
 
 
-def target_totals(final: DataFrame, topics: Sequence[str], n: int = 1) -> DataFrame:
-    """``topic, pages``: final rows whose topic count is at least ``n``."""
-    cells = {f"_t{i}": (t,) for i, t in enumerate(topics)}
-    agg = final.agg(*[F.count_if(_reaches(t, n)).alias(f"_t{i}") for i, t in enumerate(topics)])
-    return _long(agg, [], cells, ["topic"])
+def topic_rows(final: DataFrame, topics: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per (final row, topic): ``*keep, topic, count``.
+
+    Every final row appears once under every topic, so within a topic the
+    number of rows is the number of final rows. Aggregating this long form
+    by ``topic`` and a dimension keeps every report one small aggregate,
+    whatever the number of topics.
+    """
+    entries = [F.struct(F.lit(t).alias("topic"), F.col(t).alias("count")) for t in topics]
+    return final.select(*keep, F.inline(F.array(*entries)))
 
 
-def target_shares(final: DataFrame, topics: Sequence[str], n: int = 1, total: Column | None = None) -> DataFrame:
-    """``topic, pages, share``: ``share = 100 * pages / max(rows, 1)``.
+def _grid(final: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of the report cells to zero-fill (built from the
+    report's parameters: topics times months or suffixes)."""
+    return F.broadcast(final.sparkSession.createDataFrame(rows, schema))
 
-    The denominator is the number of final rows, or ``total`` when given
-    (for example all scanned records).
-    """
-    cells = {f"_t{i}": (t,) for i, t in enumerate(topics)}
-    agg = final.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(_reaches(t, n)).alias(f"_t{i}") for i, t in enumerate(topics)]
-    )
-    denom = F.greatest(F.col("_rows") if total is None else total, F.lit(1))
-    return _long(agg, ["_rows"], cells, ["topic"]).select(
-        "topic", "pages", (F.lit(100.0) * F.col("pages") / denom).cast("double").alias("share")
+
+def _fill(grid: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return grid.join(counts, list(keys), "left").withColumn("pages", F.coalesce(F.col("pages"), F.lit(0)).cast("long"))
+
+
+def _count(n: int) -> Column:
+    return F.count_if(F.col("count") >= F.lit(n)).cast("long").alias("pages")
+
+
+def target_totals(final: DataFrame, topics: Sequence[str], n: int = 1) -> DataFrame:
+    """``topic, pages``: final rows whose topic count is at least ``n``."""
+    counts = topic_rows(final, topics, []).groupBy("topic").agg(_count(n))
+    grid = _grid(final, [(t,) for t in topics], "topic string")
+    return _fill(grid, counts, ["topic"])
+
+
+def target_shares(final: DataFrame, topics: Sequence[str], n: int = 1) -> DataFrame:
+    """``topic, pages, share``: ``share = 100 * pages / max(rows, 1)`` where
+    ``rows`` is the number of final rows."""
+    counts = topic_rows(final, topics, []).groupBy("topic").agg(_count(n), F.count(F.lit(1)).alias("_rows"))
+    grid = _grid(final, [(t,) for t in topics], "topic string")
+    return _fill(grid, counts, ["topic"]).select(
+        "topic", "pages",
+        (F.lit(100.0) * F.col("pages") / F.greatest(F.coalesce(F.col("_rows"), F.lit(0)), F.lit(1))).cast("double").alias("share"),
     )
 
 
-def _month_cells(final: DataFrame, topics: Sequence[str], n: int):
-    aggs, cells, present = [], {}, []
-    m = F.col("month")
-    for mo in MONTHS:
-        present.append(F.count_if(m == F.lit(mo)).alias(f"_m{mo}"))
-        for i, t in enumerate(topics):
-            name = f"_m{mo}_t{i}"
-            aggs.append(F.count_if((m == F.lit(mo)) & _reaches(t, n)).alias(name))
-            cells[name] = (t, mo)
-    return aggs, cells, present
+def _months(final: DataFrame, topics: Sequence[str], n: int) -> DataFrame:
+    return (
+        topic_rows(final, topics, ["month"])
+        .filter(F.col("month").between(1, 12))
+        .groupBy("topic", "month")
+        .agg(_count(n))
+    )
 
 
 def pages_by_month(final: DataFrame, topics: Sequence[str], n: int = 1) -> DataFrame:
     """``topic, month, pages``: all twelve months per topic, years merged,
     null months excluded, zero-filled."""
-    aggs, cells, _ = _month_cells(final, topics, n)
-    out = _long(final.agg(*aggs), [], cells, ["topic", "month"])
-    return out.select("topic", F.col("month").cast("int").alias("month"), "pages")
+    grid = _grid(final, [(t, m) for t in topics for m in MONTHS], "topic string, month int")
+    return _fill(grid, _months(final, topics, n), ["topic", "month"]).select("topic", "month", "pages")
 
 
 def pages_by_active_month(final: DataFrame, topics: Sequence[str], n: int = 1) -> DataFrame:
-    """``pages_by_month`` limited to months with at least one final row."""
-    aggs, cells, present = _month_cells(final, topics, n)
-    wide = final.agg(*aggs, *present)
-    entries = [
-        F.struct(
-            F.lit(t).alias("topic"),
-            F.lit(mo).cast("int").alias("month"),
-            F.col(name).cast("long").alias("pages"),
-            (F.col(f"_m{mo}") > 0).alias("_present"),
-        )
-        for name, (t, mo) in cells.items()
-    ]
-    return wide.select(F.inline(F.array(*entries))).filter("_present").drop("_present")
+    """``pages_by_month`` limited to months with at least one final row
+    (every final row appears under every topic, so a month present in the
+    table is a group of every topic)."""
+    return _months(final, topics, n).select("topic", F.col("month").cast("int").alias("month"), "pages")
 
 
 def pages_by_year_month(final: DataFrame, topics: Sequence[str], n: int = 1) -> DataFrame:
     """``topic, year, month, pages`` for every (year, month) present."""
-    per = (
-        final.filter(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("year", "month")
-        .agg(*[F.count_if(_reaches(t, n)).alias(f"_t{i}") for i, t in enumerate(topics)])
+    return (
+        topic_rows(final, topics, ["year", "month"])
+        .filter(F.col("year").isNotNull() & F.col("month").isNotNull())
+        .groupBy("topic", "year", "month")
+        .agg(_count(n))
+        .select("topic", "year", "month", "pages")
     )
-    cells = {f"_t{i}": (t,) for i, t in enumerate(topics)}
-    return _long(per, ["year", "month"], cells, ["topic"]).select("topic", "year", "month", "pages")
 
 
-def _suffix_cells(topics: Sequence[str], n: int, suffixes: Sequence[str]):
-    aggs, cells, present = [], {}, []
-    h = F.col("host")
-    for si, s in enumerate(suffixes):
-        ends = F.coalesce(h.endswith(F.lit(s)), F.lit(False))
-        present.append(F.count_if(ends).alias(f"_s{si}"))
-        for i, t in enumerate(topics):
-            name = f"_s{si}_t{i}"
-            aggs.append(F.count_if(ends & _reaches(t, n)).alias(name))
-            cells[name] = (t, s, si)
-    return aggs, cells, present
+def _suffixes(final: DataFrame, topics: Sequence[str], n: int, suffixes: Sequence[str]) -> DataFrame:
+    ends = F.array(*[F.when(F.col("host").endswith(F.lit(s)), F.lit(s)) for s in suffixes])
+    return (
+        topic_rows(final, topics, ["host"])
+        .select("topic", "count", F.explode(ends).alias("suffix"))
+        .filter(F.col("suffix").isNotNull())
+        .groupBy("topic", "suffix")
+        .agg(_count(n))
+    )
 
 
 def pages_by_suffix(
@@ -132,27 +141,15 @@ def pages_by_suffix(
 ) -> DataFrame:
     """``topic, suffix, pages``: rows whose host ends with the suffix exactly
     (case-sensitive; a port defeats the match); zero-filled; no other row."""
-    aggs, cells, _ = _suffix_cells(topics, n, suffixes)
-    entries = {k: (t, s) for k, (t, s, _) in cells.items()}
-    return _long(final.agg(*aggs), [], entries, ["topic", "suffix"])
+    grid = _grid(final, [(t, x) for t in topics for x in suffixes], "topic string, suffix string")
+    return _fill(grid, _suffixes(final, topics, n, suffixes), ["topic", "suffix"]).select("topic", "suffix", "pages")
 
 
 def pages_by_active_suffix(
     final: DataFrame, topics: Sequence[str], n: int = 1, suffixes: Sequence[str] = REPORT_SUFFIXES
 ) -> DataFrame:
     """``pages_by_suffix`` limited to suffixes ending some final host."""
-    aggs, cells, present = _suffix_cells(topics, n, suffixes)
-    wide = final.agg(*aggs, *present)
-    entries = [
-        F.struct(
-            F.lit(t).alias("topic"),
-            F.lit(s).alias("suffix"),
-            F.col(name).cast("long").alias("pages"),
-            (F.col(f"_s{si}") > 0).alias("_present"),
-        )
-        for name, (t, s, si) in cells.items()
-    ]
-    return wide.select(F.inline(F.array(*entries))).filter("_present").drop("_present")
+    return _suffixes(final, topics, n, suffixes).select("topic", "suffix", "pages")
 
 
 def top_hosts(final: DataFrame, topic: str, n: int = 1, k: int = 10) -> DataFrame:
@@ -175,12 +172,6 @@ def top_hosts(final: DataFrame, topic: str, n: int = 1, k: int = 10) -> DataFram
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "host", "pages")
 
 
-def _topic_rows(final: DataFrame, topics: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per (final row, topic): ``*keep, topic, count``."""
-    entries = [F.struct(F.lit(t).alias("topic"), F.col(t).alias("count")) for t in topics]
-    return final.select(*keep, F.inline(F.array(*entries)))
-
-
 def top_hosts_all_topics(final: DataFrame, topics: Sequence[str], n: int = 1, k: int = 5) -> DataFrame:
     """``topic, rank, host, pages``: ``top_hosts`` for every topic at once.
 
@@ -188,7 +179,7 @@ def top_hosts_all_topics(final: DataFrame, topics: Sequence[str], n: int = 1, k:
     before the final ranking, so no topic's host list meets in one task.
     """
     counts = (
-        _topic_rows(final, topics, ["host"])
+        topic_rows(final, topics, ["host"])
         .filter((F.col("count") >= F.lit(n)) & F.col("host").isNotNull())
         .groupBy("topic", "host")
         .agg(F.count(F.lit(1)).alias("pages"))
@@ -218,9 +209,12 @@ def topic_cooccurrence(final: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 def mentions_by_dimension(final: DataFrame, topics: Sequence[str], dim: Column, name: str, n: int = 1) -> DataFrame:
     """``topic, <name>, pages`` for every value of ``dim`` present."""
-    per = final.groupBy(dim.alias(name)).agg(*[F.count_if(_reaches(t, n)).alias(f"_t{i}") for i, t in enumerate(topics)])
-    cells = {f"_t{i}": (t,) for i, t in enumerate(topics)}
-    return _long(per, [name], cells, ["topic"]).select("topic", name, "pages")
+    return (
+        topic_rows(final.withColumn("_dim", dim), topics, ["_dim"])
+        .groupBy("topic", F.col("_dim").alias(name))
+        .agg(_count(n))
+        .select("topic", name, "pages")
+    )
 
 
 def mentions_by_country(final: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -228,85 +222,34 @@ def mentions_by_country(final: DataFrame, topics: Sequence[str]) -> DataFrame:
     return mentions_by_dimension(final, topics, country_of("uri"), "country")
 
 
-def _host_cells(topics: Sequence[str], n: int, suffixes: Sequence[str]):
-    """Per-host count columns: totals, months and suffixes of every topic."""
-    aggs, total, month, suffix = [], {}, {}, {}
-    h, m = F.col("host"), F.col("month")
-    for i, t in enumerate(topics):
-        name = f"_t{i}"
-        aggs.append(F.count_if(_reaches(t, n)).alias(name))
-        total[name] = (t,)
-        for mo in MONTHS:
-            name = f"_m{mo}_t{i}"
-            aggs.append(F.count_if((m == F.lit(mo)) & _reaches(t, n)).alias(name))
-            month[name] = (t, str(mo))
-        for si, sfx in enumerate(suffixes):
-            name = f"_s{si}_t{i}"
-            aggs.append(F.count_if(F.coalesce(h.endswith(F.lit(sfx)), F.lit(False)) & _reaches(t, n)).alias(name))
-            suffix[name] = (t, sfx)
-    return aggs, total, month, suffix
-
-
-def report_mentions(
-    final: DataFrame, topics: Sequence[str], n: int = 1, k: int = 10, suffixes: Sequence[str] = REPORT_SUFFIXES
-) -> DataFrame:
+def report_mentions(final: DataFrame, topics: Sequence[str], n: int = 1, k: int = 10,
+                    suffixes: Sequence[str] = REPORT_SUFFIXES) -> DataFrame:
     """``report, topic, dim, pages, rank``: totals, months, suffixes and the
-    top ``k`` hosts of every topic, at threshold ``n``.
-
-    One pass over the final table: rows are aggregated per host (partial
-    aggregation first, so a hot host costs one row per task), and both the
-    overall reports (a sum over hosts) and the top hosts (a per-topic rank
-    over hosts) are read from that per-host table, whose shuffle Spark
-    reuses for both.
-    """
-    aggs, total, month, suffix = _host_cells(topics, n, suffixes)
-    per_host = final.groupBy("host").agg(*aggs)
-    sums = per_host.agg(*[F.sum(c).alias(c) for c in [*total, *month, *suffix]])
-    entries = (
-        [F.struct(F.lit("total").alias("report"), F.lit(t).alias("topic"), F.lit(None).cast("string").alias("dim"),
-                  F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pages")) for c, (t,) in total.items()]
-        + [F.struct(F.lit("month").alias("report"), F.lit(t).alias("topic"), F.lit(d).alias("dim"),
-                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pages")) for c, (t, d) in month.items()]
-        + [F.struct(F.lit("suffix").alias("report"), F.lit(t).alias("topic"), F.lit(d).alias("dim"),
-                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pages")) for c, (t, d) in suffix.items()]
-    )
-    flat = sums.select(F.inline(F.array(*entries))).withColumn("rank", F.lit(None).cast("int"))
-    host_rows = per_host.filter(F.col("host").isNotNull()).select(
-        "host", F.inline(F.array(*[F.struct(F.lit(t).alias("topic"), F.col(c).cast("long").alias("pages"))
-                                   for c, (t,) in total.items()]))
-    ).filter(F.col("pages") > 0)
-    w = Window.partitionBy("topic").orderBy(F.desc("pages"), F.asc("host"))
-    hosts = (
-        host_rows.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= int(k))
-        .select(F.lit("top_host").alias("report"), "topic", F.col("host").alias("dim"), "pages", "rank")
-    )
+    top ``k`` hosts of every topic, at threshold ``n``."""
+    none = F.lit(None)
+    totals = target_totals(final, topics, n).select(
+        F.lit("total").alias("report"), "topic", none.cast("string").alias("dim"), "pages")
+    months = pages_by_month(final, topics, n).select(
+        F.lit("month").alias("report"), "topic", F.col("month").cast("string").alias("dim"), "pages")
+    sfx = pages_by_suffix(final, topics, n, suffixes).select(
+        F.lit("suffix").alias("report"), "topic", F.col("suffix").alias("dim"), "pages")
+    flat = totals.unionByName(months).unionByName(sfx).withColumn("rank", none.cast("int"))
+    hosts = top_hosts_all_topics(final, topics, n, k).select(
+        F.lit("top_host").alias("report"), "topic", F.col("host").alias("dim"), "pages", "rank")
     return flat.unionByName(hosts)
 
 
-def report_cloud_results(
-    final: DataFrame, topics: Sequence[str], suffixes: Sequence[str] = REPORT_SUFFIXES
-) -> DataFrame:
+def report_cloud_results(final: DataFrame, topics: Sequence[str],
+                         suffixes: Sequence[str] = REPORT_SUFFIXES) -> DataFrame:
     """``report, topic, dim, pages, share``: pages with a mention and their
-    share of final rows, then pages by active month and by active suffix,
-    all from one aggregate pass."""
-    m_aggs, m_cells, m_present = _month_cells(final, topics, 1)
-    s_aggs, s_cells, s_present = _suffix_cells(topics, 1, suffixes)
-    t_aggs = [F.count_if(_reaches(t, 1)).alias(f"_t{i}") for i, t in enumerate(topics)]
-    wide = final.agg(F.count(F.lit(1)).alias("_rows"), *t_aggs, *m_aggs, *m_present, *s_aggs, *s_present)
-    denom = F.greatest(F.col("_rows"), F.lit(1))
-    null_s = F.lit(None).cast("string")
-    null_d = F.lit(None).cast("double")
-    entries = (
-        [F.struct(F.lit("total").alias("report"), F.lit(t).alias("topic"), null_s.alias("dim"),
-                  F.col(f"_t{i}").cast("long").alias("pages"),
-                  (F.lit(100.0) * F.col(f"_t{i}") / denom).cast("double").alias("share"),
-                  F.lit(True).alias("_keep")) for i, t in enumerate(topics)]
-        + [F.struct(F.lit("month").alias("report"), F.lit(t).alias("topic"), F.lit(str(mo)).alias("dim"),
-                    F.col(c).cast("long").alias("pages"), null_d.alias("share"), (F.col(f"_m{mo}") > 0).alias("_keep"))
-           for c, (t, mo) in m_cells.items()]
-        + [F.struct(F.lit("suffix").alias("report"), F.lit(t).alias("topic"), F.lit(sfx).alias("dim"),
-                    F.col(c).cast("long").alias("pages"), null_d.alias("share"), (F.col(f"_s{si}") > 0).alias("_keep"))
-           for c, (t, sfx, si) in s_cells.items()]
-    )
-    return wide.select(F.inline(F.array(*entries))).filter("_keep").drop("_keep")
+    share of final rows, then pages by active month and by active suffix."""
+    none = F.lit(None)
+    totals = target_shares(final, topics, 1).select(
+        F.lit("total").alias("report"), "topic", none.cast("string").alias("dim"), "pages", "share")
+    months = pages_by_active_month(final, topics, 1).select(
+        F.lit("month").alias("report"), "topic", F.col("month").cast("string").alias("dim"), "pages",
+        none.cast("double").alias("share"))
+    sfx = pages_by_active_suffix(final, topics, 1, suffixes).select(
+        F.lit("suffix").alias("report"), "topic", F.col("suffix").alias("dim"), "pages",
+        none.cast("double").alias("share"))
+    return totals.unionByName(months).unionByName(sfx)
