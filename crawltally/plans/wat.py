@@ -11,7 +11,7 @@ from crawltally.functions.headers import header_value
 from crawltally.operators import labels as L
 from crawltally.operators import metadata as W
 from crawltally.operators.mentions import keep_mentioned as _keep_mentioned
-from crawltally.plans.common import all_mentions, all_metadata, study, topics_of
+from crawltally.plans.common import all_mentions, all_metadata, materialize, study, topics_of
 from crawltally.sources import archives as A
 from crawltally.sources.dictionary import read_dictionary as _read_dictionary
 from crawltally.sources.dictionary import read_detail_tsv as _read_detail_tsv
@@ -86,8 +86,10 @@ def approx_top_hosts(spark: SparkSession, root: str, support: float = 0.005) ->
     """
     from crawltally.operators.sketches import heavy_hitters
 
-    meta = all_metadata(study(spark, root)).select("host").filter(F.col("host").isNotNull())
-    return heavy_hitters(meta, "host", support).withColumnRenamed("count", "pages")
+    # The host column of every response record (nulls included: they count
+    # in the total), stored once for the three passes of the summary.
+    hosts = materialize(all_metadata(study(spark, root)).select("host"), "hosts")
+    return heavy_hitters(hosts, "host", support).withColumnRenamed("count", "pages")
 
 
 # Label analysis ------------------------------------------------------------

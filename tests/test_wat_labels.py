@@ -76,3 +76,16 @@ def test_sorted_report_is_in_code_point_order(spark, sf001):
         part = sorted((r["pos"], r["key_value"]) for r in rows if r["kind"] == kind)
         keys = [k for _, k in part]
         assert keys == sorted(keys) and [p for p, _ in part] == list(range(1, len(part) + 1))
+
+
+def test_approx_top_hosts_bounds(spark, sf001):
+    rows = brute.metadata(sf001).values()
+    total = len(rows)
+    exact = Counter(r["host"] for r in rows if r["host"] is not None)
+    got = {r["host"]: r["pages"] for r in WP.approx_top_hosts(spark, sf001).collect()}
+    for host, c in exact.items():
+        if c > total / 100:
+            assert host in got
+    for host, pages in got.items():
+        assert exact[host] > total / 200
+        assert exact[host] <= pages <= exact[host] + total / 200
