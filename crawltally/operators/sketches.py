@@ -1,5 +1,9 @@
 """Bounded-memory summaries.
 
+``distinct_estimate`` counts distinct values per group with a bottom-k
+sketch: exact below ``k`` distinct values, about ``1/sqrt(k)`` relative
+error above, and at most ``k`` hashes per group kept in any task.
+
 ``heavy_hitters`` finds the values of a column that hold more than a given
 share of all rows. Each task keeps a Misra-Gries summary of at most
 ``counters`` values over its Arrow batches (memory bounded by ``counters``
@@ -13,7 +17,7 @@ and never overcount.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawltally.operators.joins import broadcast_if_small
@@ -51,3 +55,28 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int | Non
     )
     total = values.count()
     return exact.filter(F.col("count") > F.lit(min_share * total))
+
+
+_TWO_63 = 9.223372036854775808e18
+_TWO_64 = 1.8446744073709552e19
+
+
+def distinct_estimate(df: DataFrame, group_col: str, value_col: str, k: int = 4096) -> DataFrame:
+    """``<group_col>, distinct``: the number of distinct non-null values per
+    group, from a bottom-k sketch of their 64-bit hashes.
+
+    Per group only the ``k`` smallest distinct hashes are kept (the rank
+    filter lets Spark keep at most ``k`` per group in every task before the
+    shuffle). Fewer than ``k`` distinct hashes is an exact count; otherwise
+    the estimate is ``(k - 1) / u_k`` with ``u_k`` the k-th smallest hash
+    scaled to [0, 1), whose relative error is about ``1 / sqrt(k)``.
+    """
+    hashed = df.filter(F.col(value_col).isNotNull()).select(
+        group_col, F.xxhash64(value_col).alias("_h")
+    )
+    ranked = hashed.withColumn("_r", F.dense_rank().over(Window.partitionBy(group_col).orderBy("_h")))
+    kept = ranked.filter(F.col("_r") <= k)
+    per = kept.groupBy(group_col).agg(F.count_distinct("_h").alias("_n"), F.max("_h").alias("_max"))
+    u_k = (F.col("_max").cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
+    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round(F.lit(float(k - 1)) / u_k))
+    return per.select(group_col, estimate.cast("long").alias("distinct"))

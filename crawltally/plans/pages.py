@@ -137,15 +137,17 @@ def mentions_by_country(spark: SparkSession, root: str) -> DataFrame:
     return R.mentions_by_country(final, topics)
 
 
-def approx_distinct_hosts(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_hosts(spark: SparkSession, root: str, k: int = 4096) -> DataFrame:
     """Approximate distinct hosts per topic among final pages mentioning it
-    (HyperLogLog++ sketches, merged across tasks; exact when small)."""
+    (a bottom-k sketch per topic: exact below ``k`` hosts, about 1.6% error
+    above with the default ``k``); topics without such a page give 0."""
+    from crawltally.operators.sketches import distinct_estimate
+
     final, topics = _pages(spark, root)
-    cells = {f"_t{i}": (t,) for i, t in enumerate(topics)}
-    agg = final.agg(
-        *[F.approx_count_distinct(F.when(F.col(t) >= 1, F.col("host")), rsd).alias(f"_t{i}") for i, t in enumerate(topics)]
-    )
-    return R._long(agg, [], cells, ["topic"]).select("topic", F.col("pages").alias("hosts"))
+    rows = R.topic_rows(final, topics, ["host"]).filter(F.col("count") >= 1)
+    est = distinct_estimate(rows, "topic", "host", k)
+    grid = F.broadcast(spark.createDataFrame([(t,) for t in topics], "topic string"))
+    return grid.join(est, "topic", "left").select("topic", F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("hosts"))
 
 
 def scan_stats(spark: SparkSession, root: str) -> DataFrame:

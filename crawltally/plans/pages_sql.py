@@ -268,3 +268,9 @@ FROM (
 GROUP BY crawl_id
 HAVING count(*) FILTER (WHERE d < start) > 0
 """
+
+APPROX_DISTINCT_HOSTS_SQL = PAGE_CTES + """
+SELECT t.topic, CAST(count(DISTINCT f.host) AS BIGINT) AS hosts
+FROM topic_list t LEFT JOIN flong f ON f.topic = t.topic AND f.n >= 1
+GROUP BY t.topic
+"""

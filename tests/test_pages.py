@@ -85,3 +85,19 @@ def test_scan_stats_consistent(spark, sf001):
     assert r["unmatched"] == r["scanned"] - r["matched"]
     assert r["metadata_rows"] == len(brute.metadata(sf001))
     assert r["joined_rows"] == len(brute.final_rows(sf001))
+
+
+def test_distinct_hosts_exact_when_small(spark, sf001):
+    final = brute.final_rows(sf001)
+    got = {r["topic"]: r["hosts"] for r in P.approx_distinct_hosts(spark, sf001).collect()}
+    for t in brute.topics(sf001):
+        exact = len({f["host"] for f in final if f[t] >= 1 and f["host"] is not None})
+        assert got[t] == exact
+
+
+def test_distinct_estimate_error_when_large(spark):
+    from crawltally.operators.sketches import distinct_estimate
+
+    df = spark.range(0, 60000).selectExpr("'g' AS g", "CAST(id % 50000 AS STRING) AS v")
+    est = distinct_estimate(df, "g", "v", k=1024).first()["distinct"]
+    assert abs(est - 50000) / 50000 < 0.1

@@ -34,6 +34,7 @@ CASES = {
     "mentions_by_country": (P.mentions_by_country, S.MENTIONS_BY_COUNTRY_SQL),
     "with_capture_date": (P.with_capture_date, S.WITH_CAPTURE_DATE_SQL),
     "late_captures": (P.late_captures, S.LATE_CAPTURES_SQL),
+    "approx_distinct_hosts": (P.approx_distinct_hosts, S.APPROX_DISTINCT_HOSTS_SQL),
     "read_catalog": (MP.read_catalog, MS.READ_CATALOG_SQL),
     "select_crawls": (MP.select_crawls, MS.SELECT_CRAWLS_SQL),
     "read_manifest": (MP.read_manifest, MS.READ_MANIFEST_SQL),
