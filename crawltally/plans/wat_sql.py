@@ -55,3 +55,106 @@ SELECT archive_path, record_idx, uri, {country_sql('uri')} AS country FROM wat W
 """
 
 KEEP_RESPONSES_SQL = PAGE_CTES + "SELECT archive_path, record_idx, warc_id, refers_to FROM responses"
+
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN json_type(payload, '{path}') = 'VARCHAR' THEN json_extract_string(payload, '{path}') END"
+
+
+_HRM = '$.Envelope."Payload-Metadata"."HTTP-Response-Metadata"'
+_LANGS = _HRM + '."HTML-Metadata".Languages'
+
+
+def normalize_sql(v: str) -> str:
+    """SQL for the normalised language code (see ``functions.languages``)."""
+    t = f"split_part(split_part({_JTRIM.format(x=f'lower({v})')}, '-', 1), '_', 1)"
+    return f"CASE WHEN {v} IS NULL OR {v} = '' THEN NULL WHEN length({t}) <= 10 THEN {t} END"
+
+
+_LOWER = "lower(replace({x}, 'İ', 'i̇'))"
+
+PROFILE_CTES = f"""
+WITH wat AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, header_text, payload FROM wat_records
+),
+profiles AS (
+  SELECT archive_path, record_idx,
+         coalesce({_json_text('$.Envelope."WARC-Header-Metadata"."WARC-Target-URI"')}, '') AS uri,
+         coalesce({_json_text(_HRM + '."HTML-Metadata".Head.Title')}, '') AS title,
+         {_json_text(_HRM + '.Headers."Content-Language"')} AS content_language,
+         CASE WHEN json_type(payload, '{_LANGS}') = 'ARRAY' THEN json_extract_string(payload, '{_LANGS}[0].code') END
+           AS detected_language,
+         {header_sql('WARC-Refers-To')} AS refers_to
+  FROM wat
+  WHERE starts_with(payload, '{{') AND json_valid(payload)
+    AND lower(json_extract_string(payload, '$.Envelope."WARC-Header-Metadata"."WARC-Type"')) = 'response'
+),
+langs AS (
+  SELECT *, CASE WHEN coalesce({normalize_sql('detected_language')}, '') <> '' THEN {normalize_sql('detected_language')}
+                 WHEN coalesce({normalize_sql('content_language')}, '') <> '' THEN {normalize_sql('content_language')}
+                 ELSE 'unknown' END AS language
+  FROM profiles
+)
+"""
+
+_DICT_BODY = READ_DICTIONARY_SQL.strip()[len("WITH "):]
+_DICT_BODY = _DICT_BODY[: _DICT_BODY.rindex("SELECT CAST(row_number()")].rstrip()
+
+LABELLED_CTES = PROFILE_CTES.rstrip() + f""",
+{_DICT_BODY},
+dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS priority, keyword, label
+  FROM kept WHERE keyword <> '' AND label <> ''
+),
+labelled AS (
+  SELECT l.*, (SELECT d.label FROM dict d
+               WHERE contains({_LOWER.format(x='l.uri')}, d.keyword) OR contains({_LOWER.format(x='l.title')}, d.keyword)
+               ORDER BY d.priority LIMIT 1) AS label,
+         {country_sql('l.uri')} AS country
+  FROM langs l
+),
+url_labelled AS (
+  SELECT l.*, (SELECT d.label FROM dict d WHERE contains({_LOWER.format(x='l.uri')}, d.keyword)
+               ORDER BY d.priority LIMIT 1) AS label
+  FROM profiles l
+),
+detail AS (
+  SELECT label, country, language, CAST(count(*) AS BIGINT) AS pages FROM labelled WHERE label IS NOT NULL
+  GROUP BY label, country, language
+)
+"""
+
+EXTRACT_PROFILES_SQL = PROFILE_CTES + """
+SELECT archive_path, record_idx, uri, title, content_language, detected_language FROM profiles
+"""
+
+WITH_LANGUAGE_SQL = PROFILE_CTES + "SELECT archive_path, record_idx, language FROM langs"
+
+LABEL_PAGES_SQL = LABELLED_CTES + """
+SELECT archive_path, record_idx, uri, title, label FROM labelled WHERE label IS NOT NULL
+"""
+
+LABEL_URLS_SQL = LABELLED_CTES + """
+SELECT archive_path, record_idx, uri, label FROM url_labelled WHERE label IS NOT NULL
+"""
+
+LABEL_DETAIL_SQL = LABELLED_CTES + "SELECT label, country, language, pages FROM detail"
+
+LABEL_REPORT_SQL = LABELLED_CTES + """
+SELECT 'detail' AS level, label, country, language, pages FROM detail
+UNION ALL SELECT 'label', label, NULL, NULL, CAST(sum(pages) AS BIGINT) FROM detail GROUP BY label
+UNION ALL SELECT 'language', NULL, NULL, language, CAST(sum(pages) AS BIGINT) FROM detail GROUP BY language
+"""
+
+SORTED_REPORT_SQL = LABELLED_CTES + """
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY key_value) AS INTEGER) AS pos, key_value, pages FROM (
+  SELECT 'label' AS kind, label AS key_value, CAST(sum(pages) AS BIGINT) AS pages FROM detail GROUP BY label
+  UNION ALL SELECT 'language', language, CAST(sum(pages) AS BIGINT) FROM detail GROUP BY language
+)
+"""
+
+NORMALIZE_LANGUAGES_SQL = PAGE_CTES + f"""
+SELECT raw_value, {normalize_sql('raw_value')} AS normalized FROM (
+  SELECT DISTINCT {_json_text(_HRM + '.Headers."Content-Language"')} AS raw_value FROM responses
+) WHERE raw_value IS NOT NULL
+"""

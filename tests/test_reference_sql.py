@@ -53,6 +53,14 @@ CASES = {
     "with_host_path": (WP.with_host_path, WS.WITH_HOST_PATH_SQL),
     "with_country": (WP.with_country, WS.WITH_COUNTRY_SQL),
     "keep_responses": (WP.keep_responses, WS.KEEP_RESPONSES_SQL),
+    "extract_profiles": (WP.extract_profiles, WS.EXTRACT_PROFILES_SQL),
+    "with_language": (WP.with_language, WS.WITH_LANGUAGE_SQL),
+    "label_pages": (WP.label_pages, WS.LABEL_PAGES_SQL),
+    "label_urls": (WP.label_urls, WS.LABEL_URLS_SQL),
+    "label_detail": (WP.label_detail, WS.LABEL_DETAIL_SQL),
+    "label_report": (WP.label_report, WS.LABEL_REPORT_SQL),
+    "sorted_report": (WP.sorted_report, WS.SORTED_REPORT_SQL),
+    "normalize_languages": (WP.normalize_languages, WS.NORMALIZE_LANGUAGES_SQL),
 }
 
 
