@@ -115,3 +115,19 @@ SELECT CAST(row_number() OVER (ORDER BY c.list_pos, k.line_no) - 1 AS BIGINT) AS
 FROM kept k JOIN catalog s ON s.crawl_id = k.crawl_id JOIN crawl_catalog c ON c.crawl_id = k.crawl_id
 WHERE k.kind = 'wet' AND s.started_at BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2025-01-01 00:00:00'
 """
+
+FIRST_ROWS_SQL = MANIFEST_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS rank, archive_path AS path FROM (
+  SELECT line_no, archive_path FROM lines
+  WHERE kind = 'wat' AND crawl_id = (
+    SELECT crawl_id FROM lines WHERE kind = 'wat' GROUP BY crawl_id ORDER BY count(*) DESC, crawl_id LIMIT 1)
+  ORDER BY line_no LIMIT 10
+)
+"""
+
+RETRY_MANIFEST_SQL = _STATUS_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY w.file_idx) - 1 AS BIGINT) AS retry_idx, CAST(w.file_idx AS BIGINT) AS file_idx,
+       s.archive_path, s.status
+FROM status s JOIN (SELECT archive_path, min(file_idx) AS file_idx FROM wet GROUP BY archive_path) w USING (archive_path)
+WHERE s.kind = 'wet' AND s.status <> 'ok'
+"""

@@ -158,3 +158,48 @@ SELECT raw_value, {normalize_sql('raw_value')} AS normalized FROM (
   SELECT DISTINCT {_json_text(_HRM + '.Headers."Content-Language"')} AS raw_value FROM responses
 ) WHERE raw_value IS NOT NULL
 """
+
+# Page and label tables together (both define the same de-duplicated ``wat``).
+_PROFILE_TAIL = PROFILE_CTES[PROFILE_CTES.index("profiles AS ("):]
+_LABEL_TAIL = LABELLED_CTES[LABELLED_CTES.index("profiles AS ("):]
+_TOPICS = "solar, wind, hydrogen, heat_pump"
+
+MENTIONS_BY_LANGUAGE_SQL = PAGE_CTES.rstrip() + ",\n" + _PROFILE_TAIL + f"""
+SELECT u.topic, l.language, CAST(count(*) FILTER (WHERE u.n >= 1) AS BIGINT) AS pages
+FROM (SELECT refers_to, topic, n FROM mentioned UNPIVOT (n FOR topic IN ({_TOPICS}))) u
+JOIN langs l ON l.refers_to = u.refers_to
+GROUP BY u.topic, l.language
+"""
+
+LABELLED_TOPIC_PAGES_SQL = PAGE_CTES.rstrip() + ",\n" + _LABEL_TAIL + f"""
+SELECT l.label, u.topic, CAST(count(*) FILTER (WHERE u.n >= 1) AS BIGINT) AS pages
+FROM (SELECT refers_to, topic, n FROM mentioned UNPIVOT (n FOR topic IN ({_TOPICS}))) u
+JOIN labelled l ON l.refers_to = u.refers_to
+WHERE l.label IS NOT NULL
+GROUP BY l.label, u.topic
+"""
+
+DUPLICATE_CAPTURES_SQL = f"""
+WITH wat AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, header_text, payload FROM wat_records
+),
+resp AS (
+  SELECT {header_sql('WARC-Record-ID')} AS warc_id, {header_sql('WARC-Date')} AS warc_date,
+         {_json_text('$.Envelope."WARC-Header-Metadata"."WARC-Target-URI"')} AS uri
+  FROM wat
+  WHERE json_valid(payload) AND json_type(payload, '$.Envelope."Payload-Metadata"') = 'OBJECT'
+    AND json_exists(payload, '{_HRM}')
+)
+SELECT uri, CAST(count(DISTINCT warc_id) AS BIGINT) AS captures, min(warc_date) AS first_date, max(warc_date) AS last_date
+FROM resp WHERE uri IS NOT NULL
+GROUP BY uri HAVING count(DISTINCT warc_id) >= 2
+"""
+
+WITH_ENVELOPE_ID_SQL = f"""
+WITH wat AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, header_text, payload FROM wat_records
+)
+SELECT archive_path, record_idx, {_json_text('$.Envelope."WARC-Header-Metadata"."WARC-Record-ID"')} AS envelope_id,
+       {header_sql('WARC-Refers-To')} AS refers_to
+FROM wat WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+"""

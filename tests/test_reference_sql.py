@@ -61,6 +61,12 @@ CASES = {
     "label_report": (WP.label_report, WS.LABEL_REPORT_SQL),
     "sorted_report": (WP.sorted_report, WS.SORTED_REPORT_SQL),
     "normalize_languages": (WP.normalize_languages, WS.NORMALIZE_LANGUAGES_SQL),
+    "mentions_by_language": (WP.mentions_by_language, WS.MENTIONS_BY_LANGUAGE_SQL),
+    "labelled_topic_pages": (WP.labelled_topic_pages, WS.LABELLED_TOPIC_PAGES_SQL),
+    "duplicate_captures": (WP.duplicate_captures, WS.DUPLICATE_CAPTURES_SQL),
+    "with_envelope_id": (WP.with_envelope_id, WS.WITH_ENVELOPE_ID_SQL),
+    "first_rows": (MP.first_rows, MS.FIRST_ROWS_SQL),
+    "retry_manifest": (MP.retry_manifest, MS.RETRY_MANIFEST_SQL),
 }
 
 
