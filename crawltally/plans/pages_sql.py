@@ -89,18 +89,19 @@ wat AS (
 ),
 responses AS (
   SELECT archive_path, record_idx, {header_sql('WARC-Record-ID')} AS warc_id,
-         {header_sql('WARC-Refers-To')} AS refers_to, payload
+         {header_sql('WARC-Refers-To')} AS refers_to, payload,
+         coalesce(octet_length(encode(payload)) = TRY_CAST({header_sql('Content-Length')} AS BIGINT), false) AS complete
   FROM wat
   WHERE json_valid(payload) AND json_type(payload, {_P_PM}) = 'OBJECT' AND json_exists(payload, {_P_HRM})
 ),
 metadata AS (
-  SELECT warc_id, refers_to,
+  SELECT archive_path, complete, warc_id, refers_to,
          CASE WHEN json_type(payload, {_P_TITLE}) = 'VARCHAR' THEN json_extract_string(payload, {_P_TITLE}) END AS title,
          CASE WHEN json_type(payload, {_P_URI}) = 'VARCHAR' THEN json_extract_string(payload, {_P_URI}) END AS uri
   FROM responses
 ),
 metadata_hp AS (
-  SELECT warc_id, refers_to, title, uri,
+  SELECT archive_path, complete, warc_id, refers_to, title, uri,
          regexp_extract(uri, '{_URL_RX}', 1) AS host,
          regexp_replace(regexp_extract(uri, '{_URL_RX}', 2), ';[^/]*$', '')
            || CASE WHEN regexp_extract(uri, '{_URL_RX}', 3) <> '' THEN '?' || regexp_extract(uri, '{_URL_RX}', 3) ELSE '' END AS path

@@ -10,6 +10,9 @@ from crawltally.plans import manifests as MP
 from crawltally.plans import manifests_sql as MS
 from crawltally.plans import pages as P
 from crawltally.plans import pages_sql as S
+from crawltally.plans import streams as SP
+from crawltally.plans import studies as ST
+from crawltally.plans import studies_sql as Q
 from crawltally.plans import wat as WP
 from crawltally.plans import wat_sql as WS
 from crawltally.sources.tables import INPUT_TABLES
@@ -67,6 +70,24 @@ CASES = {
     "with_envelope_id": (WP.with_envelope_id, WS.WITH_ENVELOPE_ID_SQL),
     "first_rows": (MP.first_rows, MS.FIRST_ROWS_SQL),
     "retry_manifest": (MP.retry_manifest, MS.RETRY_MANIFEST_SQL),
+    "ingest_mentions": (ST.ingest_mentions, Q.INGEST_MENTIONS_SQL),
+    "ingest_all_ranges": (ST.ingest_all_ranges, Q.INGEST_ALL_RANGES_SQL),
+    "ingest_metadata": (ST.ingest_metadata, Q.INGEST_METADATA_SQL),
+    "build_final_table": (ST.build_final_table, Q.BUILD_FINAL_TABLE_SQL),
+    "join_batches": (ST.join_batches, Q.JOIN_BATCHES_SQL),
+    "append_table": (ST.append_table, Q.APPEND_TABLE_SQL),
+    "read_tables": (ST.read_tables, Q.READ_TABLES_SQL),
+    "replace_batch": (ST.replace_batch, Q.REPLACE_BATCH_SQL),
+    "filter_pages": (ST.filter_pages, Q.FILTER_PAGES_SQL),
+    "report_mentions": (ST.report_mentions, Q.REPORT_MENTIONS_SQL),
+    "report_cloud_results": (ST.report_cloud_results, Q.REPORT_CLOUD_RESULTS_SQL),
+    "scripted_crawl_study": (ST.scripted_crawl_study, Q.SCRIPTED_CRAWL_STUDY_SQL),
+    "resume_ingest": (ST.resume_ingest, Q.RESUME_INGEST_SQL),
+    "stream_topic_month_counts": (SP.topic_month_counts, Q.STREAM_TOPIC_MONTH_COUNTS_SQL),
+    "stream_daily_mentions": (SP.daily_mentions, Q.STREAM_DAILY_MENTIONS_SQL),
+    "stream_archive_arrivals": (SP.archive_arrivals, Q.STREAM_ARCHIVE_ARRIVALS_SQL),
+    "stream_label_detail": (SP.label_detail, Q.STREAM_LABEL_DETAIL_SQL),
+    "stream_page_join": (SP.page_join, S.JOIN_PAGES_SQL),
 }
 
 
