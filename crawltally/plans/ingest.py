@@ -201,14 +201,17 @@ def ingest_metadata(
     return _finish(records, stats, file_failures(records, paths, "wat", "wat_path"), rows, out, params, "wat", max_rows)
 
 
-def final_rows(mentions: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Mention rows joined to metadata rows of the same range."""
+def final_rows(mentions: DataFrame, metadata: DataFrame, mentions_stored: bool = False) -> DataFrame:
+    """Mention rows joined to metadata rows of the same range.
+
+    The mention side (pages with a mention) is the small one. When it is
+    read from a stored table, its size is checked cheaply and it is
+    broadcast when bounded; otherwise the join is left to the planner and
+    AQE, so the mention rows are never computed twice just to be counted.
+    """
     topic_cols = [c for c in mentions.columns if c not in MENTION_COLS]
-    # The mention side is the small one (pages with a mention); it is stored
-    # once in the checkpoint folder, so checking its size does not compute
-    # it twice, and broadcast only when that size is bounded.
-    m = materialize(mentions.select(*MENTION_COLS, *topic_cols))
-    small = broadcast_if_small(m, 1_000_000)
+    m = mentions.select(*MENTION_COLS, *topic_cols)
+    small = broadcast_if_small(m, 1_000_000) if mentions_stored else m
     joined = join_batches(small, metadata.select(*METADATA_COLS))
     return joined.select(*FINAL_COLS, *topic_cols, "title", "uri", "host", "path")
 
@@ -227,7 +230,7 @@ def build_final_table(
     if ranges is None:
         # The ranges are the partition folders of the metadata table.
         ranges = [r[BATCH] for r in metadata.select(BATCH).distinct().collect()]
-    written = replace_ranges(final_rows(mentions, metadata), out, ranges, max_rows=max_rows)
+    written = replace_ranges(final_rows(mentions, metadata, mentions_stored=True), out, ranges, max_rows=max_rows)
     log.info("final table %s: %d joined rows", out, written["rows"])
     return written["rows"]
 
