@@ -117,7 +117,10 @@ def label_pages(profiles: DataFrame, entries: Dictionary, use_title: bool = True
     fields = [F.lower(F.col("uri"))]
     if use_title:
         fields.append(F.lower(F.col("title")))
-    return profiles.withColumn("label", label_expression(fields, entries)).filter(F.col("label").isNotNull())
+    # The label comes out of a one-row generator, so the filter on it is not
+    # pushed below (where the keyword tests would run a second time).
+    labelled = profiles.select("*", F.inline(F.array(F.struct(label_expression(fields, entries).alias("label")))))
+    return labelled.filter(F.col("label").isNotNull())
 
 
 def label_urls(profiles: DataFrame, entries: Dictionary) -> DataFrame:
