@@ -131,3 +131,37 @@ SELECT CAST(row_number() OVER (ORDER BY w.file_idx) - 1 AS BIGINT) AS retry_idx,
 FROM status s JOIN (SELECT archive_path, min(file_idx) AS file_idx FROM wet GROUP BY archive_path) w USING (archive_path)
 WHERE s.kind = 'wet' AND s.status <> 'ok'
 """
+
+READ_ARCHIVES_SQL = MANIFEST_CTES + f""",
+listed AS (SELECT DISTINCT archive_path FROM kept WHERE kind IN ('wet', 'wat')),
+recs AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, header_text, payload
+  FROM (SELECT archive_path, record_idx, header_text, payload FROM wet_records
+        UNION ALL SELECT archive_path, record_idx, header_text, encode(payload) FROM wat_records)
+  WHERE archive_path IN (SELECT archive_path FROM listed)
+)
+SELECT archive_path, record_idx,
+       {header_sql('WARC-Type')} AS warc_type, {header_sql('WARC-Record-ID')} AS warc_id,
+       {header_sql('WARC-Refers-To')} AS refers_to, {header_sql('WARC-Date')} AS warc_date,
+       {header_sql('WARC-Target-URI')} AS target_uri,
+       TRY_CAST({header_sql('Content-Length')} AS BIGINT) AS content_length,
+       coalesce(octet_length(payload) = TRY_CAST({header_sql('Content-Length')} AS BIGINT), false) AS complete,
+       payload
+FROM recs
+"""
+
+READ_ARCHIVE_FILES_SQL = READ_ARCHIVES_SQL
+
+STAGE_WAT_FILES_SQL = MANIFEST_CTES + """,
+busiest AS (SELECT crawl_id FROM lines WHERE kind = 'wat' GROUP BY crawl_id ORDER BY count(*) DESC, crawl_id LIMIT 1),
+cand AS (
+  SELECT archive_path AS path, '/data/wat/' || string_split(archive_path, '/')[-1] AS target
+  FROM kept WHERE kind = 'wat' AND crawl_id = (SELECT crawl_id FROM busiest)
+  ORDER BY line_no LIMIT 10
+)
+SELECT c.path, c.target,
+       CASE WHEN EXISTS (SELECT 1 FROM staged_listing s WHERE s.path = c.target AND s.size_bytes > 0) THEN 'present'
+            WHEN EXISTS (SELECT 1 FROM wat_records w WHERE w.archive_path = c.path) THEN 'copied'
+            ELSE 'failed' END AS status
+FROM cand c
+"""

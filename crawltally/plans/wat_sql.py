@@ -203,3 +203,7 @@ SELECT archive_path, record_idx, {_json_text('$.Envelope."WARC-Header-Metadata".
        {header_sql('WARC-Refers-To')} AS refers_to
 FROM wat WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
 """
+
+WRITE_REPORT_TSV_SQL = LABEL_DETAIL_SQL
+
+ANALYZE_LABELS_SQL = LABEL_REPORT_SQL.replace("SELECT 'detail' AS level,", "SELECT 'detail' AS report,")

@@ -70,6 +70,11 @@ CASES = {
     "with_envelope_id": (WP.with_envelope_id, WS.WITH_ENVELOPE_ID_SQL),
     "first_rows": (MP.first_rows, MS.FIRST_ROWS_SQL),
     "retry_manifest": (MP.retry_manifest, MS.RETRY_MANIFEST_SQL),
+    "read_archives": (MP.read_archives, MS.READ_ARCHIVES_SQL),
+    "read_archive_files": (MP.read_archive_files, MS.READ_ARCHIVE_FILES_SQL),
+    "stage_wat_files": (MP.stage_wat_files, MS.STAGE_WAT_FILES_SQL),
+    "write_report_tsv": (ST.write_report_tsv, WS.WRITE_REPORT_TSV_SQL),
+    "analyze_labels": (ST.analyze_labels, WS.ANALYZE_LABELS_SQL),
     "ingest_mentions": (ST.ingest_mentions, Q.INGEST_MENTIONS_SQL),
     "ingest_all_ranges": (ST.ingest_all_ranges, Q.INGEST_ALL_RANGES_SQL),
     "ingest_metadata": (ST.ingest_metadata, Q.INGEST_METADATA_SQL),
@@ -92,6 +97,8 @@ CASES = {
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, datetime):
