@@ -207,3 +207,65 @@ FROM wat WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
 WRITE_REPORT_TSV_SQL = LABEL_DETAIL_SQL
 
 ANALYZE_LABELS_SQL = LABEL_REPORT_SQL.replace("SELECT 'detail' AS level,", "SELECT 'detail' AS report,")
+
+_LINES_CTES = """
+WITH wat AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, header_text, payload FROM wat_records
+),
+parts AS (
+  SELECT archive_path, record_idx, 'header' AS part,
+         string_split_regex(regexp_replace(header_text, '\\r?\\n$', ''), '\\r?\\n') AS arr FROM wat
+  UNION ALL SELECT archive_path, record_idx, 'payload', string_split_regex(payload, '\\r?\\n') FROM wat
+  UNION ALL SELECT archive_path, record_idx, 'blank', ['', '', ''] FROM wat
+),
+rendered AS (
+  SELECT archive_path, record_idx, part, CAST(unnest(range(len(arr))) AS INTEGER) AS line_idx, unnest(arr) AS line
+  FROM parts
+)
+"""
+
+READ_WAT_LINES_SQL = _LINES_CTES + "SELECT archive_path, record_idx, part, line_idx, line FROM rendered"
+
+_P_LINE_URI = '$.Envelope."WARC-Header-Metadata"."WARC-Target-URI"'
+_P_LINE_TITLE = _HRM + '."HTML-Metadata".Head.Title'
+
+LINE_STATS_SQL = _LINES_CTES.rstrip() + ",\n" + _DICT_BODY + f""",
+dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS priority, keyword, label
+  FROM kept WHERE keyword <> '' AND label <> ''
+),
+parsed AS (
+  SELECT line,
+         CASE WHEN line = '' THEN 'blank'
+              WHEN NOT starts_with(line, '{{') THEN 'non_json'
+              WHEN NOT json_valid(line) OR coalesce(json_type(line, '$.Envelope."WARC-Header-Metadata"'), '') <> 'OBJECT'
+                THEN 'malformed'
+              WHEN coalesce(lower(json_extract_string(line, '$.Envelope."WARC-Header-Metadata"."WARC-Type"')), '') <> 'response'
+                THEN 'non_response'
+              ELSE 'candidate' END AS o
+  FROM rendered
+),
+cand AS (SELECT line FROM parsed WHERE o = 'candidate'),
+cand_fields AS (
+  SELECT {_LOWER.format(x="coalesce(CASE WHEN json_type(line, '" + _P_LINE_URI + "') = 'VARCHAR' THEN json_extract_string(line, '" + _P_LINE_URI + "') END, '')")} AS u,
+         {_LOWER.format(x="coalesce(CASE WHEN json_type(line, '" + _P_LINE_TITLE + "') = 'VARCHAR' THEN json_extract_string(line, '" + _P_LINE_TITLE + "') END, '')")} AS t
+  FROM cand
+),
+scored AS (
+  SELECT o FROM parsed WHERE o <> 'candidate'
+  UNION ALL
+  SELECT CASE WHEN EXISTS (SELECT 1 FROM dict d WHERE contains(c.u, d.keyword) OR contains(c.t, d.keyword))
+              THEN 'matched' ELSE 'skipped' END
+  FROM cand_fields c
+)
+SELECT o.outcome, CAST(count(s.o) AS BIGINT) AS lines
+FROM (VALUES ('blank'), ('non_json'), ('malformed'), ('non_response'), ('skipped'), ('matched')) o(outcome)
+LEFT JOIN scored s ON s.o = o.outcome
+GROUP BY o.outcome
+UNION ALL SELECT 'read', CAST(count(*) AS BIGINT) FROM scored
+"""
+
+APPROX_TOP_HOSTS_SQL = PAGE_CTES + """
+SELECT host, CAST(count(*) AS BIGINT) AS pages FROM metadata_hp WHERE host IS NOT NULL
+GROUP BY host HAVING count(*) > 0.005 * (SELECT count(*) FROM metadata_hp)
+"""

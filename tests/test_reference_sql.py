@@ -74,6 +74,9 @@ CASES = {
     "read_archive_files": (MP.read_archive_files, MS.READ_ARCHIVE_FILES_SQL),
     "stage_wat_files": (MP.stage_wat_files, MS.STAGE_WAT_FILES_SQL),
     "write_report_tsv": (ST.write_report_tsv, WS.WRITE_REPORT_TSV_SQL),
+    "read_wat_lines": (WP.read_wat_lines, WS.READ_WAT_LINES_SQL),
+    "line_stats": (WP.line_stats, WS.LINE_STATS_SQL),
+    "approx_top_hosts": (WP.approx_top_hosts, WS.APPROX_TOP_HOSTS_SQL),
     "analyze_labels": (ST.analyze_labels, WS.ANALYZE_LABELS_SQL),
     "ingest_mentions": (ST.ingest_mentions, Q.INGEST_MENTIONS_SQL),
     "ingest_all_ranges": (ST.ingest_all_ranges, Q.INGEST_ALL_RANGES_SQL),
