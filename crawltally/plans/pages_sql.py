@@ -275,3 +275,48 @@ SELECT t.topic, CAST(count(DISTINCT f.host) AS BIGINT) AS hosts
 FROM topic_list t LEFT JOIN flong f ON f.topic = t.topic AND f.n >= 1
 GROUP BY t.topic
 """
+
+
+# Maximal invalid subparts of UTF-8 (Unicode's "best practice" for U+FFFD
+# substitution), over hex digits: a lead byte with the continuation bytes it
+# can still take, or any other single byte.
+_INVALID_SUBPART_HEX = (
+    "E0(?:[AB][0-9A-F])?"
+    "|E[1-9A-CEF](?:[89AB][0-9A-F])?"
+    "|ED(?:[89][0-9A-F])?"
+    "|F0(?:[9AB][0-9A-F](?:[89AB][0-9A-F])?)?"
+    "|F[1-3](?:[89AB][0-9A-F](?:[89AB][0-9A-F])?)?"
+    "|F4(?:8[0-9A-F](?:[89AB][0-9A-F])?)?"
+    "|[0-9A-F]{2}"
+)
+
+
+def replaced_text_sql(payload: str) -> str:
+    """SQL for the payload as UTF-8 with each maximal invalid subpart
+    replaced by U+FFFD (see ``functions.text.utf8_replaced``)."""
+    tokens = f"regexp_extract_all(hex({payload}), '{_WELL_FORMED_HEX}|{_INVALID_SUBPART_HEX}', 0)"
+    fixed = (f"array_to_string(list_transform({tokens}, lambda t: CASE WHEN regexp_full_match(t, '{_WELL_FORMED_HEX}') "
+             f"THEN t ELSE 'EFBFBD' END), '')")
+    return f"coalesce(TRY(decode({payload})), decode(unhex({fixed})))"
+
+
+DECODE_PAYLOADS_SQL = PAGE_CTES + f"""
+SELECT archive_path, record_idx, text_dropped, text_replaced, text_dropped <> text_replaced AS bad FROM (
+  SELECT archive_path, record_idx, coalesce(TRY(decode(payload)), {_dropped_text('payload')}) AS text_dropped,
+         {replaced_text_sql('payload')} AS text_replaced
+  FROM wet
+)
+"""
+
+RECORDS_AT_SQL = f"""
+WITH recs AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, header_text, payload, kind FROM (
+    SELECT archive_path, record_idx, header_text, payload, 'wet' AS kind FROM wet_records
+    UNION ALL SELECT archive_path, record_idx, header_text, encode(payload), 'wat' FROM wat_records)
+  WHERE record_idx IN (0, 1, 5)
+)
+SELECT archive_path, record_idx, {header_sql('WARC-Type')} AS warc_type,
+       coalesce(lower({header_sql('WARC-Type')}) = CASE kind WHEN 'wet' THEN 'conversion' ELSE 'metadata' END, false) AS type_ok,
+       {replaced_text_sql('payload')} AS payload_text
+FROM recs
+"""

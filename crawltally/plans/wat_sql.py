@@ -269,3 +269,25 @@ APPROX_TOP_HOSTS_SQL = PAGE_CTES + """
 SELECT host, CAST(count(*) AS BIGINT) AS pages FROM metadata_hp WHERE host IS NOT NULL
 GROUP BY host HAVING count(*) > 0.005 * (SELECT count(*) FROM metadata_hp)
 """
+
+_P_RECORDS = '$.Envelope."Payload-Metadata"."WARC-Metadata-Metadata"."Metadata-Records"'
+
+WITH_CLD2_LANGUAGES_SQL = f"""
+WITH wat AS (
+  SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, payload FROM wat_records
+),
+valid AS (SELECT * FROM wat WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+entry AS (
+  SELECT archive_path, record_idx,
+         CASE WHEN json_type(payload, '{_P_RECORDS}') = 'ARRAY' THEN
+           list_filter(CAST(json_extract(payload, '{_P_RECORDS}') AS JSON[]),
+                       lambda r: json_extract_string(r, '$.Name') = 'languages-cld2')[1] END AS e
+  FROM valid
+),
+value AS (SELECT archive_path, record_idx, json_extract_string(e, '$.Value') AS v FROM entry)
+SELECT archive_path, record_idx,
+       CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.languages') = 'ARRAY' THEN
+         list_transform(CAST(json_extract(v, '$.languages') AS JSON[]), lambda x: json_extract_string(x, '$.name')) END
+         AS languages
+FROM value
+"""

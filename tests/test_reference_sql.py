@@ -37,6 +37,9 @@ CASES = {
     "mentions_by_country": (P.mentions_by_country, S.MENTIONS_BY_COUNTRY_SQL),
     "with_capture_date": (P.with_capture_date, S.WITH_CAPTURE_DATE_SQL),
     "late_captures": (P.late_captures, S.LATE_CAPTURES_SQL),
+    "decode_payloads": (P.decode_payloads, S.DECODE_PAYLOADS_SQL),
+    "records_at": (MP.records_at, S.RECORDS_AT_SQL),
+    "with_cld2_languages": (WP.with_cld2_languages, WS.WITH_CLD2_LANGUAGES_SQL),
     "approx_distinct_hosts": (P.approx_distinct_hosts, S.APPROX_DISTINCT_HOSTS_SQL),
     "read_catalog": (MP.read_catalog, MS.READ_CATALOG_SQL),
     "select_crawls": (MP.select_crawls, MS.SELECT_CRAWLS_SQL),
@@ -100,6 +103,8 @@ CASES = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if isinstance(v, float):
