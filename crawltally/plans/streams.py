@@ -44,17 +44,13 @@ def topic_month_counts(spark: SparkSession, root: str, source: str | None = None
     out, ckpt, _ = _dirs(spark, "stream-months", folder)
     stream = table_stream(spark, source or table_path(root, "wet_records"), max_files)
     run_complete(SO.topic_month_counts(stream, topics), out, ckpt)
-    names = list(topics)
+    grid = F.broadcast(spark.createDataFrame([(t, m) for t in topics for m in MONTHS], "topic string, month int"))
     if not _exists(out):
-        rows = [(t, m, 0) for m in MONTHS for t in names]
-        return spark.createDataFrame(rows, "topic string, month int, pages bigint")
-    wide = spark.read.parquet(out)
-    entries = [
-        F.struct(F.lit(t).alias("topic"), F.lit(mo).cast("int").alias("month"),
-                 F.coalesce(F.col(f"_m{mo}_t{i}"), F.lit(0)).cast("long").alias("pages"))
-        for mo in MONTHS for i, t in enumerate(names)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+        return grid.withColumn("pages", F.lit(0).cast("long"))
+    counts = spark.read.parquet(out)
+    return grid.join(counts, ["topic", "month"], "left").select(
+        "topic", "month", F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages")
+    )
 
 
 def daily_mentions(spark: SparkSession, root: str, source: str | None = None, folder: str | None = None,

@@ -24,7 +24,7 @@ from crawltally.operators import labels as L
 from crawltally.operators import metadata as W
 from crawltally.operators.joins import join_pages
 from crawltally.operators.mentions import any_mention, is_conversion, lowered_text
-from crawltally.operators.reports import MONTHS
+from crawltally.operators.reports import topic_rows
 from crawltally.sources.archives import RECORD_KEY, parse_records
 
 
@@ -40,13 +40,13 @@ def mention_stream(wet_stream: DataFrame, topics: dict) -> DataFrame:
 
 
 def topic_month_counts(wet_stream: DataFrame, topics: dict) -> DataFrame:
-    """One running row: pages per topic and month (``_m<month>_t<i>``)."""
-    rows = mention_stream(wet_stream, topics)
-    m = F.col("month")
-    return rows.agg(*[
-        F.count_if((m == F.lit(mo)) & (F.col(t) >= 1)).alias(f"_m{mo}_t{i}")
-        for mo in MONTHS for i, t in enumerate(topics)
-    ])
+    """Running ``topic, month, pages`` for the months seen so far."""
+    rows = mention_stream(wet_stream, topics).filter(F.col("month").between(1, 12))
+    return (
+        topic_rows(rows, list(topics), ["month"])
+        .groupBy("topic", "month")
+        .agg(F.count_if(F.col("count") >= 1).cast("long").alias("pages"))
+    )
 
 
 def daily_counts(wet_stream: DataFrame, topics: dict) -> DataFrame:
