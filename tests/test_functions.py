@@ -142,9 +142,9 @@ def test_labels_follow_dictionary_order(spark):
     df = spark.createDataFrame([(i, u, t) for i, (u, t, _, _) in enumerate(pages)], "i int, uri string, title string")
     both = {r["i"]: r["label"] for r in L.label_pages(df, entries).collect()}
     urls = {r["i"]: r["label"] for r in L.label_urls(df, entries).collect()}
-    for i, (_, _, j3, j4) in enumerate(pages):
-        assert both.get(i) == j3
-        assert urls.get(i) == j4
+    for i, (_, _, by_both, by_uri) in enumerate(pages):
+        assert both.get(i) == by_both
+        assert urls.get(i) == by_uri
 
 
 def test_large_dictionary_uses_automaton_with_same_result(spark):
