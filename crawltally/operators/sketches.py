@@ -1,8 +1,9 @@
 """Bounded-memory summaries.
 
-``distinct_estimate`` counts distinct values per group with a bottom-k
-sketch: exact below ``k`` distinct values, about ``1/sqrt(k)`` relative
-error above, and at most ``k`` hashes per group kept in any task.
+``distinct_estimate`` counts distinct values per group with bucketed
+bottom-k sketches: exact for small counts, about ``1/sqrt(k * buckets)``
+relative error above, and at most ``k`` hashes per group and bucket kept in
+any task.
 
 ``heavy_hitters`` finds the values of a column that hold more than a given
 share of all rows. Each task keeps a Misra-Gries summary of at most
@@ -57,26 +58,38 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int | Non
     return exact.filter(F.col("count") > F.lit(min_share * total))
 
 
-_TWO_63 = 9.223372036854775808e18
 _TWO_64 = 1.8446744073709552e19
 
 
-def distinct_estimate(df: DataFrame, group_col: str, value_col: str, k: int = 4096) -> DataFrame:
+def distinct_estimate(df: DataFrame, group_col: str, value_col: str, k: int = 512, buckets: int = 32) -> DataFrame:
     """``<group_col>, distinct``: the number of distinct non-null values per
-    group, from a bottom-k sketch of their 64-bit hashes.
-
-    Per group only the ``k`` smallest distinct hashes are kept (the rank
-    filter lets Spark keep at most ``k`` per group in every task before the
-    shuffle). Fewer than ``k`` distinct hashes is an exact count; otherwise
-    the estimate is ``(k - 1) / u_k`` with ``u_k`` the k-th smallest hash
-    scaled to [0, 1), whose relative error is about ``1 / sqrt(k)``.
+    group, from bucketed bottom-k sketches of their 64-bit hashes.
+
+    Hashes are spread over ``buckets`` buckets by their top bits; per group
+    and bucket only the ``k`` smallest distinct hashes are kept. ``k`` stays
+    below Spark's window group limit threshold (1000 by default), so every
+    task keeps at most
+    ``k`` hashes per group and bucket before the shuffle. A bucket with fewer
+    than ``k`` distinct hashes counts exactly; a full one estimates its count
+    as ``(k - 1) / u_k`` (``u_k`` its k-th smallest hash scaled to the
+    bucket's share of [0, 1)). The estimate sums the buckets: exact while
+    every bucket holds fewer than ``k`` values, and with a relative error of
+    about ``1 / sqrt(k * buckets)`` beyond.
     """
+    bits = int(buckets).bit_length() - 1
+    if buckets != 1 << bits:
+        raise ValueError("buckets must be a power of two")
+    h = F.xxhash64(value_col)
     hashed = df.filter(F.col(value_col).isNotNull()).select(
-        group_col, F.xxhash64(value_col).alias("_h")
+        group_col, h.alias("_h"), F.shiftrightunsigned(h, 64 - bits).alias("_b") if bits else F.lit(0).alias("_b")
     )
-    ranked = hashed.withColumn("_r", F.dense_rank().over(Window.partitionBy(group_col).orderBy("_h")))
-    kept = ranked.filter(F.col("_r") <= k)
-    per = kept.groupBy(group_col).agg(F.count_distinct("_h").alias("_n"), F.max("_h").alias("_max"))
-    u_k = (F.col("_max").cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
-    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round(F.lit(float(k - 1)) / u_k))
-    return per.select(group_col, estimate.cast("long").alias("distinct"))
+    order = Window.partitionBy(group_col, "_b").orderBy("_h")
+    kept = hashed.withColumn("_r", F.dense_rank().over(order)).filter(F.col("_r") <= k)
+    per = kept.groupBy(group_col, "_b").agg(F.count_distinct("_h").alias("_n"), F.max("_h").alias("_max"))
+    # The hash as an unsigned 64-bit number scaled to [0, 1), matching the
+    # bucket taken from its top bits.
+    mx = F.col("_max").cast("double")
+    unit = F.when(F.col("_max") >= 0, mx).otherwise(mx + F.lit(_TWO_64)) / F.lit(_TWO_64)
+    u_k = unit * F.lit(float(buckets)) - F.col("_b").cast("double")
+    bucket_est = F.when(F.col("_n") < k, F.col("_n").cast("double")).otherwise(F.lit(float(k - 1)) / u_k)
+    return per.groupBy(group_col).agg(F.round(F.sum(bucket_est)).cast("long").alias("distinct"))

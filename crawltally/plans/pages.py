@@ -137,10 +137,10 @@ def mentions_by_country(spark: SparkSession, root: str) -> DataFrame:
     return R.mentions_by_country(final, topics)
 
 
-def approx_distinct_hosts(spark: SparkSession, root: str, k: int = 4096) -> DataFrame:
+def approx_distinct_hosts(spark: SparkSession, root: str, k: int = 512) -> DataFrame:
     """Approximate distinct hosts per topic among final pages mentioning it
-    (a bottom-k sketch per topic: exact below ``k`` hosts, about 1.6% error
-    above with the default ``k``); topics without such a page give 0."""
+    (bucketed bottom-k sketches: exact for small counts, about 0.8% error
+    for large ones with the defaults); topics without such a page give 0."""
     from crawltally.operators.sketches import distinct_estimate
 
     final, topics = _pages(spark, root)

@@ -98,6 +98,10 @@ def test_distinct_hosts_exact_when_small(spark, sf001):
 def test_distinct_estimate_error_when_large(spark):
     from crawltally.operators.sketches import distinct_estimate
 
-    df = spark.range(0, 60000).selectExpr("'g' AS g", "CAST(id % 50000 AS STRING) AS v")
-    est = distinct_estimate(df, "g", "v", k=1024).first()["distinct"]
-    assert abs(est - 50000) / 50000 < 0.1
+    df = spark.range(0, 120000).selectExpr("'g' AS g", "CAST(id % 100000 AS STRING) AS v")
+    est = distinct_estimate(df, "g", "v").first()["distinct"]
+    assert abs(est - 100000) / 100000 < 0.05
+    small = spark.range(0, 5000).selectExpr("'g' AS g", "CAST(id % 4000 AS STRING) AS v")
+    assert distinct_estimate(small, "g", "v").first()["distinct"] == 4000
+    plan = distinct_estimate(df, "g", "v")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
