@@ -60,7 +60,9 @@ def daily_counts(wet_stream: DataFrame, topics: dict) -> DataFrame:
 def windowed_daily_counts(wet_stream: DataFrame, topics: dict, delay: str = "2 days") -> DataFrame:
     """Pages per topic and capture day with a watermark ``delay`` behind the
     latest capture seen: a day is emitted once the watermark passes it, and
-    captures arriving after their day was closed are dropped. State stays
+    captures arriving after their day was closed are dropped (Spark checks
+    late rows against the watermark of the previous micro-batch, so a row
+    is dropped from the second batch after its day closed). State stays
     bounded: copies are only remembered within the watermark."""
     parsed = parse_records(wet_stream)
     conv = parsed.filter(is_conversion(parsed)).select(

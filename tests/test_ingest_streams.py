@@ -134,3 +134,40 @@ def test_stream_label_detail_equals_batch(spark, sf001):
     got = {tuple(r) for r in SP.label_detail(spark, sf001, source=f"{scratch}/wat", max_files=1).collect()}
     want = {tuple(r) for r in WP.label_detail(spark, sf001).collect()}
     assert got == want
+
+
+def _wet_file(path, rows):
+    import pyarrow as pa
+
+    # Made-up conversion records: (archive path, index, capture date, text).
+    data = {"archive_path": [], "record_idx": [], "header_text": [], "payload": []}
+    for ap, idx, date, text in rows:
+        body = text.encode()
+        data["archive_path"].append(ap)
+        data["record_idx"].append(idx)
+        data["header_text"].append(
+            f"WARC/1.0\r\nWARC-Type: conversion\r\nWARC-Date: {date}T10:00:00Z\r\n"
+            f"WARC-Record-ID: <urn:x:{ap}:{idx}>\r\nWARC-Refers-To: <urn:y:{ap}:{idx}>\r\nContent-Length: {len(body)}\r\n"
+        )
+        data["payload"].append(body)
+    schema = pa.schema([("archive_path", pa.string()), ("record_idx", pa.int32()), ("header_text", pa.string()),
+                        ("payload", pa.binary())])
+    pq.write_table(pa.table(data, schema=schema), path)
+
+
+def test_watermark_drops_late_captures(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    src = f"{scratch}/wet"
+    os.makedirs(src)
+    _wet_file(f"{src}/part-000.parquet", [("a", 0, "2024-01-10", "solar"), ("a", 1, "2024-01-11", "solar solar"),
+                                          ("a", 2, "2024-01-20", "nothing")])
+    _wet_file(f"{src}/part-001.parquet", [("b", 1, "2024-01-19", "solar")])
+    _wet_file(f"{src}/part-002.parquet", [("c", 0, "2024-01-12", "solar")])
+    for i, name in enumerate(["part-000", "part-001", "part-002"]):
+        os.utime(f"{src}/{name}.parquet", (1_000_000_000 + i, 1_000_000_000 + i))
+    rows = SP.windowed_late_drop(spark, sf001, source=src, max_files=1).collect()
+    solar = {str(r["day_date"]): r["pages"] for r in rows if r["topic"] == "solar"}
+    # Days closed by the watermark (20 Jan minus two days) are emitted; the
+    # capture of 12 Jan arrives two batches after its day closed and is
+    # dropped (late rows are checked against the previous batch's watermark).
+    assert solar == {"2024-01-10": 1, "2024-01-11": 1}
