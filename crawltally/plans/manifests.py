@@ -195,5 +195,7 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
     files = work_dir(spark, "archives")
     write_warc_files(s.table("wet_records"), files).write.format("noop").mode("overwrite").save()
     write_warc_files(s.table("wat_records"), files).write.format("noop").mode("overwrite").save()
+    # Each distinct listed path is read once and its records numbered in
+    # order, so there are no copies to merge and no payload is shuffled.
     records = read_warc_files(_listed_paths(s), root=files)
-    return A.parse_records(records).distinct()
+    return A.parse_records(records)
