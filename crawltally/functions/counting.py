@@ -66,15 +66,14 @@ def topics_from_terms(terms: DataFrame, max_terms: int = 10_000) -> dict[str, li
     Its size is checked first. Topics keep ``topic_ord`` order, aliases
     ``alias_ord`` order; exact repeated rows count once.
     """
-    rows = (
-        terms.select("topic_ord", "topic", "alias_ord", "alias")
-        .dropDuplicates(["topic_ord", "alias_ord"])
-        .orderBy("topic_ord", "alias_ord")
-        .limit(max_terms + 1)
-        .collect()
-    )
-    if len(rows) > max_terms:
+    # One scan of the small table; copies are merged and rows ordered here.
+    raw = terms.select("topic_ord", "topic", "alias_ord", "alias").limit(10 * max_terms + 1).collect()
+    first = {}
+    for r in raw:
+        first.setdefault((r["topic_ord"], r["alias_ord"]), r)
+    if len(raw) > 10 * max_terms or len(first) > max_terms:
         raise ValueError(f"topic list has more than {max_terms} aliases")
+    rows = [first[k] for k in sorted(first)]
     topics: dict[str, list[str]] = {}
     for r in rows:
         topics.setdefault(r["topic"], []).append(r["alias"])
