@@ -39,10 +39,10 @@ Dictionary = Sequence[tuple[str, str]]
 
 def load_dictionary(dictionary: DataFrame) -> list[tuple[str, str]]:
     """``[(keyword, label), ...]`` in priority order from ``read_dictionary`` rows."""
-    rows = dictionary.orderBy("priority").limit(MAX_ENTRIES + 1).collect()
+    rows = dictionary.select("priority", "keyword", "label").limit(MAX_ENTRIES + 1).collect()
     if len(rows) > MAX_ENTRIES:
         raise ValueError(f"dictionary has more than {MAX_ENTRIES} entries")
-    return [(r["keyword"], r["label"]) for r in rows]
+    return [(r["keyword"], r["label"]) for r in sorted(rows, key=lambda r: r["priority"])]
 
 
 def _first_entries(entries: Dictionary) -> list[tuple[int, str, str]]:
