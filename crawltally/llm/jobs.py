@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawltally.llm import decontamination, licenses, mixing, quality, repeats, simhash, toxicity
+from crawltally.llm import decontamination, licenses, mixing, paragraphs, quality, repeats, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.evidence")
+
+
+def find_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs with near-equal ones in the corpus, and which of them can go."""
+    return paragraphs.repeated_paragraphs(table(spark, folder, "documents"))

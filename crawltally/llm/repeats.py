@@ -11,10 +11,10 @@ to where repeats can be:
 1. Among the 64-byte grams of any ``length`` bytes, the one with the smallest
    hash is an anchor. Two equal strings have equal anchors at equal places, so
    a repeat shows as an anchor that occurs twice.
-2. The text around an anchor that any string with this anchor can reach is its
-   context. Contexts that occur twice as a whole are repeats as they are.
+2. An anchor's context is the text that all strings with this anchor cover.
+   Contexts that occur twice as a whole are repeats as they are.
 3. Only the different contexts of an anchor go into a suffix array, those of
-   one anchor together. Where an anchor has more than ``CROWD`` different
+   one anchor together, and of their suffixes only those where a repeat can begin. Where an anchor has more than ``CROWD`` different
    contexts, each string of ``length`` bytes is counted by its hash instead,
    which Spark spreads over all tasks.
 
@@ -42,37 +42,18 @@ CROWD = 2000
 ARRAY_BYTES = 1_500_000
 
 
-def suffix_array(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the order of their suffixes, and the bytes that each shares
-    with the next. The suffix at ``i`` ends at ``ends[i]``."""
-    n, at = len(text), np.arange(len(text))
-    padded, rest = np.concatenate((text, np.zeros(8, np.uint8))), ends - at
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | np.where(i < rest, padded[i: i + n], 0).astype(np.uint64)
-    levels, size, longest = [], 8, int(rest.max(initial=0))
-    while True:
-        order = np.argsort(key, kind="stable")
-        line = key[order]
-        rank = np.empty(n + 1, np.int64)
-        rank[order] = np.cumsum(np.concatenate(([1], line[1:] != line[:-1])))
-        rank[n] = 0
-        levels.append((size, rank))
-        if size >= longest or rank.max() == n:
-            break
-        after = np.where(size < rest, np.minimum(at + size, n), n)
-        key = rank[:n].astype(np.uint64) << np.uint64(32) | rank[after].astype(np.uint64)
-        size *= 2
-    a, b = order[:-1].copy(), order[1:].copy()
-    shared, limit = np.zeros(n - 1, np.int64), np.minimum(rest[a], rest[b])
-    for size, rank in reversed(levels):
-        same = (shared + size <= limit) & (rank[np.minimum(a, n)] == rank[np.minimum(b, n)])
-        step = np.where(same, size, 0)
-        shared, a, b = shared + step, a + step, b + step
-    for _ in range(7):
-        same = (shared < limit) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])
-        shared, a, b = shared + same, a + same, b + same
-    return order, shared
+def suffix_array(text: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` in the order of the suffixes that begin there, and the number of
+    bytes that each shares with the next. The suffix at ``i`` ends at ``ends[i]``."""
+    whole = text.tobytes()
+    order = np.array(sorted(places.tolist(), key=lambda p: whole[p: ends[p]]), np.int64)
+    a, b, sub = order[:-1], order[1:], Substrings(text)
+    low, high = np.zeros(max(len(order) - 1, 0), np.int64), np.minimum(ends[a] - a, ends[b] - b)
+    while (low < high).any():
+        half = (low + high + 1) // 2
+        same = sub.hashes(a, a + half) == sub.hashes(b, b + half)
+        low, high = np.where(same, half, low), np.where(same, high, half - 1)
+    return order, low
 
 
 def maximal_repeats(text: np.ndarray, starts: np.ndarray, origin: np.ndarray, least: int) -> Iterator[tuple[int, list[int]]]:
@@ -85,26 +66,28 @@ def maximal_repeats(text: np.ndarray, starts: np.ndarray, origin: np.ndarray, le
     """
     sizes = np.diff(np.append(starts, len(text)))
     ends = np.repeat(starts + sizes, sizes)
-    order, shared = suffix_array(text, ends)
     # Of each place, the suffix that reaches furthest stands for all.
     fit = np.flatnonzero(ends - np.arange(len(text)) >= least)
     fit = fit[np.lexsort((fit - ends[fit], origin[fit]))]
-    fit = fit[np.concatenate(([True], origin[fit][1:] != origin[fit][:-1]))] if len(fit) else fit
-    stays = np.zeros(len(text), bool)
-    stays[fit] = True
-    at = np.flatnonzero(stays[order])
-    if len(at) < 2:
+    if not len(fit):
         return
-    order, shared = order[at], np.minimum.reduceat(np.append(shared, 0), at)[:-1]
+    fit = fit[np.concatenate(([True], origin[fit][1:] != origin[fit][:-1]))]
 
     before = np.concatenate(([0], text[:-1])).astype(np.int64)
     before[starts] = -1 - np.arange(len(starts))  # unknown there: different from all others
+    # Suffixes that begin alike form the tops of the interval tree. Where the same byte stands
+    # before all of them, the repeat goes on to the left and is reported from there.
+    begins = Substrings(text).windows(least)[fit]
+    by = np.argsort(begins, kind="stable")
+    fit, begins = fit[by], begins[by]
+    tops = np.flatnonzero(np.concatenate(([True], begins[1:] != begins[:-1])))
+    lefts = before[fit]
+    diverse = np.minimum.reduceat(lefts, tops) != np.maximum.reduceat(lefts, tops)
+    order, shared = suffix_array(text, ends, fit[np.repeat(diverse, np.diff(np.append(tops, len(fit))))])
     long = shared >= least
     edges = np.flatnonzero(np.diff(np.concatenate(([False], long, [False])).astype(np.int8)))
     for lo, hi in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
         lefts = before[order[lo: hi + 1]]
-        if (lefts == lefts[0]).all():  # it goes on to the left as a whole and is reported from there
-            continue
         # Open intervals: shared length, the byte before (None: different ones), positions not yet reported.
         stack: list[list] = []
         depths = [*shared[lo:hi].tolist(), least - 1]
@@ -125,21 +108,19 @@ def maximal_repeats(text: np.ndarray, starts: np.ndarray, origin: np.ndarray, le
 
 
 def _anchors(length: int):
-    reach = length - GRAM
-
     def of(text: bytes) -> list[np.ndarray]:
         data = np.frombuffer(text, np.uint8)
         sub = Substrings(data)
         grams = sub.windows(GRAM)
         # The smallest hash of each window, the leftmost of equal ones: its place is in the lower half.
         low = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
-        width, done = reach + 1, 1
+        width, done = length - GRAM + 1, 1
         while done * 2 <= width:
             low, done = np.minimum(low[:-done], low[done:]), done * 2
         low = np.minimum(low[: len(grams) - width + 1], low[width - done: len(grams) - done + 1])
-        place = np.unique(low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        start, end = np.maximum(place - reach, 0), np.minimum(place + length, len(data))
-        return [place, grams[place].view(np.int64), sub.hashes(start, end).view(np.int64), start, end]
+        place, start, count = np.unique(low & np.uint64(0xFFFFFFFF), return_index=True, return_counts=True)
+        end = start + count - 1 + length
+        return [grams[place.astype(np.int64)].view(np.int64), sub.hashes(start, end).view(np.int64), start, end]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +128,7 @@ def _anchors(length: int):
             for i, text in enumerate(batch.column(1)):
                 cols = of(text.as_py())
                 # Equal contexts within a text are repeats already: one stands for them, counted twice.
-                _, first, which, count = np.unique(cols[2], return_index=True, return_inverse=True, return_counts=True)
+                _, first, which, count = np.unique(cols[1], return_index=True, return_inverse=True, return_counts=True)
                 copies = np.zeros(len(which), np.int64)
                 copies[first] = np.minimum(count, 2)
                 found.append([*cols, copies])
@@ -155,7 +136,7 @@ def _anchors(length: int):
             if found:
                 keys = batch.column(0).take(pa.array(np.concatenate(rows)))
                 cols = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([keys, *cols], ["key", "place", "gram", "context", "start", "end", "copies"])
+                yield pa.RecordBatch.from_arrays([keys, *cols], ["key", "gram", "context", "start", "end", "copies"])
 
     return run
 
@@ -217,7 +198,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     string of ``length`` bytes which occurs twice; ``key`` is a digest of the
     text and ``spans`` (``start, end``) cover all such strings."""
     texts = texts.where(F.length("body") >= length)
-    anchors = stored(texts.mapInArrow(_anchors(length), "key binary, place long, gram long, context long, start long, end long, copies long"), "anchors")
+    anchors = stored(texts.mapInArrow(_anchors(length), "key binary, gram long, context long, start long, end long, copies long"), "anchors")
     contexts = stored(
         anchors.where("copies > 0").groupBy("gram", "context")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "end")).alias("one")), "contexts")

@@ -7,7 +7,7 @@ population counts lie further apart than the radius are skipped. Comparing
 every tile with every other would grow with the square of the corpus, so
 tiles are cut within buckets that no link can leave: fingerprints at most
 ``radius`` bits apart agree in full on two of ``radius + 2`` groups of bits.
-A bucket of more than ``TILE`` fingerprints is dealt out as pairs of tiles.
+A bucket of many tiles is dealt out to several tasks.
 
 Null and empty texts have fingerprint zero and are linked like any other;
 repeated rows share their group; a null ``doc_id`` never names a group.
@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawltally.llm.buckets import deal
 from crawltally.llm.components import connected_components, forest
 from crawltally.llm.storage import free_name, stored
 
@@ -135,19 +136,7 @@ def fingerprint_links(fps: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links ``a, b`` between the distinct fingerprints ``fp`` that keep every
     group of fingerprints chained by at most ``radius`` differing bits."""
     rows = fps.select("fp", F.explode(_buckets(radius)).alias("bucket"))
-    sizes = rows.groupBy("bucket").count().where("count > 1")
-    # Rows of a bucket within one tile meet once; larger buckets meet as pairs of tiles.
-    tiles = F.ceil(F.col("count") / F.lit(16 * TILE)).cast("int")
-    own = F.pmod(F.xxhash64("fp", F.lit(1)), F.col("tiles")).cast("int")
-    dealt = (
-        rows.join(sizes, "bucket").withColumn("tiles", tiles).withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            "fp",
-            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
-            F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
-        )
-    )
+    dealt = deal(rows, "fp", 16 * TILE)
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_links(radius), "a long, b long")
 
 
