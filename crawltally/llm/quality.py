@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from crawltally.llm.substrings import Substrings, text_slices, word_spans
 
 #: Labelled documents to learn from, at most.
-MAX_EXAMPLES = 4000
+MAX_EXAMPLES = 2000
 BUCKET_BITS = 17
 DIMENSIONS = 8
-EPOCHS = 6
+EPOCHS = 8
 RATE = 0.5
 GRAMS = (3, 5)
 

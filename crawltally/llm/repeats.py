@@ -39,7 +39,7 @@ GRAM = 64
 #: Different contexts of an anchor that share a suffix array, at most.
 CROWD = 2000
 #: Bytes of context in a suffix array, unless one anchor has more.
-ARRAY_BYTES = 1_500_000
+ARRAY_BYTES = 500_000
 
 
 def suffix_array(text: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,12 +127,16 @@ def _anchors(length: int):
             found, rows = [], []
             for i, text in enumerate(batch.column(1)):
                 cols = of(text.as_py())
-                # Equal contexts within a text are repeats already: one stands for them, counted twice.
+                # Equal contexts within a text are repeats already: one stands for them, counted
+                # twice, and the text they cover is reported at once, as rows without copies.
                 _, first, which, count = np.unique(cols[1], return_index=True, return_inverse=True, return_counts=True)
-                copies = np.zeros(len(which), np.int64)
-                copies[first] = np.minimum(count, 2)
-                found.append([*cols, copies])
-                rows.append(np.full(len(which), i))
+                start, end = (c[count[which] > 1] for c in cols[2:])
+                edge = np.concatenate(([True], start[1:] > end[:-1])) if len(start) else np.zeros(0, bool)
+                again, last = np.flatnonzero(edge), np.flatnonzero(np.append(edge[1:], True)[: len(edge)])
+                none = np.zeros(len(again), np.int64)
+                parts = [none, none, start[again], end[last], none]
+                found.append([np.concatenate(c) for c in zip([c[first] for c in cols] + [np.minimum(count, 2)], parts, strict=True)])
+                rows.append(np.full(len(first) + len(again), i))
             if found:
                 keys = batch.column(0).take(pa.array(np.concatenate(rows)))
                 cols = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
@@ -145,18 +149,26 @@ def _contexts(length: int):
     """The context of each wanted anchor, or the hashes of its strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary())
+
+        def rows(out: list[tuple]) -> pa.RecordBatch:
+            cols = zip(*out, strict=True) if out else ((), (), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], ["gram", "key", "start", "body"])
+
         for batch in batches:
             out: list[tuple] = []
-            for key, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i in range(batch.num_rows):
+                key, text, wanted = (c[i].as_py() for c in batch.columns)
+                if len(out) > 20_000:
+                    yield rows(out)
+                    out = []
                 crowded = [w for w in wanted if w["crowded"]]
                 out += [(w["gram"], key, w["start"], text[w["start"]: w["end"]]) for w in wanted if not w["crowded"]]
                 if crowded:
                     strings = Substrings(np.frombuffer(text, np.uint8)).windows(length).view(np.int64)
                     at = np.unique(np.concatenate([np.arange(w["start"], w["end"] - length + 1) for w in crowded]))
                     out += [(h, key, s, None) for h, s in zip(strings[at].tolist(), at.tolist(), strict=True)]
-            cols = zip(*out, strict=True) if out else ((), (), (), ())
-            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], ["gram", "key", "start", "body"])
+            yield rows(out)
 
     return run
 
@@ -202,8 +214,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     contexts = stored(
         anchors.where("copies > 0").groupBy("gram", "context")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "end")).alias("one")), "contexts")
-    whole = anchors.select("key", "gram", "context", "start", "end").join(
-        contexts.where("copies > 1").select("gram", "context"), ["gram", "context"]).select("key", "start", "end").distinct()
+    whole = anchors.where("copies > 0").join(contexts.where("copies > 1").select("gram", "context"), ["gram", "context"]).select("key", "start", "end")
+    whole = whole.unionByName(anchors.where("copies = 0").select("key", "start", "end")).distinct()
 
     varied = contexts.groupBy("gram").agg(F.count("*").alias("n"), F.min("copies").alias("rarest")).where("n > 1 and rarest = 1")
     wanted = contexts.join(varied, "gram").groupBy("one.key").agg(F.collect_list(

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 #: Bytes of text worked on at once; one longer text is worked on alone.
-SLICE = 2_000_000
+SLICE = 500_000
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: All ASCII characters but letters and digits.

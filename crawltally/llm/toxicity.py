@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawltally.llm.storage import stored
 from crawltally.llm.substrings import NO_WORD, Substrings, lower_ascii, text_slices, word_spans
 
 #: Labelled documents to learn from, at most.
@@ -144,26 +145,42 @@ class ToxicityModel:
         return of(text)
 
 
-def choose_terms(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The terms that tell the labels apart, sorted. ``found``: each example's distinct terms."""
-    terms, at = np.unique(np.concatenate(found), return_inverse=True)
-    n = np.bincount(at)
-    ones = np.bincount(at, np.repeat(labels, [len(f) for f in found]))
-    rate, all_docs = labels.mean(), len(labels)
-    spread = n * rate * (1 - rate) * (1 - n / all_docs)
-    chi2 = np.where((n >= LEAST_DOCS) & (spread > 0), (ones - n * rate) ** 2 / np.maximum(spread, 1e-9), 0)
-    top = np.argsort(-chi2, kind="stable")[:MAX_TERMS]
-    return np.sort(terms[top[chi2[top] >= LEAST_CHI2]])
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have a term, and how many of those have label 1."""
+    for batch in batches:
+        labels = np.array(batch.column(0).to_pylist(), float)
+        for first, data, offsets in text_slices(batch.column(1)):
+            hashes, rows = terms_of(data, offsets)
+            order = np.lexsort((rows, hashes))
+            hashes, rows = hashes[order], rows[order]
+            new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])))[: len(hashes)]
+            terms, at = np.unique(hashes[new], return_inverse=True)
+            ones = np.bincount(at, labels[first + rows[new]], len(terms))
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(at, minlength=len(terms))), pa.array(ones)], ["term", "docs", "ones"])
 
 
-def _distinct_terms(text: Column) -> Column:
-    """A text's distinct terms and how often it has each."""
+def choose_terms(examples: DataFrame) -> np.ndarray:
+    """The terms that tell the labels of ``examples (label, text)`` apart, sorted."""
+    total, rate = examples.agg(F.count("*"), F.avg("label")).first()
+    tallies = examples.select("label", "text").mapInArrow(_tally, "term long, docs long, ones double")
+    tallies = tallies.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("ones").alias("ones")).where(F.col("docs") >= LEAST_DOCS)
+    spread = F.col("docs") * rate * (1 - rate) * (1 - F.col("docs") / total)
+    chi2 = F.when(spread > 0, (F.col("ones") - F.col("docs") * rate) ** 2 / spread).otherwise(0.0)
+    top = tallies.withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()
+    return np.sort(np.array([r.term for r in top], np.int64).view(np.uint64))
 
-    @F.arrow_udf("struct<terms: binary, counts: binary>")
+
+def _vectors(text: Column, terms: np.ndarray) -> Column:
+    """Which of the terms a text has, and how often."""
+
+    @F.arrow_udf("struct<terms: array<int>, counts: array<int>>")
     def of(texts: pa.Array) -> pa.Array:
-        pairs = (np.unique(terms_of(data, offsets)[0], return_counts=True) for _, data, offsets in text_slices(texts, 1))
-        return pa.array([{"terms": t.tobytes(), "counts": c.astype(np.int32).tobytes()} for t, c in pairs],
-                        pa.struct([("terms", pa.binary()), ("counts", pa.binary())]))
+        out = [{"terms": [], "counts": []} for _ in range(len(texts))]
+        for _, rows, term, count in counts_of(texts, terms):
+            for r, t, c in zip(rows.tolist(), term.tolist(), count.tolist(), strict=True):
+                out[r]["terms"].append(t)
+                out[r]["counts"].append(c)
+        return pa.array(out, pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
 
     return of(text)
 
@@ -185,18 +202,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     """Learn from at most ``max_examples`` rows of ``labels (doc_id, label)``,
     chosen by a hash of their id, and all texts of ``docs (doc_id, text)``."""
     chosen = labels.where("label in (0, 1) and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "label", _distinct_terms(F.col("text")).alias("found")).select("doc_id", "label", "found.*").orderBy("doc_id", "label").collect())
-    if not rows:
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
+    if sample.isEmpty():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), [], np.zeros(0), [])
-    found = [np.frombuffer(r.terms, np.uint64) for r in rows]
+    terms = choose_terms(sample)
+    rows = sample.select("doc_id", "label", _vectors(F.col("text"), terms).alias("has")).orderBy("doc_id", "label").collect()
     marks, ids = np.array([float(r.label) for r in rows]), [r.doc_id for r in rows]
-    terms = choose_terms(found, marks)
     counted = docs.select("text").mapInArrow(_document_counts(terms), "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).orderBy("term").collect()
     have, total = np.array([r.docs for r in counted[:-1]], float), counted[-1].docs
     idf = np.log((1 + total) / (1 + have)) + 1
-    examples = []
-    for own, row in zip(found, rows, strict=True):
-        known = np.isin(own, terms)
-        examples.append((np.searchsorted(terms, own[known]), np.frombuffer(row.counts, np.int32)[known]))
+    examples = [(np.array(r.has.terms, np.int64), np.array(r.has.counts, np.int64)) for r in rows]
     return ToxicityModel(terms, idf, examples, marks, ids)
