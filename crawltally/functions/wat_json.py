@@ -22,12 +22,12 @@ CORRUPT = "_corrupt"
 #: Every envelope path read by the analyses, as a Spark DDL schema.
 ENVELOPE_SCHEMA = (
     "Envelope STRUCT<"
-    "`WARC-Header-Metadata`: STRUCT<`WARC-Type`: STRING, `WARC-Record-ID`: STRING, "
+    "`WARC-Header-Metadata`: STRUCT<`WARC-Type`: STRING, `WARC-Record-ID`: VARIANT, "
     "`WARC-Target-URI`: STRING, `WARC-Date`: STRING, `WARC-Concurrent-To`: STRING>, "
     "`Payload-Metadata`: STRUCT<"
     "`HTTP-Response-Metadata`: STRUCT<"
     "Headers: STRUCT<`Content-Language`: STRING>, "
-    "`HTML-Metadata`: STRUCT<Head: STRUCT<Title: STRING>, Languages: ARRAY<STRUCT<code: STRING>>>>, "
+    "`HTML-Metadata`: STRUCT<Head: STRUCT<Title: VARIANT>, Languages: ARRAY<STRUCT<code: STRING>>>>, "
     "`WARC-Metadata-Metadata`: STRUCT<`Metadata-Records`: ARRAY<STRUCT<Name: STRING, Value: STRING>>>>>, "
     f"{CORRUPT} STRING"
 )
@@ -38,22 +38,31 @@ CLD2_SCHEMA = "languages ARRAY<STRUCT<code: STRING, name: STRING>>"
 RESPONSE_KEY = "HTTP-Response-Metadata"
 
 
+PARSER = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_envelope(payload: Column | str) -> Column:
     """Parse a WAT payload into the envelope struct (null for empty text)."""
-    return F.from_json(_c(payload), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(_c(payload), ENVELOPE_SCHEMA, PARSER)
 
 
 def is_json_object(payload: Column | str, parsed: Column) -> Column:
-    """Whether the payload is a well-formed JSON object, given its parse."""
+    """Whether the payload is one well-formed JSON object, given its parse.
+
+    The parser stops at the end of the object; as the only element of an
+    array, an object with text after it is no longer well-formed.
+    """
     p = _c(payload)
+    # The envelope parse also fails on values of another type: parse again without types.
+    any_object = F.json_object_keys(p).isNotNull() & F.from_json(p, f"`-` VARIANT, {CORRUPT} STRING", PARSER)[CORRUPT].isNull()
     return (
         F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(p).isNotNull())
+        .when(parsed[CORRUPT].isNotNull() & ~any_object, F.lit(False))
+        .otherwise(F.coalesce(F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1, F.lit(False)))
     )
 
 
@@ -76,6 +85,15 @@ def has_response_metadata(payload: Column | str, parsed: Column) -> Column:
     )
 
 
+def string_or_null(value: Column) -> Column:
+    """A JSON value of any type as text when it is a string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def record_id_of(parsed: Column) -> Column:
+    return string_or_null(parsed["Envelope"]["WARC-Header-Metadata"]["WARC-Record-ID"])
+
+
 def warc_header(parsed: Column, field: str) -> Column:
     return parsed["Envelope"]["WARC-Header-Metadata"][field]
 
@@ -85,7 +103,7 @@ def response_meta(parsed: Column) -> Column:
 
 
 def title_of(parsed: Column) -> Column:
-    return response_meta(parsed)["HTML-Metadata"]["Head"]["Title"]
+    return string_or_null(response_meta(parsed)["HTML-Metadata"]["Head"]["Title"])
 
 
 def content_language_of(parsed: Column) -> Column:

@@ -5,10 +5,8 @@
   unmatched rows vanish, repeated keys multiply.
 * ``join_batches``: the same join where rows match only within their own
   range (``batch_id``).
-* ``broadcast_if_small``: the size guard for every broadcast here. A side is
-  broadcast only after counting that it holds at most ``max_rows`` rows;
-  beyond that the join stays a shuffle join, which AQE may still re-plan and
-  split for skew.
+
+Which side is broadcast, if any, is left to Spark, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -16,17 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows), so it is cheap for the small sides it is meant for.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def join_pages(mentions: DataFrame, metadata: DataFrame, keys: Sequence[str] = ("refers_to",)) -> DataFrame:

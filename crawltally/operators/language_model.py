@@ -29,7 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.operators.joins import broadcast_if_small
 from crawltally.sources.archives import RECORD_KEY
 
 WORD_SPLIT = r"[^\p{L}\p{M}]+"
@@ -97,7 +96,7 @@ def predict(words: DataFrame, records: DataFrame, model: Model) -> DataFrame:
     """``records`` (with ``archive_path, record_idx``) with a ``predicted``
     language: the language with the highest posterior given the words."""
     k = len(model.languages)
-    table = broadcast_if_small(model.words, 2_000_000)
+    table = model.words
     scored = words.join(table, "word", "left").groupBy(*RECORD_KEY).agg(
         F.sum("tf").alias("_tokens"),
         F.sum(F.when(F.col("lp_0").isNotNull(), F.col("tf")).otherwise(F.lit(0))).alias("_known"),

@@ -152,7 +152,7 @@ def with_envelope_id(wat_records: DataFrame) -> DataFrame:
     j = F.col(PARSED)
     parsed = parse_wat(wat_records).filter(F.col("valid"))
     return parsed.select(
-        *RECORD_KEY, wj.warc_header(j, "WARC-Record-ID").alias("envelope_id"), "refers_to"
+        *RECORD_KEY, wj.record_id_of(j).alias("envelope_id"), "refers_to"
     ).distinct()
 
 

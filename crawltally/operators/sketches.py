@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawltally.operators.joins import broadcast_if_small
 
 
 def _shrink(counts: dict, k: int) -> dict:
@@ -50,7 +49,7 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int | Non
     values = df.select(F.col(col).cast("string").alias(col))
     candidates = values.mapInArrow(summarize, f"`{col}` string").distinct()
     exact = (
-        values.join(broadcast_if_small(candidates, 1_000_000), col, "left_semi")
+        values.join(candidates, col, "left_semi")
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -33,7 +33,7 @@ from crawltally.functions.counting import counted
 from crawltally.functions.dates import date_part_columns
 from crawltally.functions.urls import wat_path_of
 from crawltally.operators import metadata as W
-from crawltally.operators.joins import broadcast_if_small, join_batches
+from crawltally.operators.joins import join_batches
 from crawltally.operators.mentions import any_mention, lowered_text
 from crawltally.operators.sampling import sample_batches
 from crawltally.plans.common import materialize
@@ -87,7 +87,8 @@ def mention_records(s: Study, topics: dict, paths: DataFrame) -> DataFrame:
     columns: ``batch_id, archive_path, record_idx, conversion, complete,
     warc_id, refers_to, year, month, day, <topic>...`` (counts null unless
     the record is a complete conversion)."""
-    listed = broadcast_if_small(paths.select("archive_path", BATCH))
+    # One short row per archive file, about 200 MB for a million files: broadcast, so that page text never moves.
+    listed = F.broadcast(paths.select("archive_path", BATCH))
     parsed = parse_records(s.wet_records.join(listed, "archive_path"), extra=[BATCH])
     conv = (F.lower(F.col("warc_type")) == "conversion") & F.col("complete")
     text = F.when(conv, lowered_text("payload"))
@@ -170,7 +171,7 @@ def metadata_records(s: Study, paths: DataFrame) -> DataFrame:
     """Every distinct record of the WAT files paired with the sampled WET
     files: ``batch_id, archive_path, record_idx, complete, response,
     warc_id, refers_to, title, uri, host, path``."""
-    listed = broadcast_if_small(paths.select(F.col("wat_path").alias("archive_path"), BATCH))
+    listed = F.broadcast(paths.select(F.col("wat_path").alias("archive_path"), BATCH))
     parsed = W.parse_wat(s.wat_records.join(listed, "archive_path"), extra=(BATCH,))
     response = F.col("valid") & W.wj.has_response_metadata("payload", F.col(W.PARSED))
     marked = parsed.withColumn("response", response & F.col("complete")).withColumn("_complete", F.col("complete"))
@@ -211,7 +212,7 @@ def final_rows(mentions: DataFrame, metadata: DataFrame, mentions_stored: bool =
     """
     topic_cols = [c for c in mentions.columns if c not in MENTION_COLS]
     m = mentions.select(*MENTION_COLS, *topic_cols)
-    small = broadcast_if_small(m, 1_000_000) if mentions_stored else m
+    small = m
     joined = join_batches(small, metadata.select(*METADATA_COLS))
     return joined.select(*FINAL_COLS, *topic_cols, "title", "uri", "host", "path")
 

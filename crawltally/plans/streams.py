@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from crawltally.operators import labels as L
 from crawltally.operators.mentions import extract_mentions, keep_mentioned
-from crawltally.operators.joins import broadcast_if_small
 from crawltally.operators.reports import MONTHS
 from crawltally.plans.common import study, topics_of, work_dir
 from crawltally.sources.dictionary import read_dictionary
@@ -131,7 +130,7 @@ def archive_arrivals(spark: SparkSession, root: str, source: str | None = None,
     lines = table_stream(spark, source or table_path(root, "manifest_lines"), max_files)
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        paths = broadcast_if_small(batch.select("archive_path"))
+        paths = F.broadcast(batch.select("archive_path"))
         records = s.table("wet_records").join(paths, "archive_path", "left_semi")
         rows = keep_mentioned(extract_mentions(records, topics), list(topics))
         rows.write.mode("overwrite").parquet(f"{base}/table/epoch={epoch}")

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from crawltally.functions.headers import header_columns
 from crawltally.functions.text import utf8_replaced
-from crawltally.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["archive_path", "record_idx"]
 
@@ -72,7 +71,8 @@ def _all_records(wet_records: DataFrame, wat_records: DataFrame) -> DataFrame:
 def read_archives(paths: DataFrame, wet_records: DataFrame, wat_records: DataFrame) -> DataFrame:
     """Records of the archives listed in ``paths`` (column ``archive_path``),
     each record once, with parsed headers and the payload bytes unchanged."""
-    listed = broadcast_if_small(paths.select("archive_path").distinct())
+    # One short row per archive file: broadcast, so that payloads of other files never move.
+    listed = F.broadcast(paths.select("archive_path").distinct())
     records = _all_records(wet_records, wat_records).join(listed, "archive_path", "left_semi")
     return parse_records(records).distinct()
 
