@@ -12,18 +12,16 @@ and language.
 * ``line_stats``: the outcome of every WAT line a line-oriented job reads.
 * ``label_totals``, ``language_totals``, ``sorted_report``: roll-ups.
 
-The dictionary is configuration: it is read once, size-checked and compiled
-into one CASE expression (for up to ``CASE_LIMIT`` entries), so labelling is
-a code-generated projection over pages with no shuffle and no join. Larger
-dictionaries use an Aho-Corasick automaton in an Arrow-batched UDF, which
-finds every keyword of a field in one pass.
+The dictionary is configuration: it is read once and becomes one constant
+array, so labelling is a projection over pages in the JVM with no shuffle and
+no join, whatever the number of entries.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,85 +29,26 @@ from crawltally.functions import wat_json as wj
 from crawltally.functions.languages import best_language
 from crawltally.functions.urls import country_of
 
-CASE_LIMIT = 512
-MAX_ENTRIES = 2_000_000
-
 Dictionary = Sequence[tuple[str, str]]
 
 
 def load_dictionary(dictionary: DataFrame) -> list[tuple[str, str]]:
     """``[(keyword, label), ...]`` in priority order from ``read_dictionary`` rows."""
-    rows = dictionary.select("priority", "keyword", "label").limit(MAX_ENTRIES + 1).collect()
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"dictionary has more than {MAX_ENTRIES} entries")
+    rows = dictionary.select("priority", "keyword", "label").collect()
     return [(r["keyword"], r["label"]) for r in sorted(rows, key=lambda r: r["priority"])]
 
 
-def _first_entries(entries: Dictionary) -> list[tuple[int, str, str]]:
-    """Entries that can ever match: a repeated keyword only matches first."""
-    seen, out = set(), []
-    for prio, (kw, label) in enumerate(entries):
-        if kw in seen:
-            continue
-        seen.add(kw)
-        out.append((prio, kw, label))
-    return out
-
-
-def _case_label(fields: Sequence[Column], entries: Dictionary) -> Column:
-    expr = None
-    for _, kw, label in _first_entries(entries):
-        hit = None
-        for f in fields:
-            c = f.contains(F.lit(kw))
-            hit = c if hit is None else (hit | c)
-        expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
-    return F.lit(None).cast("string") if expr is None else expr
-
-
-def _automaton_label(fields: Sequence[Column], entries: Dictionary) -> Column:
-    firsts = _first_entries(entries)
-    labels = [label for _, _, label in firsts]
-    keywords = [kw for _, kw, _ in firsts]
-
-    def build():
-        import ahocorasick
-
-        a = ahocorasick.Automaton()
-        for i, kw in enumerate(keywords):
-            a.add_word(kw, i)
-        a.make_automaton()
-        return a
-
-    holder: dict = {}
-
-    @F.pandas_udf("int")
-    def best_entry(*cols: pd.Series) -> pd.Series:
-        a = holder.get("a")
-        if a is None:
-            a = holder["a"] = build()
-        out = []
-        for values in zip(*cols):
-            best = None
-            for v in values:
-                if isinstance(v, str) and v:
-                    for _, i in a.iter(v):
-                        if best is None or i < best:
-                            best = i
-            out.append(best)
-        return pd.Series(out, dtype="Int32")
-
-    idx = best_entry(*fields)
-    # get() is 0-based and null-safe (a null index gives null).
-    return F.get(F.array(*[F.lit(x) for x in labels]), idx) if labels else F.lit(None).cast("string")
-
-
 def label_expression(fields: Sequence[Column], entries: Dictionary) -> Column:
     """The label of the first entry whose keyword occurs in one of ``fields``
     (already lower-cased), or null."""
-    if len(entries) <= CASE_LIMIT:
-        return _case_label(fields, entries)
-    return _automaton_label(fields, entries)
+    text = json.dumps([{"keyword": k, "label": label} for k, label in entries])
+    known = F.from_json(F.lit(text), "array<struct<keyword: string, label: string>>")
+
+    def first_label(texts: Column) -> Column:
+        return F.get(F.filter(known, lambda e: F.exists(texts, lambda t: t.contains(e["keyword"]))), F.lit(0))["label"]
+
+    # Inside the outer array the fields are computed once, not once per entry.
+    return F.get(F.transform(F.array(F.array(*fields)), first_label), F.lit(0))
 
 
 def label_pages(profiles: DataFrame, entries: Dictionary, use_title: bool = True) -> DataFrame:

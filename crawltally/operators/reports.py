@@ -192,19 +192,39 @@ def top_hosts_all_topics(final: DataFrame, topics: Sequence[str], n: int = 1, k:
     )
 
 
+def approx_distinct_hosts(final: DataFrame, topics: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """``topic, hosts``: distinct hosts of pages mentioning the topic, estimated
+    by HyperLogLog (about 1% error with the default size), zeros kept."""
+    host = F.when(F.col("count") >= 1, F.col("host"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("host", F.lit(lg_k)))
+    hosts = topic_rows(final, topics, ["host"]).select("topic", host.alias("host")).groupBy("topic").agg(estimate.alias("hosts"))
+    grid = F.broadcast(final.sparkSession.createDataFrame([(t,) for t in topics], "topic string"))
+    return grid.join(hosts, "topic", "left").select("topic", F.coalesce("hosts", F.lit(0)).cast("long").alias("hosts"))
+
+
+def frequent_hosts(pages: DataFrame, share: float = 0.01) -> DataFrame:
+    """``host, pages``: every host with more than ``share`` of the rows and none
+    with at most half of that, found in one pass and bounded memory.
+
+    Rows without a host count in the total. Counts may be slightly too high,
+    never too low.
+    """
+    most = int(2 / share)
+    top = pages.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(host, {most}, {50 * most})").alias("top"))
+    found = top.select("total", F.inline("top")).where("item is not null")
+    return found.where(F.col("count") > 0.75 * share * F.col("total")).select(F.col("item").alias("host"), F.col("count").alias("pages"))
+
+
 def topic_cooccurrence(final: DataFrame, topics: Sequence[str]) -> DataFrame:
     """``topic_a, topic_b, pages``: rows mentioning both topics, every
     unordered pair of distinct topics (``topic_a < topic_b``), zeros kept."""
-    names = sorted(topics)
-    cells, aggs = {}, []
-    for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            name = f"_p{len(aggs)}"
-            aggs.append(F.count_if((F.col(a) >= 1) & (F.col(b) >= 1)).alias(name))
-            cells[name] = (a, b)
-    if not aggs:
-        return final.sparkSession.createDataFrame([], "topic_a string, topic_b string, pages bigint")
-    return _long(final.agg(*aggs), [], cells, ["topic_a", "topic_b"])
+    present = F.array_compact(F.array(*[F.when(F.col(t) >= 1, F.lit(t)) for t in topics]))
+    pages = final.select(present.alias("present"), F.lit(1).alias("pages"))
+    # One row with every topic and no page keeps the pairs that never occur.
+    every = final.sparkSession.range(1).select(F.array(*map(F.lit, topics)).alias("present"), F.lit(0).alias("pages"))
+    pairs = pages.unionByName(every).select("pages", "present", F.explode("present").alias("topic_a"))
+    pairs = pairs.select("pages", "topic_a", F.explode(F.filter("present", lambda t: t > F.col("topic_a"))).alias("topic_b"))
+    return pairs.groupBy("topic_a", "topic_b").agg(F.sum("pages").alias("pages"))
 
 
 def mentions_by_dimension(final: DataFrame, topics: Sequence[str], dim: Column, name: str, n: int = 1) -> DataFrame:

@@ -21,12 +21,10 @@ an interrupted run is resumed by skipping the ranges the ledger lists.
 
 from __future__ import annotations
 
-import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawltally.functions.counting import counted
@@ -43,8 +41,6 @@ from crawltally.sources.archives import RECORD_KEY, parse_records
 from crawltally.sources.manifests import concat_manifests
 from crawltally.sources.tables import Study
 
-log = logging.getLogger(__name__)
-
 MENTION_COLS = ["batch_id", "warc_id", "refers_to", "year", "month", "day"]
 METADATA_COLS = ["batch_id", "warc_id", "refers_to", "title", "uri", "host", "path"]
 FINAL_COLS = ["batch_id", "refers_to", "year", "month", "day"]
@@ -69,17 +65,18 @@ class IngestResult:
 
 
 def sampled_paths(s: Study, sample: Sample, ranges: DataFrame | None = None) -> DataFrame:
-    """``file_idx, batch_id, archive_path`` of the sampled WET files; a path
-    listed twice keeps its first position. ``ranges`` (``batch_id``) limits
-    the sample to those ranges."""
+    """``file_idx, batch_id, archive_path`` of the sampled WET files. Where a
+    path is listed again, the later position has a null path: its range is
+    part of the sample, but the file is read once. ``ranges`` (``batch_id``)
+    limits the result to those ranges."""
     positions = concat_manifests(s.manifest_lines, s.catalog, "wet")
     sampled = sample_batches(positions, sample.first, sample.last, sample.step, sample.width)
+    nth = F.row_number().over(Window.partitionBy("archive_path").orderBy("file_idx"))
+    sampled = sampled.select("file_idx", BATCH, "archive_path", nth.alias("nth"))
     if ranges is not None:
         sampled = sampled.join(ranges.select(BATCH).distinct(), BATCH, "left_semi")
     # One row per sampled file: small, and read by several joins and checks.
-    return materialize(sampled.groupBy("archive_path").agg(
-        F.min("file_idx").alias("file_idx"), F.min_by(BATCH, "file_idx").alias(BATCH)
-    ))
+    return materialize(sampled.select("file_idx", BATCH, F.when(F.col("nth") == 1, F.col("archive_path")).alias("archive_path")))
 
 
 def mention_records(s: Study, topics: dict, paths: DataFrame) -> DataFrame:
@@ -130,7 +127,7 @@ def file_failures(records: DataFrame, paths: DataFrame, kind: str, path_col: str
     )
     status = F.when(F.col("_all").isNull(), "failed").when(F.col("_all") == 0, "partial").otherwise("ok")
     return (
-        paths.select(BATCH, F.col(path_col).alias("archive_path"))
+        paths.select(BATCH, F.col(path_col).alias("archive_path")).where("archive_path is not null")
         .join(summary, "archive_path", "left")
         .select(BATCH, "archive_path", F.lit(kind).alias("kind"), status.alias("status"),
                 F.coalesce("records", F.lit(0)).cast("long").alias("records"))
@@ -138,7 +135,7 @@ def file_failures(records: DataFrame, paths: DataFrame, kind: str, path_col: str
     )
 
 
-def _finish(records_df, stats_df, failures_df, rows_df, out: str, params: str, kind: str, max_rows):
+def _finish(stats_df, failures_df, rows_df, out: str, params: str, kind: str, max_rows):
     # One row per range: small, and needed to name the ranges rebuilt.
     stats = [r.asDict() for r in stats_df.collect()]
     ranges = [r[BATCH] for r in stats]
@@ -147,7 +144,6 @@ def _finish(records_df, stats_df, failures_df, rows_df, out: str, params: str, k
     # The ledger goes last: a range is finished only once its rows are stored.
     LG.record_batches(stats_df.sparkSession.createDataFrame(stats, "batch_id string, scanned bigint, unmatched bigint"),
                       f"{out}/ledger", params, kind)
-    records_df.unpersist()
     return IngestResult(f"{out}/table", f"{out}/ledger", f"{out}/failures", stats)
 
 
@@ -160,9 +156,9 @@ def ingest_mentions(
     params = LG.params_text(sample.first, sample.step, sample.width, topics)
     LG.check_params(spark, f"{out}/ledger", params)
     paths = sampled_paths(s, sample, ranges)
-    records = mention_records(s, topics, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    records = materialize(mention_records(s, topics, paths), "mention-records")
     return _finish(
-        records, range_stats(records, paths, topics), file_failures(records, paths, "wet"),
+        range_stats(records, paths, topics), file_failures(records, paths, "wet"),
         mention_rows(records, topics), out, params, "wet", max_rows,
     )
 
@@ -190,7 +186,7 @@ def ingest_metadata(
     params = LG.params_text(sample.first, sample.step, sample.width, None)
     LG.check_params(spark, f"{out}/ledger", params)
     paths = sampled_paths(s, sample, ranges).withColumn("wat_path", wat_path_of("archive_path"))
-    records = metadata_records(s, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    records = materialize(metadata_records(s, paths), "metadata-records")
     per = records.filter("complete").groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("scanned"), F.count_if(~F.col("response")).alias("unmatched")
     )
@@ -199,21 +195,13 @@ def ingest_metadata(
         F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"),
     )
     rows = records.filter("response").select(*METADATA_COLS)
-    return _finish(records, stats, file_failures(records, paths, "wat", "wat_path"), rows, out, params, "wat", max_rows)
-
+    return _finish(stats, file_failures(records, paths, "wat", "wat_path"), rows, out, params, "wat", max_rows)
 
-def final_rows(mentions: DataFrame, metadata: DataFrame, mentions_stored: bool = False) -> DataFrame:
-    """Mention rows joined to metadata rows of the same range.
 
-    The mention side (pages with a mention) is the small one. When it is
-    read from a stored table, its size is checked cheaply and it is
-    broadcast when bounded; otherwise the join is left to the planner and
-    AQE, so the mention rows are never computed twice just to be counted.
-    """
+def final_rows(mentions: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Mention rows joined to metadata rows of the same range."""
     topic_cols = [c for c in mentions.columns if c not in MENTION_COLS]
-    m = mentions.select(*MENTION_COLS, *topic_cols)
-    small = m
-    joined = join_batches(small, metadata.select(*METADATA_COLS))
+    joined = join_batches(mentions.select(*MENTION_COLS, *topic_cols), metadata.select(*METADATA_COLS))
     return joined.select(*FINAL_COLS, *topic_cols, "title", "uri", "host", "path")
 
 
@@ -231,8 +219,8 @@ def build_final_table(
     if ranges is None:
         # The ranges are the partition folders of the metadata table.
         ranges = [r[BATCH] for r in metadata.select(BATCH).distinct().collect()]
-    written = replace_ranges(final_rows(mentions, metadata, mentions_stored=True), out, ranges, max_rows=max_rows)
-    log.info("final table %s: %d joined rows", out, written["rows"])
+    written = replace_ranges(final_rows(mentions, metadata), out, ranges, max_rows=max_rows)
+    print(f"final table {out}: {written['rows']} joined rows")
     return written["rows"]
 
 
@@ -251,6 +239,5 @@ def lazy_final_rows(s: Study, topics: dict, sample: Sample) -> DataFrame:
 def timed(label: str, fn, *args, **kwargs):
     t = time.perf_counter()
     out = fn(*args, **kwargs)
-    log.info("%s: %.2f s", label, time.perf_counter() - t)
     print(f"{label}: {time.perf_counter() - t:.2f} s")
     return out

@@ -137,17 +137,9 @@ def mentions_by_country(spark: SparkSession, root: str) -> DataFrame:
     return R.mentions_by_country(final, topics)
 
 
-def approx_distinct_hosts(spark: SparkSession, root: str, k: int = 512) -> DataFrame:
-    """Approximate distinct hosts per topic among final pages mentioning it
-    (bucketed bottom-k sketches: exact for small counts, about 0.8% error
-    for large ones with the defaults); topics without such a page give 0."""
-    from crawltally.operators.sketches import distinct_estimate
-
-    final, topics = _pages(spark, root)
-    rows = R.topic_rows(final, topics, ["host"]).filter(F.col("count") >= 1)
-    est = distinct_estimate(rows, "topic", "host", k)
-    grid = F.broadcast(spark.createDataFrame([(t,) for t in topics], "topic string"))
-    return grid.join(est, "topic", "left").select("topic", F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("hosts"))
+def approx_distinct_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct hosts per topic among final pages mentioning it."""
+    return R.approx_distinct_hosts(*_pages(spark, root))
 
 
 def scan_stats(spark: SparkSession, root: str) -> DataFrame:

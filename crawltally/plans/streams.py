@@ -9,7 +9,6 @@ earlier run instead.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from crawltally.operators import labels as L
 from crawltally.operators.mentions import extract_mentions, keep_mentioned
 from crawltally.operators.reports import MONTHS
-from crawltally.plans.common import study, topics_of, work_dir
+from crawltally.plans.common import materialize, study, topics_of, work_dir
+from crawltally.sinks.tables import exists
 from crawltally.sources.dictionary import read_dictionary
 from crawltally.sources.tables import table_path
 from crawltally.streaming import operators as SO
@@ -29,10 +29,6 @@ def _dirs(spark, label, folder):
     return f"{base}/result", f"{base}/checkpoint", base
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path) if "://" not in path else True
-
-
 def topic_month_counts(spark: SparkSession, root: str, source: str | None = None, folder: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Running pages per topic and capture month over the WET records read
@@ -44,7 +40,7 @@ def topic_month_counts(spark: SparkSession, root: str, source: str | None = None
     stream = table_stream(spark, source or table_path(root, "wet_records"), max_files)
     run_complete(SO.topic_month_counts(stream, topics), out, ckpt)
     grid = F.broadcast(spark.createDataFrame([(t, m) for t in topics for m in MONTHS], "topic string, month int"))
-    if not _exists(out):
+    if not exists(spark, out):
         return grid.withColumn("pages", F.lit(0).cast("long"))
     counts = spark.read.parquet(out)
     return grid.join(counts, ["topic", "month"], "left").select(
@@ -61,7 +57,7 @@ def daily_mentions(spark: SparkSession, root: str, source: str | None = None, fo
     out, ckpt, _ = _dirs(spark, "stream-days", folder)
     stream = table_stream(spark, source or table_path(root, "wet_records"), max_files)
     run_complete(SO.daily_counts(stream, topics), out, ckpt)
-    if not _exists(out):
+    if not exists(spark, out):
         return spark.createDataFrame([], "topic string, day_date date, pages bigint")
     return SO.unpivot_topics(spark.read.parquet(out), ["day_date"], list(topics)).select("topic", "day_date", "pages")
 
@@ -76,7 +72,7 @@ def windowed_late_drop(spark: SparkSession, root: str, source: str | None = None
     out, ckpt, _ = _dirs(spark, "stream-windows", folder)
     stream = table_stream(spark, source or table_path(root, "wet_records"), max_files)
     run_append(SO.windowed_daily_counts(stream, topics, delay), out, ckpt)
-    if not _exists(out):
+    if not exists(spark, out):
         return spark.createDataFrame([], "topic string, day_date date, pages bigint")
     return SO.unpivot_topics(spark.read.parquet(out), ["day_date"], list(topics)).select("topic", "day_date", "pages")
 
@@ -91,7 +87,7 @@ def label_detail(spark: SparkSession, root: str, source: str | None = None, fold
     out, ckpt, _ = _dirs(spark, "stream-labels", folder)
     stream = table_stream(spark, source or table_path(root, "wat_records"), max_files)
     run_complete(SO.label_detail_stream(stream, entries), out, ckpt)
-    if not _exists(out):
+    if not exists(spark, out):
         return spark.createDataFrame([], "label string, country string, language string, pages bigint")
     return spark.read.parquet(out).select("label", "country", "language", F.col("pages").cast("long"))
 
@@ -107,7 +103,7 @@ def page_join(spark: SparkSession, root: str, wet_source: str | None = None, wat
     wat = table_stream(spark, wat_source or table_path(root, "wat_records"), max_files)
     run_append(SO.page_join_stream(wet, wat, topics), out, ckpt)
     cols = ["refers_to", "year", "month", "day", *topics, "title", "uri", "host", "path"]
-    if not _exists(out):
+    if not exists(spark, out):
         return spark.createDataFrame([], "refers_to string, year int, month int, day int, "
                                      + ", ".join(f"{t} int" for t in topics)
                                      + ", title string, uri string, host string, path string")
@@ -130,6 +126,7 @@ def archive_arrivals(spark: SparkSession, root: str, source: str | None = None,
     lines = table_stream(spark, source or table_path(root, "manifest_lines"), max_files)
 
     def ingest(batch: DataFrame, epoch: int) -> None:
+        batch = materialize(batch, "arrivals")  # the stream's state is read once, not once per table
         paths = F.broadcast(batch.select("archive_path"))
         records = s.table("wet_records").join(paths, "archive_path", "left_semi")
         rows = keep_mentioned(extract_mentions(records, topics), list(topics))
@@ -138,7 +135,7 @@ def archive_arrivals(spark: SparkSession, root: str, source: str | None = None,
 
     run_each_batch(SO.new_paths(lines, "wet"), ingest, ckpt)
     cols = ["warc_id", "refers_to", "year", "month", "day", *topics]
-    if not _exists(f"{base}/table"):
+    if not exists(spark, f"{base}/table"):
         return spark.createDataFrame([], "warc_id string, refers_to string, year int, month int, day int, "
                                      + ", ".join(f"{t} int" for t in topics))
     return spark.read.parquet(f"{base}/table").select(*cols)

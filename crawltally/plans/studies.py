@@ -15,7 +15,7 @@ from crawltally.operators import metadata as W
 from crawltally.operators import reports as R
 from crawltally.operators.mentions import filter_pages as _filter_pages
 from crawltally.plans import ingest as I
-from crawltally.plans.common import study, topics_of, work_dir
+from crawltally.plans.common import materialize, study, topics_of, work_dir
 from crawltally.sinks import ledger as LG
 from crawltally.sinks.tables import BATCH, append_batches, read_batches, write_sorted_tsv, write_tsv
 from crawltally.sources import archives as A
@@ -202,7 +202,7 @@ def ingest_all_ranges(spark: SparkSession, root: str, width: int = 10) -> DataFr
 def scripted_crawl_study(spark: SparkSession, root: str, step: int = 3, width: int = 1_000_000) -> DataFrame:
     """The four scripted steps over one systematic sample: ingest WET, ingest
     WAT, build the final table, report monthly topic pages. Each step is its
-    own restartable run over stored tables; elapsed times are logged."""
+    own restartable run over stored tables; elapsed times are printed."""
     s = study(spark, root)
     topics = topics_of(s)
     out = work_dir(spark, "scripted")
@@ -212,7 +212,7 @@ def scripted_crawl_study(spark: SparkSession, root: str, step: int = 3, width: i
     I.timed("build final table", I.build_final_table, spark, m.table, w.table, f"{out}/final",
             [r[BATCH] for r in w.ranges])
     final = _read_final(spark, f"{out}/final", list(topics))
-    return I.timed("report months", lambda: R.pages_by_month(final, list(topics), 1))
+    return I.timed("report months", lambda: materialize(R.pages_by_month(final, list(topics), 1), "months"))
 
 
 def _entries(s):
@@ -239,7 +239,7 @@ def read_tsv_report(spark: SparkSession, path: str) -> DataFrame:
 def analyze_labels(spark: SparkSession, root: str) -> DataFrame:
     """The label analysis over all WAT records: detail, label totals and
     language totals, written as TSV (totals each as one file ordered by key),
-    with the line outcome counters logged; returns the three reports."""
+    with the line outcome counters printed; returns the three reports."""
     s = study(spark, root)
     entries = _entries(s)
     labelled = L.label_pages(W.extract_profiles(s.wat_records), entries)
@@ -250,7 +250,7 @@ def analyze_labels(spark: SparkSession, root: str) -> DataFrame:
     write_sorted_tsv(report.filter(F.col("report") == "label"), f"{out}/labels", ["label", "pages"], "label")
     write_sorted_tsv(report.filter(F.col("report") == "language"), f"{out}/languages", ["language", "pages"], "language")
     counters = {r["outcome"]: r["lines"] for r in L.line_stats(A.read_wat_lines(s.wat_records), entries).collect()}
-    I.log.info("line outcomes: %s", counters)
+    print(f"line outcomes: {counters}")
     detail_back = read_tsv_report(spark, f"{out}/detail").select(F.lit("detail").alias("report"), "*")
     t = F.split(F.col("value"), "\t", -1)
     labels_back = spark.read.text(f"{out}/labels").select(
@@ -284,6 +284,7 @@ def estimate_corpus_mentions(spark: SparkSession, root: str, first: int = 0, ste
     sample = I.Sample(first, None, step, 1_000_000_000)
     paths = I.sampled_paths(s, sample)
     records = I.mention_records(s, topics, paths)
+    paths = paths.where("archive_path is not null")
     per_file = records.filter("conversion").groupBy("archive_path").agg(
         F.count(F.lit(1)).alias("x"), *[F.count_if(F.col(t) >= 1).alias(f"y{i}") for i, t in enumerate(names)]
     )

@@ -11,7 +11,9 @@ from crawltally.functions.headers import header_value
 from crawltally.operators import labels as L
 from crawltally.operators import metadata as W
 from crawltally.operators.mentions import keep_mentioned as _keep_mentioned
-from crawltally.plans.common import all_mentions, all_metadata, materialize, study, topics_of
+from crawltally.operators.reports import frequent_hosts
+from crawltally.plans.common import all_mentions, all_metadata, materialize, study, topics_of, work_dir
+from crawltally.sinks.tables import write_sorted_tsv
 from crawltally.sources import archives as A
 from crawltally.sources.dictionary import read_dictionary as _read_dictionary
 from crawltally.sources.dictionary import read_detail_tsv as _read_detail_tsv
@@ -75,21 +77,9 @@ def duplicate_captures(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_top_hosts(spark: SparkSession, root: str, support: float = 0.005) -> DataFrame:
-    """Heavy hosts among response records, found in bounded memory.
-
-    A Misra-Gries summary with ``1/support`` counters is built per task
-    (Arrow batches) and the summaries are merged; every host above
-    ``support * N`` rows survives, and each reported count is then made exact
-    with one more aggregate restricted to the (at most ``1/support`` per
-    task) candidates.
-    """
-    from crawltally.operators.sketches import heavy_hitters
-
-    # The host column of every response record (nulls included: they count
-    # in the total), stored once for the three passes of the summary.
-    hosts = materialize(all_metadata(study(spark, root)).select("host"), "hosts")
-    return heavy_hitters(hosts, "host", support).withColumnRenamed("count", "pages")
+def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts with over a hundredth of all response records."""
+    return frequent_hosts(all_metadata(study(spark, root)))
 
 
 # Label analysis ------------------------------------------------------------
@@ -128,7 +118,13 @@ def label_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_report(spark: SparkSession, root: str) -> DataFrame:
-    return L.sorted_report(L.label_detail(_labelled(study(spark, root))))
+    """Label and language totals in the order of their keys, each also written
+    as one TSV file below the session's checkpoint folder."""
+    detail = materialize(L.label_detail(_labelled(study(spark, root))), "label-detail")
+    out = work_dir(spark, "sorted-report")
+    for key in ("label", "language"):
+        write_sorted_tsv(L.totals_by(detail, key), f"{out}/{key}", [key, "pages"], key)
+    return L.sorted_report(detail)
 
 
 def line_stats(spark: SparkSession, root: str) -> DataFrame:

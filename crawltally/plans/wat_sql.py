@@ -267,7 +267,7 @@ UNION ALL SELECT 'read', CAST(count(*) AS BIGINT) FROM scored
 
 APPROX_TOP_HOSTS_SQL = PAGE_CTES + """
 SELECT host, CAST(count(*) AS BIGINT) AS pages FROM metadata_hp WHERE host IS NOT NULL
-GROUP BY host HAVING count(*) > 0.005 * (SELECT count(*) FROM metadata_hp)
+GROUP BY host HAVING count(*) > 0.0075 * (SELECT count(*) FROM metadata_hp)
 """
 
 _P_RECORDS = '$.Envelope."Payload-Metadata"."WARC-Metadata-Metadata"."Metadata-Records"'

@@ -13,12 +13,11 @@ parameters is refused: its ranges would not mean the same rows.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawltally.sinks.tables import read_batches
+from crawltally.sinks.tables import exists, read_batches
 
 LEDGER_SCHEMA = "batch_id string, kind string, scanned bigint, unmatched bigint, params string"
 
@@ -30,17 +29,9 @@ def params_text(first: int, step: int, width: int, topics: dict | None) -> str:
     return json.dumps(body, sort_keys=True, ensure_ascii=False)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger rows, or an empty table when no ledger exists yet."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     from pyspark.sql.types import _parse_datatype_string
 

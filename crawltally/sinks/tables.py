@@ -51,11 +51,29 @@ def replace_ranges(df: DataFrame, path: str, ranges: Iterable[str], max_rows: in
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(BATCH).alias("batches"))
     replace_batches(observed, path, max_rows=max_rows)
     got = obs.get
-    filled = set(got.get("batches") or [])
-    _write_empty(df, path, sorted(set(ranges) - filled))
+    filled, ranges = set(got.get("batches") or []), set(ranges)
+    earlier = stored_ranges(df.sparkSession, path)
+    # A table needs one file to be read at all; other ranges without rows need none.
+    _write_empty(df, path, sorted(ranges & earlier - filled if earlier else sorted(ranges)[:1]))
     return {"rows": int(got.get("rows") or 0), "batches": sorted(filled)}
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the session's file system has ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def stored_ranges(spark: SparkSession, path: str) -> set[str]:
+    """The ranges that have a folder below ``path``."""
+    if not exists(spark, path):
+        return set()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [e.getPath().getName() for e in entries]
+    return {n.removeprefix(f"{BATCH}=") for n in names if n.startswith(f"{BATCH}=")}
+
+
 def _write_empty(df: DataFrame, path: str, batches: Iterable[str]) -> None:
     empty = df.sparkSession.createDataFrame([], df.select(*_data_cols(df)).schema)
     for b in batches:

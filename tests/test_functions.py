@@ -147,12 +147,14 @@ def test_labels_follow_dictionary_order(spark):
         assert urls.get(i) == by_uri
 
 
-def test_large_dictionary_uses_automaton_with_same_result(spark):
-    entries = [(f"kw{i:04d}", f"L{i}") for i in range(L.CASE_LIMIT + 10)] + [("solar", "Solar")]
-    df = spark.createDataFrame([(0, "http://x/kw0003", "solar kw0600"), (1, "http://x/", "nothing")],
+def test_large_dictionary_has_the_same_plan_as_a_small_one(spark):
+    many = [(f"kw{i:04d}", f"L{i}") for i in range(5000)] + [("solar", "Solar")]
+    df = spark.createDataFrame([(0, "http://x/kw0003", "solar kw0600"), (1, "http://x/", "nothing"), (2, "http://x/", None)],
                                "i int, uri string, title string")
-    got = {r["i"]: r["label"] for r in L.label_pages(df, entries).collect()}
-    assert got == {0: "L3"}
+    assert {r["i"]: r["label"] for r in L.label_pages(df, many).collect()} == {0: "L3"}
+    names = [[n.nodeName() for n in (plan, plan.children().head())] for plan in
+             (L.label_pages(df, e)._jdf.queryExecution().executedPlan() for e in (many, many[-1:]))]
+    assert names[0] == names[1]
 
 
 def test_detail_lines(spark):

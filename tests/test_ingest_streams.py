@@ -4,9 +4,11 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from crawltally.plans import common as C
@@ -15,6 +17,7 @@ from crawltally.plans import manifests as MP
 from crawltally.plans import streams as SP
 from crawltally.plans import studies as ST
 from crawltally.sinks import ledger as LG
+from crawltally.sinks.tables import read_batches, replace_ranges, stored_ranges
 
 
 def test_concat_and_sample_match_list_slicing(spark, sf001):
@@ -40,6 +43,32 @@ def _expected_mentions(root, width, first=0, last=None, step=1):
     return out
 
 
+def test_repeated_paths_are_read_in_their_first_range_only(spark, sf001):
+    s = C.study(spark, sf001)
+    # Made up: every manifest line is listed a second time, after all others.
+    later = s.manifest_lines.withColumn("line_no", F.col("line_no") + 1_000_000)
+    twice = SimpleNamespace(catalog=s.catalog, manifest_lines=s.manifest_lines.unionByName(later))
+    sample = I.Sample(0, None, 1, 10)
+    paths = I.sampled_paths(twice, sample)
+    read = sorted(r["archive_path"] for r in paths.where("archive_path is not null").collect())
+    assert read == sorted(set(brute.wet_positions(sf001)))
+    assert paths.count() == 2 * len(brute.wet_positions(sf001))
+    ranges = [r["batch_id"] for r in paths.select("batch_id").distinct().collect()]
+    for one in (ranges[0], ranges[-1]):
+        own = I.sampled_paths(twice, sample, spark.createDataFrame([(one,)], "batch_id string"))
+        assert sorted(map(str, own.collect())) == sorted(map(str, paths.where(F.col("batch_id") == one).collect()))
+
+
+def test_ranges_without_rows_are_emptied_only_where_stored(spark, tmp_path):
+    table, rows = str(tmp_path / "table"), spark.createDataFrame([("a", 1), ("b", 2)], "batch_id string, n int")
+    replace_ranges(rows, table, ["a", "b", "c"])
+    assert stored_ranges(spark, table) == {"a", "b"}
+    replace_ranges(rows.where("n = 1"), table, ["a", "b", "d"])
+    assert [tuple(r) for r in read_batches(spark, table).collect()] == [("a", 1)]
+    replace_ranges(rows.where("n = 0"), str(tmp_path / "empty"), ["a", "b"])
+    assert read_batches(spark, str(tmp_path / "empty")).count() == 0
+
+
 def test_ingest_mentions_rows_and_rerun(spark, sf001):
     s = C.study(spark, sf001)
     topics = C.topics_of(s)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import brute
+from crawltally.operators import reports as R
 from crawltally.plans import pages as P
 
 ROOTS = ["sf001", "odd"]
@@ -95,13 +96,13 @@ def test_distinct_hosts_exact_when_small(spark, sf001):
         assert got[t] == exact
 
 
-def test_distinct_estimate_error_when_large(spark):
-    from crawltally.operators.sketches import distinct_estimate
-
-    df = spark.range(0, 120000).selectExpr("'g' AS g", "CAST(id % 100000 AS STRING) AS v")
-    est = distinct_estimate(df, "g", "v").first()["distinct"]
-    assert abs(est - 100000) / 100000 < 0.05
-    small = spark.range(0, 5000).selectExpr("'g' AS g", "CAST(id % 4000 AS STRING) AS v")
-    assert distinct_estimate(small, "g", "v").first()["distinct"] == 4000
-    plan = distinct_estimate(df, "g", "v")._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+def test_host_estimates_with_a_hot_host(spark):
+    # Made up: host "hot" has nine tenths of all rows, "warm" a fiftieth, others four rows or fewer.
+    host = "CASE WHEN id % 10 > 0 THEN 'hot' WHEN id % 50 = 0 THEN 'warm' ELSE concat('h', id % 120000) END AS host"
+    pages = spark.range(400_000).selectExpr(host, "1 AS a", "0 AS b")
+    exact = pages.distinct().count()
+    got = {r["topic"]: r["hosts"] for r in R.approx_distinct_hosts(pages, ["a", "b"]).collect()}
+    assert abs(got["a"] - exact) < 0.05 * exact and got["b"] == 0
+    top = {r["host"]: r["pages"] for r in R.frequent_hosts(pages).collect()}
+    assert set(top) == {"hot", "warm"}
+    assert 360_000 <= top["hot"] <= 362_000 and 8_000 <= top["warm"] <= 10_000
