@@ -1,7 +1,8 @@
 """Conversations as training text with a loss mask.
 
 A whole conversation is rendered with marks around each turn, encoded once,
-and every token gets its place in the text. The places of the assistant's
+and every token gets its place in the text (a byte-level token is as long as its
+bytes, so their running sum gives all places). The places of the assistant's
 texts are sorted, and so are the tokens, so two binary searches give the
 tokens of each text. Marks are special tokens, so no token reaches across
 the edge of a text.
@@ -16,20 +17,24 @@ empty. Rows with a null ``conv_id`` are one conversation.
 
 from __future__ import annotations
 
+import base64
 import re
-from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, processors
 
 START, TEXT, END = "<|turn|>", "<|text|>", "</s>"
 #: Strings with a meaning in this or other common chat templates.
 CONTROL = (START, TEXT, END, "<s>", "<|im_start|>", "<|im_end|>", "<|endoftext|>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = re.compile("|".join(rf"{re.escape(c[0])}\\*{re.escape(c[1:])}" for c in CONTROL))
 LEARNED_ROLE = "assistant"
+#: What a byte-level tokenizer takes for words. White space is cut after 200
+#: characters, as the search for the end of a very long run exhausts its stack.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,200}(?!\S)|\s"
 
 
 def escape(text: str) -> str:
@@ -58,12 +63,28 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    tokenizer.add_special_tokens([START, TEXT, END])
-    return tokenizer
+class Encoder:
+    """A byte-level tokenizer from the lines of a rank file: each token's bytes in
+    base 64 and its number. The marks get the numbers after the last."""
+
+    def __init__(self, ranks: str):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        top = max(tokens.values()) + 1
+        marks = {mark: top + i for i, mark in enumerate((START, TEXT, END))}
+        self.encoding = tiktoken.Encoding("chat", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=marks)
+        self.sizes = np.zeros(top + len(marks), np.int64)
+        for token, rank in (tokens | {m.encode(): n for m, n in marks.items()}).items():
+            self.sizes[rank] = len(token)
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of ``text`` and their places (start, end); tokens that share
+        a character both have its place."""
+        tokens = np.array(self.encoding.encode(text, allowed_special="all"), np.int32)
+        after = np.cumsum(self.sizes[tokens])
+        leads = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+        characters = np.concatenate(([0], np.cumsum(leads)))
+        return tokens, np.stack((characters[after - self.sizes[tokens] + 1] - 1, characters[after]), axis=1)
 
 
 def learned_tokens(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -77,45 +98,62 @@ def learned_tokens(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.stack((first, np.maximum(first, np.searchsorted(offsets[:, 0], spans[:, 1], "left"))), axis=1)
 
 
-def _encode(turns: Column, definition: str) -> Column:
-    kind = "struct<formatted: string, tokens: array<int>, starts: array<int>, ends: array<int>, learned: array<struct<first: int, after: int>>>"
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    """One list of integers per part."""
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *parts]).astype(np.int32)))
+
+
+def _parts(lists: pa.Array) -> list[np.ndarray]:
+    """The reverse of ``_lists``."""
+    return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]) if len(lists) else []
+
+
+def _encode(turns: Column, ranks: str) -> Column:
+    built: list[Encoder] = []
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf("struct<formatted: string, tokens: array<int>, starts: array<int>, ends: array<int>, first: array<int>, after: array<int>>")
     def of(conversations: pa.Array) -> pa.Array:
-        out, tokenizer = [], _tokenizer(definition)
-        for turns in conversations.to_pylist():
-            formatted, spans = render([(t["role"], t["text"]) for t in turns])
-            encoded = tokenizer.encode(formatted, add_special_tokens=False)
-            offsets = np.array(encoded.offsets, np.int64).reshape(-1, 2)
-            learned = [{"first": a, "after": b} for a, b in learned_tokens(offsets, spans).tolist()]
-            out.append({"formatted": formatted, "tokens": encoded.ids, "starts": offsets[:, 0], "ends": offsets[:, 1], "learned": learned})
-        ints, pair = pa.list_(pa.int32()), pa.struct([("first", pa.int32()), ("after", pa.int32())])
-        return pa.array(out, pa.struct([("formatted", pa.string()), ("tokens", ints), ("starts", ints), ("ends", ints), ("learned", pa.list_(pair))]))
+        if not built:
+            built.append(Encoder(ranks))
+        turns = conversations.flatten()
+        turns = zip(turns.field("role").to_pylist(), turns.field("text").to_pylist(), strict=True)
+        texts, columns = [], [[] for _ in range(5)]
+        for n in conversations.value_lengths().to_pylist():
+            formatted, spans = render(list(islice(turns, n)))
+            tokens, places = built[0].encode(formatted)
+            learned = learned_tokens(places, spans)
+            texts.append(formatted)
+            for column, part in zip(columns, (tokens, *places.T, *learned.T), strict=True):
+                column.append(part.astype(np.int32))
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *map(_lists, columns)], ["formatted", "tokens", "starts", "ends", "first", "after"])
 
     return of(turns)
 
 
-def format_conversations(rows: DataFrame, definition: str) -> DataFrame:
+def format_conversations(rows: DataFrame, ranks: str) -> DataFrame:
     """One row per conversation of ``rows (conv_id, turn, role, text)``:
     ``formatted`` text, its ``tokens`` with their ``starts`` and ``ends`` in
-    it, and ``learned``: the runs of tokens under the loss mask, one per
-    assistant text. ``definition`` is the JSON text of a byte-level tokenizer."""
+    it, and the tokens under the loss mask: for each assistant text the
+    ``first`` and the one ``after`` its last. ``ranks`` is the content of a
+    byte-level tokenizer's rank file."""
     empty = F.lit("")
     turn = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
     turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return turns.select("conv_id", _encode(F.col("turns"), definition).alias("encoded")).select("conv_id", "encoded.*")
+    return turns.select("conv_id", _encode(F.col("turns"), ranks).alias("encoded")).select("conv_id", "encoded.*")
 
 
-def read_back(formatted: Column, starts: Column, ends: Column, learned: Column) -> Column:
-    """``turns`` and ``learned`` texts as a reader of the output sees them."""
+def read_back(done: DataFrame) -> Column:
+    """``turns`` and ``learned`` texts of ``format_conversations``' result, as a
+    reader of its text and tokens sees them."""
 
     @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, learned: array<string>>")
-    def of(formatted: pa.Array, starts: pa.Array, ends: pa.Array, learned: pa.Array) -> pa.Array:
+    def of(formatted: pa.Array, *lists: pa.Array) -> pa.Array:
         out = []
-        for text, s, e, runs in zip(*(c.to_pylist() for c in (formatted, starts, ends, learned)), strict=True):
-            own = [unescape(text[s[r["first"]]: e[r["after"] - 1]]) if r["after"] > r["first"] else "" for r in runs]
+        for text, starts, ends, first, after in zip(formatted.to_pylist(), *map(_parts, lists), strict=True):
+            own = [unescape(text[starts[a]: ends[b - 1]]) if b > a else "" for a, b in zip(first.tolist(), after.tolist(), strict=True)]
             out.append({"turns": [{"role": role, "text": t} for role, t in parse(text)], "learned": own})
         turn = pa.struct([("role", pa.string()), ("text", pa.string())])
         return pa.array(out, pa.struct([("turns", pa.list_(turn)), ("learned", pa.list_(pa.string()))]))
 
-    return of(formatted, starts, ends, learned)
+    return of(*[done[c] for c in ("formatted", "starts", "ends", "first", "after")])

@@ -1,5 +1,6 @@
 """Corpus operators against plain Python on small made-up texts."""
 
+import base64
 import random
 from collections import Counter
 
@@ -154,6 +155,21 @@ def test_chat_round_trip():
     assert [chat.unescape(text[s:e]) for s, e in spans] == ["a</s>", ""]
 
 
+def test_chat_output_reads_back(spark):
+    # Made-up turns; the tokenizer knows single bytes and two longer tokens.
+    tokens = [*(bytes([i]) for i in range(256)), b"th", b"the"]
+    ranks = "\n".join(f"{base64.b64encode(t).decode()} {i}" for i, t in enumerate(tokens))
+    places = chat.Encoder(ranks).encode("the é<|text|>")
+    assert places[0].tolist() == [257, 32, 0xC3, 0xA9, 259] and places[1].tolist() == [[0, 3], [3, 4], [4, 5], [4, 5], [5, 13]]
+    rows = [(1, 0, "user", "the é"), (1, 1, "assistant", "naïve </s> the"), (1, 2, "assistant", None), (2, 5, None, " " * 2_000_000), (2, 6, "assistant", "\u00e9" * 300_000), (None, 0, "assistant", "x")]
+    done = chat.format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"), ranks)
+    got = {r.conv_id: r.back for r in done.select("conv_id", chat.read_back(done).alias("back")).collect()}
+    for conv in (1, 2, None):
+        turns = [(r[2] or "", r[3] or "") for r in rows if r[0] == conv]
+        assert [tuple(t) for t in got[conv].turns] == turns and got[conv].learned == [t for role, t in turns if role == "assistant"]
+    assert chat.format_conversations(spark.createDataFrame([], "conv_id int, turn int, role string, text string"), ranks).count() == 0
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, empty):
     rows = [(i, prose(i, 60) if i % 4 else prose(i, 60).upper().replace(" ", "!! "), i % 4 > 0) for i in range(600)]
     rows = [(i, t + (" vilewords" if i % 5 == 0 else "") + prose(-i, 5), int(q), int(i % 5 == 0)) for i, t, q in rows]
