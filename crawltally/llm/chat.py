@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -32,6 +33,10 @@ START, TEXT, END = "<|turn|>", "<|text|>", "</s>"
 CONTROL = (START, TEXT, END, "<s>", "<|im_start|>", "<|im_end|>", "<|endoftext|>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = re.compile("|".join(rf"{re.escape(c[0])}\\*{re.escape(c[1:])}" for c in CONTROL))
 LEARNED_ROLE = "assistant"
+#: Columns of the result.
+NAMES = ["conv_id", "formatted", "tokens", "starts", "ends", "first", "after"]
+#: Characters of formatted text that a task holds at once, and one conversation more.
+SLICE = 500_000
 #: What a byte-level tokenizer takes for words. White space is cut after 200
 #: characters, as the search for the end of a very long run exhausts its stack.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,200}(?!\S)|\s"
@@ -101,34 +106,30 @@ def learned_tokens(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     """One list of integers per part."""
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *parts]).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).astype(np.int32, copy=False)))
 
 
-def _parts(lists: pa.Array) -> list[np.ndarray]:
-    """The reverse of ``_lists``."""
-    return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]) if len(lists) else []
+def _encode(ranks: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, held = Encoder(ranks), []
 
+        def rows(keys: pa.Array) -> pa.RecordBatch:
+            texts, *lists = zip(*held, strict=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([keys, pa.array(texts, pa.string()), *map(_lists, lists)], NAMES)
 
-def _encode(turns: Column, ranks: str) -> Column:
-    built: list[Encoder] = []
+        for batch in batches:
+            turns, done = batch.column(1).flatten(), 0
+            turns = zip(turns.field("role").to_pylist(), turns.field("text").to_pylist(), strict=True)
+            for i, n in enumerate(batch.column(1).value_lengths().to_pylist(), 1):
+                formatted, spans = render(list(islice(turns, n)))
+                tokens, places = encoder.encode(formatted)
+                held.append((formatted, tokens, *places.astype(np.int32).T, *learned_tokens(places, spans).T))
+                if i == batch.num_rows or sum(len(h[0]) for h in held) > SLICE:
+                    yield rows(batch.column(0).slice(done, i - done))
+                    done = i
 
-    @F.arrow_udf("struct<formatted: string, tokens: array<int>, starts: array<int>, ends: array<int>, first: array<int>, after: array<int>>")
-    def of(conversations: pa.Array) -> pa.Array:
-        if not built:
-            built.append(Encoder(ranks))
-        turns = conversations.flatten()
-        turns = zip(turns.field("role").to_pylist(), turns.field("text").to_pylist(), strict=True)
-        texts, columns = [], [[] for _ in range(5)]
-        for n in conversations.value_lengths().to_pylist():
-            formatted, spans = render(list(islice(turns, n)))
-            tokens, places = built[0].encode(formatted)
-            learned = learned_tokens(places, spans)
-            texts.append(formatted)
-            for column, part in zip(columns, (tokens, *places.T, *learned.T), strict=True):
-                column.append(part.astype(np.int32))
-        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *map(_lists, columns)], ["formatted", "tokens", "starts", "ends", "first", "after"])
-
-    return of(turns)
+    return run
 
 
 def format_conversations(rows: DataFrame, ranks: str) -> DataFrame:
@@ -140,20 +141,25 @@ def format_conversations(rows: DataFrame, ranks: str) -> DataFrame:
     empty = F.lit("")
     turn = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
     turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return turns.select("conv_id", _encode(F.col("turns"), ranks).alias("encoded")).select("conv_id", "encoded.*")
+    kind = rows.select("conv_id").schema["conv_id"].dataType.simpleString()
+    lists = ", ".join(f"{name} array<int>" for name in NAMES[2:])
+    return turns.mapInArrow(_encode(ranks), f"conv_id {kind}, formatted string, {lists}")
 
 
 def read_back(done: DataFrame) -> Column:
     """``turns`` and ``learned`` texts of ``format_conversations``' result, as a
     reader of its text and tokens sees them."""
+    # Only the places of learned texts go to Python, not those of all tokens.
+    runs = F.transform(F.arrays_zip(done["first"], done["after"]), lambda r: F.when(
+        r["after"] > r["first"], F.array(F.get(done["starts"], r["first"]), F.get(done["ends"], r["after"] - 1))).otherwise(F.array(F.lit(0), F.lit(0))))
 
     @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, learned: array<string>>")
-    def of(formatted: pa.Array, *lists: pa.Array) -> pa.Array:
+    def of(formatted: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
-        for text, starts, ends, first, after in zip(formatted.to_pylist(), *map(_parts, lists), strict=True):
-            own = [unescape(text[starts[a]: ends[b - 1]]) if b > a else "" for a, b in zip(first.tolist(), after.tolist(), strict=True)]
-            out.append({"turns": [{"role": role, "text": t} for role, t in parse(text)], "learned": own})
+        for text, places in zip(formatted, runs.to_pylist(), strict=True):
+            text = text.as_py()
+            out.append({"turns": [{"role": role, "text": t} for role, t in parse(text)], "learned": [unescape(text[s:e]) for s, e in places]})
         turn = pa.struct([("role", pa.string()), ("text", pa.string())])
         return pa.array(out, pa.struct([("turns", pa.list_(turn)), ("learned", pa.list_(pa.string()))]))
 
-    return of(*[done[c] for c in ("formatted", "starts", "ends", "first", "after")])
+    return of(done["formatted"], runs)
