@@ -14,7 +14,7 @@ from crawltally.functions.headers import header_value
 from crawltally.functions.text import utf8_dropped, utf8_replaced
 from crawltally.operators import mentions as M
 from crawltally.operators import reports as R
-from crawltally.operators.joins import join_pages as _join_pages
+from crawltally.operators import trends as T
 from crawltally.operators.metadata import extract_metadata as _extract_metadata
 from crawltally.plans.common import all_mentions, all_metadata, all_pages, study, topics_of
 from crawltally.sources.archives import RECORD_KEY, parse_records
@@ -149,30 +149,41 @@ def scan_stats(spark: SparkSession, root: str) -> DataFrame:
     topics = topics_of(s)
     mentions = all_mentions(s, topics)
     metadata = all_metadata(s)
-    any_hit = M.any_mention(list(topics))
-    # One aggregate over the three row sets, each tagged by its origin.
-    tagged = (
-        mentions.select(F.lit("m").alias("_k"), any_hit.alias("_hit"))
-        .unionByName(metadata.select(F.lit("w").alias("_k"), F.lit(False).alias("_hit")))
-        .unionByName(_join_pages(mentions.filter(any_hit), metadata).select(F.lit("j").alias("_k"), F.lit(False).alias("_hit")))
-    )
-    k = F.col("_k")
-    one = tagged.agg(
-        F.count_if(k == "m").alias("scanned"),
-        F.count_if((k == "m") & F.col("_hit")).alias("matched"),
-        F.count_if(k == "w").alias("metadata_rows"),
-        F.count_if(k == "j").alias("joined_rows"),
+    # Each side is scanned once and reduced to counts per captured record; their product counts the joined rows.
+    none = F.lit(0)
+    counts = (
+        mentions.select("refers_to", F.lit(1).alias("scanned"), M.any_mention(list(topics)).cast("int").alias("matched"), none.alias("metadata"))
+        .unionByName(metadata.select("refers_to", none.alias("scanned"), none.alias("matched"), F.lit(1).alias("metadata")))
+        .groupBy("refers_to").agg(*[F.sum(c).alias(c) for c in ("scanned", "matched", "metadata")])
     )
+    joined = F.when(F.col("refers_to").isNotNull(), F.col("matched") * F.col("metadata"))
+    totals = {"scanned": F.col("scanned"), "matched": F.col("matched"), "metadata_rows": F.col("metadata"), "joined_rows": joined}
+    one = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in totals.items()])
     return one.select(
-        F.col("scanned").cast("long").alias("scanned"),
-        F.col("matched").cast("long").alias("matched"),
-        (F.col("scanned") - F.col("matched")).cast("long").alias("unmatched"),
-        (F.lit(100.0) * F.col("matched") / F.greatest(F.col("scanned"), F.lit(1))).cast("double").alias("match_pct"),
-        F.col("metadata_rows").cast("long").alias("metadata_rows"),
-        F.col("joined_rows").cast("long").alias("joined_rows"),
+        "scanned", "matched", (F.col("scanned") - F.col("matched")).alias("unmatched"),
+        (F.lit(100.0) * F.col("matched") / F.greatest(F.col("scanned"), F.lit(1))).alias("match_pct"),
+        "metadata_rows", "joined_rows",
     )
 
 
+def compare_topic_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's pages that mention a topic, and how it compares
+    with the topic's usual share."""
+    s = study(spark, root)
+    topics = topics_of(s)
+    return T.topic_coverage(all_mentions(s, topics), list(topics))
+
+
+def track_page_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Topics that appeared on or vanished from a page between two captures."""
+    s = study(spark, root)
+    topics = topics_of(s)
+    rows = M.mention_counts(parse_records(s.wet_records), topics, ["target_uri"]).distinct()
+    captures = rows.filter("year is not null and target_uri is not null").select(
+        F.col("target_uri").alias("uri"), F.make_date("year", "month", "day").alias("date"), "warc_id", *topics)
+    return T.topic_changes(captures, list(topics))
+
+
 def late_captures(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl: records captured before the crawl started, all dated
     records, and the largest number of whole days early."""
