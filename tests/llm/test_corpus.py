@@ -93,6 +93,22 @@ def test_paragraph_groups(docs, empty):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def test_passages_within_longer_lines(spark):
+    shared = prose(30, 60)
+    texts = [f"{prose(31, 400)} {shared} {prose(32, 300)}", f"{prose(33, 200)} {shared} {prose(34, 500)}", prose(35, 300)]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    spans = {(r.doc_id, r.removed): (400, 200)[r.doc_id] for r in found}
+    assert spans == {(0, False): 400, (1, True): 200}
+    assert all((400, 200)[r.doc_id] <= r.first_word and r.first_word + r.words <= (460, 260)[r.doc_id] for r in found)
+    assert sum(r.words for r in found if r.removed) >= 20
+
+
+def test_runs_of_one_word_within_longer_lines(spark):
+    texts = [f"{prose(38, 100)} {'tick ' * 90}{prose(39, 100)}", f"{prose(40, 50)} {'tick ' * 70}{prose(41, 200)}"]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.removed) for r in found} == {(0, False), (1, True)} and min(r.words for r in found) > 60
+
+
 def test_edit_distance_and_pieces(spark, docs):
     rng = random.Random(5)
     for _ in range(200):
