@@ -109,6 +109,12 @@ def test_runs_of_one_word_within_longer_lines(spark):
     assert {(r.doc_id, r.removed) for r in found} == {(0, False), (1, True)} and min(r.words for r in found) > 60
 
 
+def test_short_lines_repeat_by_equality(spark):
+    texts = ["five words make one line\n" + prose(36, 30), prose(37, 30) + "\nfive words make one line", "only four words here", "only four words here"]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.kept_doc_id, r.removed) for r in found} == {(0, 0, 0, False), (1, 1, 0, True)}
+
+
 def test_edit_distance_and_pieces(spark, docs):
     rng = random.Random(5)
     for _ in range(200):
