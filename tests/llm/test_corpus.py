@@ -115,6 +115,18 @@ def test_short_lines_repeat_by_equality(spark):
     assert {(r.doc_id, r.paragraph, r.kept_doc_id, r.removed) for r in found} == {(0, 0, 0, False), (1, 1, 0, True)}
 
 
+def test_bands_find_pairs_at_the_least_similarity():
+    # Both texts have 72 shingles and share 64: 64 of 80 in all.
+    missed = 0
+    for seed in range(3000):
+        rng = np.random.default_rng(seed)
+        words = rng.integers(1, 2**63, 76, dtype=np.uint64)
+        other = np.concatenate((words[8:], rng.integers(1, 2**63, 8, dtype=np.uint64)))
+        bands = paragraphs._signatures(np.concatenate((words, other)), np.array([0, 76]), np.array([76, 76]))
+        missed += not (bands[0] == bands[1]).any()
+    assert missed <= 2
+
+
 def test_edit_distance_and_pieces(spark, docs):
     rng = random.Random(5)
     for _ in range(200):
