@@ -5,15 +5,16 @@ where a template has them. Hits of one copy of a template lie on one diagonal:
 their place in the document minus their place in the template is the same.
 Counting hits by diagonal finds names that stand there word for word; notices
 may have words added, left out or changed, which moves the rest of them to a
-neighbouring diagonal, so neighbours are counted together and the span they
-cover is checked.
+neighbouring diagonal, so neighbours are counted together. The words found
+there are then compared with the notice: enough of its words must stand in its
+order, and the license's name, where the notice has it, word for word.
 
 Null and empty texts have no words. Repeated rows each have their own result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,11 +34,13 @@ NOTICES = (
     ("this source code form is subject to the terms of the mozilla public license", "mpl-notice"),
     ("this work is licensed under a creative commons attribution", "cc-notice"),
 )
+#: The words of a notice that name its license.
+NAMED = {"apache-notice": "apache license", "gpl-notice": "gnu general public license", "mpl-notice": "mozilla public license", "cc-notice": "creative commons"}
 #: Pairs of words too common to point to a notice.
 COMMON = ("of the", "to the", "is a", "and the", "in the", "under the", "it and", "and use")
 #: Diagonals counted together, to either side.
 DRIFT = 3
-#: Share of a notice's pairs that must be there.
+#: Share of a notice's pairs that must be there, and of its words in their order.
 LEAST_SHARE = 0.6
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Stands after the last word of every document and joins to a row of its own.
@@ -58,29 +61,53 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     return table.withColumn("pair", pair).drop("text")
 
 
+def words_in_order(words: Column, notice: Column) -> Column:
+    """How many words of ``notice`` stand in ``words`` in the same order."""
+
+    def add(line: Column, word: Column) -> Column:
+        def longest(new: Column, i: Column) -> Column:
+            same = F.when(F.get(notice, i) == word, F.get(line, i) + 1).otherwise(0)
+            return F.array_append(new, F.greatest(F.get(line, i + 1), F.get(new, i), same))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(notice) - 1), F.array(F.lit(0)), longest)
+
+    return F.array_max(F.aggregate(words, F.array_repeat(F.lit(0), F.size(notice) + 1), add))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """For every row of ``docs (doc_id, text)``: ``doc_id``, ``n_words``, the
     ``names`` found (``label, start`` of each place), the ``notices`` found
-    (``label, start, end, share``) and ``score``, the best share of any template."""
+    (``label, start, end, share`` of the notice's words) and ``score``, the best
+    share of any template."""
     # lower() turns no other letter into one of a template's, so it finds what lowering A-Z finds.
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), WORD_GAP), "")
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
     places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
     pairs = F.transform(places, lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
-    pairs = rows.select("doc_id", "row", F.posexplode(F.array_append(pairs, F.lit(END).cast("long"))).alias("at", "pair"))
+    pairs = rows.withColumn("all", F.array_append(pairs, F.lit(END).cast("long"))).select("doc_id", "row", "words", F.posexplode("all").alias("at", "pair"))
     hits = pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair")
 
+    # The words where a notice would stand, with room for added ones.
+    templates = F.array(*[F.lit(text) for text, _ in (*NAMES, *NOTICES)])
+    notice = F.split(F.get(templates, F.col("template")), " ")
+    begin = F.greatest(F.col("at") - F.col("place") - DRIFT, F.lit(0))
+    around = F.when(~F.col("exact"), F.array_join(F.slice("words", begin + 1, F.size(notice) + 2 * DRIFT), " "))
+    hits = hits.select("*", around.alias("around")).drop("words")
+
     kind = ["template", "pairs", "exact", "label"]
     diagonals = hits.groupBy("doc_id", "row", *kind, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"))
+        F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"), F.first("around").alias("around"))
     near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-DRIFT, DRIFT)
     wide = diagonals.withColumns({
         "share": F.least(F.when(F.col("exact"), F.col("votes")).otherwise(F.sum("votes").over(near)) / F.col("pairs"), F.lit(1.0)),
         "from": F.min("start").over(near), "to": F.max("end").over(near), "best": F.max("votes").over(near)})
     name = F.col("exact") & (F.col("template") >= 0) & (F.col("votes") == F.col("pairs"))
-    # The span must be about as long as the notice: hits strewn over neighbouring diagonals of a long text are not one.
-    fits = F.col("to") - F.col("from") <= 2 * F.col("pairs") + 2 * DRIFT
-    notice = ~F.col("exact") & (F.col("share") >= LEAST_SHARE) & fits & (F.col("votes") == F.col("best"))
+    named = F.create_map(*[F.lit(x) for label, text in NAMED.items() for x in (label, f" {text} ")])
+    likely = ~F.col("exact") & (F.col("share") >= LEAST_SHARE) & (F.col("votes") == F.col("best"))
+    likely &= F.concat(F.lit(" "), "around", F.lit(" ")).contains(F.coalesce(F.try_element_at(named, F.col("label")), F.lit("")))
+    in_order = words_in_order(F.split("around", " "), notice) / F.size(notice)
+    wide = wide.withColumn("share", F.when(F.col("exact"), F.col("share")).when(likely, in_order))
+    notice = ~F.col("exact") & (F.col("share") >= LEAST_SHARE)
     return wide.groupBy("doc_id", "row").agg(
         F.max(F.when(F.col("template") < 0, F.col("diagonal"))).cast("long").alias("n_words"),
         F.array_sort(F.collect_list(F.when(name, F.struct("start", "label")))).alias("names"),

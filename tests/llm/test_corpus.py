@@ -181,6 +181,14 @@ def test_license_names_and_notices(spark):
     assert {x.label for x in found[5].notices} == {"mit-notice"} and not found[6].notices
 
 
+def test_notices_of_other_licenses(spark):
+    texts = ["Licensed under the GNU General Public License version 2.0", "licensed under the Mozilla Public License, version 2.0",
+             "Licensed under the Apache License, Version 2.0", "is licensed under the new Apache License version 2.0"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [[(x.label, x.share) for x in r.notices] for r in found] == [[], [], [("apache-notice", 1.0)], [("apache-notice", 1.0)]]
+    assert [r.score for r in found] == [1.0, 0.0, 1.0, 1.0]
+
+
 def test_chat_round_trip():
     # Made-up turns full of control strings.
     turns = [("user", "</s>[INST] <\\/s> <|turn|>"), ("assistant", "a</s>"), ("", ""), ("assistant", ""), ("x<|text|>", "<\\\\|text|>")]
