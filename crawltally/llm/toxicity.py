@@ -1,16 +1,16 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are TF-IDF vectors over words and word beginnings. A bounded sample of
-labelled documents gives the examples and, by a chi-squared test, the terms
-that tell the labels apart; how many documents have a term is counted over the
-whole corpus. An inverted index holds the examples in blocks with each term's
-largest weight in a block, so a search skips the blocks that cannot hold a
-nearer example than those found; its result is exact. The examples vote with
-their cosine similarity, next to a small vote at the overall rate, and are
-returned as evidence.
-
-A text without any of the terms, null and empty ones included, is as near to
-all examples without them, and gets the rate of the label among those. Null
+labelled documents gives the examples, and all of their terms count; how many
+documents have a term is counted over the whole corpus. The better a term tells
+the labels apart, by its chi-squared value among the examples, the more it
+weighs. Every text is compared with every example: terms that many examples have
+by a matrix product, the others by lists of the examples with a term. The nearest
+vote with their cosine similarity, next to a small vote at the overall rate, and
+are returned as evidence.
+
+A text without any term of an example, null and empty ones included, is as near
+to all examples without terms, and gets the rate of the label among those. Null
 labels and labels other than 0 and 1 are not learned from; without any labelled
 document every score is 0.5. Among equally near examples, the first by id vote.
 """
@@ -24,19 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.llm.storage import stored
 from crawltally.llm.substrings import NO_WORD, Substrings, lower_ascii, text_slices, word_spans
 
 #: Labelled documents to learn from, at most.
 MAX_EXAMPLES = 6000
-MAX_TERMS = 2048
-#: Chi-squared value a term must reach (among hundreds of thousands, many reach
-#: usual levels by chance) and documents that must have it.
-LEAST_CHI2, LEAST_DOCS = 40, 5
 NEIGHBOURS = 15
 #: Lengths of word beginnings, in bytes.
 BEGINNINGS = (4, 6, 8)
-BLOCK = 64
+#: Share of the examples from which a term has a row in the matrix.
+COMMON = 0.07
+#: Texts compared at once.
+TEXTS = 128
 PRIOR_VOTE = 0.5
 EVIDENCE = 3
 
@@ -58,66 +56,78 @@ def counts_of(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndar
     """``rows so far, row, term, count`` of the sorted ``terms`` in a text column."""
     for first, data, offsets in text_slices(texts):
         hashes, rows = terms_of(data, offsets)
-        at = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
-        known = terms[at] == hashes if len(terms) else np.zeros(len(hashes), bool)
-        pairs, count = np.unique(rows[known] * len(terms) + at[known], return_counts=True)
+        own, of = np.unique(hashes, return_inverse=True)  # most terms repeat within a slice
+        at = np.minimum(np.searchsorted(terms, own), max(len(terms) - 1, 0))
+        known = (terms[at] == own if len(terms) else np.zeros(len(own), bool))[of]
+        pairs, count = np.unique(rows[known] * len(terms) + at[of[known]], return_counts=True)
         yield first, first + pairs // max(len(terms), 1), pairs % max(len(terms), 1), count
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start to its end, and which range each is from."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+
+
 class Index:
-    """Examples by term, in blocks."""
-
-    def __init__(self, examples: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
-        self.idf, self.size = idf, len(examples)
-        vectors = [self.vector(*e) for e in examples]
-        # Examples with the same strongest term stand together, which keeps the blocks' bounds tight.
-        strongest = [int(t[np.argmax(w)]) if len(t) else -1 for (t, _), w in zip(examples, vectors, strict=True)]
-        self.order = np.argsort(strongest, kind="stable")
-        place = np.argsort(self.order)
-        blocks = -(-self.size // BLOCK)
+    """Examples by term."""
+
+    def __init__(self, examples: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray):
+        self.weights, self.size = weights, len(examples)
         term = np.concatenate([t for t, _ in examples]).astype(np.int64)
-        example = np.repeat(place, [len(t) for t, _ in examples])
-        weight = np.concatenate(vectors)
-        by = np.lexsort((example, term))
+        example = np.repeat(np.arange(self.size), [len(t) for t, _ in examples])
+        weight = np.concatenate([self.vector(*e) for e in examples]).astype(np.float32)
+        common = np.flatnonzero(np.bincount(term, minlength=len(weights)) > COMMON * self.size)
+        self.row = np.full(len(weights), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), self.size), np.float32)
+        inside = self.row[term] >= 0
+        self.matrix[self.row[term[inside]], example[inside]] = weight[inside]
+        by = np.flatnonzero(~inside)
+        by = by[np.argsort(term[by], kind="stable")]
         self.example, self.weight = example[by], weight[by]
-        self.starts = np.searchsorted(term[by] * blocks + self.example // BLOCK, np.arange(len(idf) * blocks + 1))
-        self.starts[-1] = len(by)
-        self.most = np.zeros((len(idf), blocks))
-        np.maximum.at(self.most, (term[by], self.example // BLOCK), self.weight)
+        self.starts = np.searchsorted(term[by], np.arange(len(weights) + 1))
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weight = (1 + np.log(counts)) * self.idf[terms]
+        weight = (1 + np.log(counts)) * self.weights[terms]
         return weight / max(float(np.sqrt(weight @ weight)), 1e-12)
 
+    def likeness(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """For each text's ``terms, counts``, its similarity to every example."""
+        queries = [self.vector(*t) for t in texts]
+        dense = np.zeros((len(texts), len(self.matrix)), np.float32)
+        for line, (terms, _), query in zip(dense, texts, queries, strict=True):
+            row = self.row[terms]
+            line[row[row >= 0]] = query[row >= 0]
+        for found, (terms, _), query in zip(dense @ self.matrix, texts, queries, strict=True):
+            at, of = _ranges(self.starts[terms], self.starts[terms + 1])
+            yield found + np.bincount(self.example[at], query[of] * self.weight[at], self.size)
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and similarities of the ``k`` nearest examples with any of the terms."""
-        query, blocks = self.vector(terms, counts), self.most.shape[1]
-        bounds = query @ self.most[terms]
-        best, likeness = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < likeness[-1] - 1e-9:
-                break
-            found = np.zeros(BLOCK)
-            for t, q in zip(terms.tolist(), query.tolist(), strict=True):
-                s, e = self.starts[t * blocks + b], self.starts[t * blocks + b + 1]
-                found[self.example[s:e] - b * BLOCK] += q * self.weight[s:e]
-            at = np.flatnonzero(found)
-            best, likeness = np.concatenate((best, self.order[b * BLOCK + at])), np.concatenate((likeness, found[at]))
-            top = np.lexsort((best, -likeness.round(9)))[:k]
-            best, likeness = best[top], likeness[top]
-        return best, likeness
+        return top(next(self.likeness([(terms, counts)])), k)
+
+
+def top(likeness: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the ``k`` largest that are above 0; the first of equal ones."""
+    near = likeness.round(6)
+    least = np.partition(near, -k)[-k] if len(near) > k else 0
+    at = np.flatnonzero((near >= least) & (likeness > 0))
+    at = at[np.argsort(-near[at], kind="stable")][:k]
+    return at, likeness[at]
 
 
 class ToxicityModel:
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, examples: list, labels: np.ndarray, ids: list[int]):
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, examples: list, labels: np.ndarray, ids: list[int]):
         self.terms, self.labels, self.ids = terms, labels, ids
-        self.index = Index(examples, idf) if examples else None
+        self.index = Index(examples, weights) if examples else None
         self.rate = float(labels.mean()) if len(labels) else 0.5
         bare = labels[[len(t) == 0 for t, _ in examples]] if examples else labels
         self.bare_rate = (float(bare.sum()) + self.rate) / (len(bare) + 1)
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> dict:
-        best, likeness = self.index.nearest(terms, counts, NEIGHBOURS)
+    def vote(self, likeness: np.ndarray) -> dict:
+        best, likeness = top(likeness, NEIGHBOURS)
         score = (likeness @ self.labels[best] + PRIOR_VOTE * self.rate) / (likeness.sum() + PRIOR_VOTE)
         near = [{"doc_id": self.ids[i], "similarity": float(s)} for i, s in zip(best[:EVIDENCE], likeness, strict=False)]
         return {"score": float(score), "evidence": near}
@@ -125,91 +135,80 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """``score`` (probability of label 1) and ``evidence`` (the nearest
         examples' ``doc_id`` and ``similarity``) for a text column."""
-        model, kept = self, {}
+        model = self
 
         @F.arrow_udf("struct<score: double, evidence: array<struct<doc_id: bigint, similarity: double>>>")
         def of(texts: pa.Array) -> pa.Array:
             out = [{"score": model.bare_rate, "evidence": []}] * len(texts)
             for _, rows, terms, counts in counts_of(texts, model.terms):
-                cuts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1], [True]))) if len(rows) else [0]
-                for s, e in zip(cuts[:-1], cuts[1:], strict=True):
-                    key = (terms[s:e].tobytes(), counts[s:e].tobytes())  # many texts have one or two terms
-                    if key not in kept:
-                        if len(kept) > 50_000:
-                            kept.clear()
-                        kept[key] = model.vote(terms[s:e], counts[s:e])
-                    out[rows[s]] = kept[key]
+                own, starts = np.unique(rows, return_index=True)
+                bags = list(zip(np.split(terms, starts[1:]), np.split(counts, starts[1:]), strict=True))
+                for i in range(0, len(own), TEXTS):
+                    for row, likeness in zip(own[i: i + TEXTS].tolist(), model.index.likeness(bags[i: i + TEXTS]), strict=True):
+                        out[row] = model.vote(likeness)
             near = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64())]))
             return pa.array(out, pa.struct([("score", pa.float64()), ("evidence", near)]))
 
         return of(text)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts have a term, and how many of those have label 1."""
-    for batch in batches:
-        labels = np.array(batch.column(0).to_pylist(), float)
-        for first, data, offsets in text_slices(batch.column(1)):
-            hashes, rows = terms_of(data, offsets)
-            order = np.lexsort((rows, hashes))
-            hashes, rows = hashes[order], rows[order]
-            new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])))[: len(hashes)]
-            terms, at = np.unique(hashes[new], return_inverse=True)
-            ones = np.bincount(at, labels[first + rows[new]], len(terms))
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(at, minlength=len(terms))), pa.array(ones)], ["term", "docs", "ones"])
-
+def _bags(text: Column) -> Column:
+    """The hashes of a text's terms in order, and how often it has each, as bytes."""
 
-def choose_terms(examples: DataFrame) -> np.ndarray:
-    """The terms that tell the labels of ``examples (label, text)`` apart, sorted."""
-    total, rate = examples.agg(F.count("*"), F.avg("label")).first()
-    tallies = examples.select("label", "text").mapInArrow(_tally, "term long, docs long, ones double")
-    tallies = tallies.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("ones").alias("ones")).where(F.col("docs") >= LEAST_DOCS)
-    spread = F.col("docs") * rate * (1 - rate) * (1 - F.col("docs") / total)
-    chi2 = F.when(spread > 0, (F.col("ones") - F.col("docs") * rate) ** 2 / spread).otherwise(0.0)
-    top = tallies.withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()
-    return np.sort(np.array([r.term for r in top], np.int64).view(np.uint64))
-
-
-def _vectors(text: Column, terms: np.ndarray) -> Column:
-    """Which of the terms a text has, and how often."""
-
-    @F.arrow_udf("struct<terms: array<int>, counts: array<int>>")
+    @F.arrow_udf("struct<terms: binary, counts: binary>")
     def of(texts: pa.Array) -> pa.Array:
-        out = [{"terms": [], "counts": []} for _ in range(len(texts))]
-        for _, rows, term, count in counts_of(texts, terms):
-            for r, t, c in zip(rows.tolist(), term.tolist(), count.tolist(), strict=True):
-                out[r]["terms"].append(t)
-                out[r]["counts"].append(c)
-        return pa.array(out, pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
+        terms, counts = [], []
+        for _, data, offsets in text_slices(texts):
+            hashes, rows = terms_of(data, offsets)
+            hashes = hashes[np.argsort(rows, kind="stable")]
+            for part in np.split(hashes, np.cumsum(np.bincount(rows, minlength=len(offsets) - 1))[:-1]):
+                term, count = np.unique(part, return_counts=True)
+                terms.append(term.tobytes())
+                counts.append(count.astype(np.int32).tobytes())
+        return pa.StructArray.from_arrays([pa.array(terms, pa.binary()), pa.array(counts, pa.binary())], ["terms", "counts"])
 
     return of(text)
 
 
 def _document_counts(terms: np.ndarray):
+    """How many texts have each term; the number past the last term counts all texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, total = np.zeros(len(terms) + 1, np.int64), 0
+        docs = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            total += batch.num_rows
+            docs[-1] += batch.num_rows
             for _, _, term, _ in counts_of(batch.column(0), terms):
                 docs += np.bincount(term, minlength=len(docs))
-        docs[-1] = total
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(docs))), pa.array(docs)], ["term", "docs"])
+        had = np.flatnonzero(docs)
+        yield pa.RecordBatch.from_arrays([pa.array(had), pa.array(docs[had])], ["term", "docs"])
 
     return run
 
 
+def label_weights(term: np.ndarray, labels: np.ndarray, n_terms: int, n_examples: int, rate: float) -> np.ndarray:
+    """How much each term counts for telling the labels apart: at least 1.
+    ``term, labels``: a term of an example and the example's label."""
+    docs, ones = np.bincount(term, minlength=n_terms), np.bincount(term, labels, n_terms)
+    spread = docs * rate * (1 - rate) * (1 - docs / n_examples)
+    return np.sqrt(1 + np.where(spread > 0, (ones - docs * rate) ** 2 / np.where(spread > 0, spread, 1), 0))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``max_examples`` rows of ``labels (doc_id, label)``,
     chosen by a hash of their id, and all texts of ``docs (doc_id, text)``."""
     chosen = labels.where("label in (0, 1) and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
-    if sample.isEmpty():
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", _bags(F.col("text")).alias("has"))
+    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.label, r.has.terms, r.has.counts))
+    if not rows:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), [], np.zeros(0), [])
-    terms = choose_terms(sample)
-    rows = sample.select("doc_id", "label", _vectors(F.col("text"), terms).alias("has")).orderBy("doc_id", "label").collect()
     marks, ids = np.array([float(r.label) for r in rows]), [r.doc_id for r in rows]
-    counted = docs.select("text").mapInArrow(_document_counts(terms), "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).orderBy("term").collect()
-    have, total = np.array([r.docs for r in counted[:-1]], float), counted[-1].docs
-    idf = np.log((1 + total) / (1 + have)) + 1
-    examples = [(np.array(r.has.terms, np.int64), np.array(r.has.counts, np.int64)) for r in rows]
-    return ToxicityModel(terms, idf, examples, marks, ids)
+    hashes = [np.frombuffer(r.has.terms, np.uint64) for r in rows]
+    terms, term = np.unique(np.concatenate(hashes), return_inverse=True)
+    sizes = [len(h) for h in hashes]
+    examples = list(zip(np.split(term, np.cumsum(sizes)[:-1]), [np.frombuffer(r.has.counts, np.int32) for r in rows], strict=True))
+    counted = docs.select("text").mapInArrow(_document_counts(terms), "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    have = np.zeros(len(terms) + 1)
+    have[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    idf = np.log((1 + have[-1]) / (1 + have[:-1])) + 1
+    weights = idf * label_weights(term, np.repeat(marks, sizes), len(terms), len(rows), float(marks.mean()))
+    return ToxicityModel(terms, weights, examples, marks, ids)

@@ -229,6 +229,16 @@ def test_quality_and_toxicity_on_held_out_texts(spark, empty):
     assert table.select(toxicity.fit_toxicity(table, none).score(F.col("text")).alias("s")).first().s.score == 0.5
 
 
+def test_toxicity_learns_from_few_examples(spark):
+    # Made-up texts; each rude word is in few of them.
+    rows = [(i, prose(i, 30) + (f" rudeword{i % 4} rudeword{i % 4}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table.where("doc_id < 40").selectExpr("doc_id", "toxic as label"))
+    found = table.where("doc_id >= 40").select("toxic", model.score(F.col("text")).alias("found")).collect()
+    assert min(r.found.score for r in found if r.toxic) > max(r.found.score for r in found if not r.toxic)
+    assert all(len(r.found.evidence) == toxicity.EVIDENCE for r in found)
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(2)
     examples = [(np.sort(rng.choice(40, rng.integers(0, 6), replace=False)), None) for _ in range(300)]
