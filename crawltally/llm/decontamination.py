@@ -13,6 +13,7 @@ no task holds more than ``SLICE_CHARS`` characters of it.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -64,6 +65,17 @@ def closest(pattern: str, text: str, budget: int) -> tuple[int, int, int] | None
     return end - length, end, best
 
 
+def apart(hits: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``start, end, distance`` of the ``distance, start, end`` that overlap no
+    nearer one, in order; of equally near ones the first stays."""
+    kept: list[tuple[int, int, int]] = []
+    for distance, start, end in sorted(hits):
+        at = bisect_left(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, distance))
+    return kept
+
+
 class Finder:
     """The items' pieces in one automaton."""
 
@@ -80,23 +92,22 @@ class Finder:
         self.automaton.make_automaton()
 
     def find(self, text: str | None) -> list[dict]:
-        """Every item in ``text`` with its first nearest place."""
-        found: dict[int, tuple[int, int, int]] = {}
+        """Every item in ``text`` with each of its places that overlaps no nearer one."""
+        found: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
         if not text or not self.items:
             return []
         text, tried = lower(text), {}
         for last, places in self.automaton.iter(text):
             for n, piece_end in places:
                 start = last + 1 - piece_end
-                key, item, budget = self.items[n]
-                if n in found and found[n][2] == 0 or abs(start - tried.get(n, -(1 << 60))) <= budget:
+                _, item, budget = self.items[n]
+                if abs(start - tried.get(n, -(1 << 60))) <= budget:
                     continue
                 tried[n] = start
                 low = max(0, start - 2 * budget)
                 if hit := closest(item, text[low: start + len(item) + 2 * budget], budget):
-                    hit = (low + hit[0], low + hit[1], hit[2])
-                    found[n] = min(found.get(n, hit), hit, key=lambda x: (x[2], x[0]))
-        return [{"item": self.items[n][0], "start": s, "end": e, "distance": d} for n, (s, e, d) in sorted(found.items())]
+                    found[n].add((hit[2], low + hit[0], low + hit[1]))
+        return [{"item": self.items[n][0], "start": s, "end": e, "distance": d} for n in sorted(found) for s, e, d in apart(found[n])]
 
 
 def _matches(text: Column, items: list[tuple[str, str]], error_share: float) -> Column:

@@ -146,6 +146,15 @@ def test_edit_distance_and_pieces(spark, docs):
     assert docs.select(decontamination.benchmark_matches(F.col("text"), items).alias("m")).where("size(m) > 0").count() == 0
 
 
+def test_items_quoted_twice_have_both_places():
+    item, gap = prose(9, 40), prose(11, 50)
+    text = f"{gap}{item}{gap}{item[:60]}x{item[60:]}{gap}{item}"
+    found = decontamination.Finder([("7", item)], 0.05).find(text)
+    second = 2 * len(gap) + len(item)
+    assert [(r["start"], r["distance"]) for r in found] == [(len(gap), 0), (second, 1), (second + len(item) + 1 + len(gap), 0)]
+    assert [r["start"] for r in decontamination.Finder([("8", "abab")], 0.05).find("abababab")] == [0, 4]
+
+
 def test_mix_keeps_within_a_block_of_the_weights(spark, docs, empty):
     many = spark.range(6000).selectExpr("id as doc_id", "'t' as text", "case when id % 3 = 0 then 'a' when id % 3 = 1 then 'b' else 'c' end as source")
     weights = {"a": 0.6, "b": 0.3, "c": 0.1}
