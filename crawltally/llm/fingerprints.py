@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crawltally.llm.storage import free_name
 
@@ -41,12 +42,13 @@ def merge(a: Column, b: Column, size: int = SIZE) -> Column:
 
 def merge_rows(df: DataFrame, keys: list[str], sketch: str, size: int = SIZE) -> DataFrame:
     """``keys, sketch``: one sketch for all parts with equal keys, however many."""
-    part = free_name(df, "part")
+    part, place = free_name(df, "part"), free_name(df, "place")
     hashes = df.select(*keys, F.explode_outer(sketch).alias(sketch)).distinct()
     hashes = hashes.withColumn(part, F.pmod(sketch, F.lit(MERGE_PARTS)))
-    smallest = F.slice(F.sort_array(F.collect_list(sketch)), 1, size)
-    parts = hashes.groupBy(*keys, part).agg(smallest.alias(sketch))
-    return parts.groupBy(*keys).agg(F.slice(F.sort_array(F.flatten(F.collect_list(sketch))), 1, size).alias(sketch))
+    # Spark applies the limit on a rank before the shuffle too, so no task gathers all hashes of a key.
+    smallest = Window.partitionBy(*keys, part).orderBy(F.col(sketch).asc_nulls_last())
+    hashes = hashes.withColumn(place, F.row_number().over(smallest)).where(F.col(place) <= size)
+    return hashes.groupBy(*keys).agg(F.slice(F.sort_array(F.collect_list(sketch)), 1, size).alias(sketch))
 
 
 def distinct_shingles(sketch: Column, size: int = SIZE) -> Column:

@@ -181,6 +181,14 @@ def test_sketches_estimate_and_merge(docs, spark):
     assert {len(r.s) for r in odd.where("coalesce(text, '') = ''").collect()} == {0}
 
 
+def test_merged_rows_are_cut_before_they_are_gathered(spark, capsys):
+    rows = spark.range(5000).selectExpr("1 as key", "array(xxhash64(id), xxhash64(id + 1)) as s")
+    merged = fingerprints.merge_rows(rows, ["key"], "s")
+    assert merged.first().s == sorted(r.h for r in spark.range(5001).selectExpr("xxhash64(id) as h").collect())[: fingerprints.SIZE]
+    merged.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+
+
 def test_license_names_and_notices(spark):
     notice = licenses.NOTICES[2][0].split()
     texts = ["MIT License, mit license; CC BY", "apache (license)", None, "", "gnu general public", " ".join([*notice[:6], "really", *notice[6:]]), prose(1, 50)]
