@@ -6,8 +6,8 @@ Documents are dealt out in blocks of one source. As in Pfair scheduling, the
 released block that is due earliest. So at any time each source is less than
 one block away from its share. The schedule repeats after as many slots as
 the integer weights add up to, so only one period is worked out; the slot of
-any block and the position of any document follow from it by arithmetic, in
-parallel.
+any block follows from it by arithmetic, and the position of any document from
+running sums over the blocks, in parallel.
 
 Every document is placed exactly once. When a source has no more documents,
 its slots are left out and the others go on in proportion.
@@ -26,32 +26,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from crawltally.llm.storage import stored
+
 #: Documents in a block.
 BLOCK = 32
 #: Slots in a period, roughly: shares are kept to one part in so many.
 PERIOD = 1000
 #: Documents of a source that one task puts in order.
 SHARD_ROWS = 2000
+#: Slots listed in one run, and slots whose documents one task adds up.
+RUN, SPAN = 512, 4096
+
 
 def _period(sizes: DataFrame) -> DataFrame:
-    """One row per slot of a period: ``source, nth, slot, before`` with the
-    blocks that each source has had before, and all sizes and quotas."""
-    pick = """array_min(filter(transform(quotas, (q, i) -> if(
-        s.done[i] < q and floor(s.done[i] * period / q) <= t,
-        named_struct('due', ceil((s.done[i] + 1) * period / q), 'owner', i), null)), x -> x is not null)).owner"""
+    """One row per slot of a period: ``slot, period`` and the block due there, as
+    ``source, nth``. Sources with equal quotas take turns, so a slot is given out
+    by looking at each quota once, however many sources there are."""
+    slot_type = "struct<source: struct<name: string>, nth: int>"
+    pick = """array_min(transform(classes, (c, i) -> if(
+        s.done[i] < c.quota * size(c.members) and floor((s.done[i] div size(c.members)) * period / c.quota) <= t,
+        named_struct('due', ceil((s.done[i] div size(c.members) + 1) * period / c.quota),
+            'owner', c.members[s.done[i] % size(c.members)], 'nth', cast(s.done[i] div size(c.members) as int), 'class', i), null)))"""
     step = f"""(s, t) -> transform(array({pick}), o -> named_struct(
-        'done', transform(s.done, (d, i) -> if(i = o, d + 1, d)),
-        'slots', array_append(s.slots, named_struct('owner', o, 'before', s.done))))[0]"""
+        'done', transform(s.done, (d, i) -> if(i = o.class, d + 1, d)),
+        'slots', array_append(s.slots, named_struct('source', o.owner, 'nth', o.nth))))[0]"""
+    # An append copies the list, so slots are listed in runs.
+    run = f"""aggregate(sequence(k * {RUN}, least(period, (k + 1) * {RUN}) - 1),
+        named_struct('done', a.done, 'slots', cast(array() as array<{slot_type}>)), {step})"""
     plan = (
-        sizes.agg(F.sort_array(F.collect_list(F.struct("source", "docs", "quota"))).alias("all"))
-        .selectExpr("all.source as sources", "all.docs as sizes", "all.quota as quotas")
-        .selectExpr("*", "aggregate(quotas, 0, (s, q) -> s + q) as period").where("period > 0")
-        .selectExpr("*", f"""aggregate(sequence(0, period - 1), named_struct(
-            'done', transform(quotas, q -> 0), 'slots', cast(array() as array<struct<owner: int, before: array<int>>>)), {step}).slots as slots""")
+        sizes.groupBy("quota").agg(F.sort_array(F.collect_list("source")).alias("members"))
+        .agg(F.collect_list(F.struct("quota", "members")).alias("classes"))
+        .selectExpr("*", "aggregate(classes, 0, (s, c) -> s + c.quota * size(c.members)) as period").where("period > 0")
+        .selectExpr("period", f"""flatten(aggregate(sequence(0, cast((period - 1) div {RUN} as int)),
+            named_struct('done', transform(classes, c -> 0), 'runs', cast(array() as array<array<{slot_type}>>)),
+            (a, k) -> transform(array({run}), r -> named_struct('done', r.done, 'runs', array_append(a.runs, r.slots)))[0]).runs) as slots""")
     )
-    slots = plan.select("sources", "sizes", "quotas", "period", F.posexplode("slots").alias("slot", "at"))
-    return slots.selectExpr("sources[at.owner] as source", "at.before[at.owner] as nth", "quotas[at.owner] as quota",
-                            "slot", "at.before as before", "sizes", "quotas", "period")
+    return plan.select("period", F.posexplode("slots").alias("slot", "at")).select("at.source", "at.nth", "slot", "period")
+
+
+def _block_places(shards: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
+    """``source, shard, first, blocks``: the slot of each block with documents of
+    a shard, and the number of documents in earlier slots."""
+    blocks = shards.join(F.broadcast(sizes), "source").selectExpr(
+        "source", "shard", "first", "docs", "quota", f"explode(sequence(first div {block}, (first + count - 1) div {block})) as number")
+    blocks = blocks.withColumn("nth", F.expr("cast(number % quota as int)")).join(F.broadcast(_period(sizes)), ["source", "nth"])
+    # A block that two shards share counts where it begins.
+    blocks = stored(blocks.selectExpr(
+        "source", "shard", "first", "number", "(number div quota) * period + slot as mix_slot",
+        f"if(number * {block} >= first, least({block}, docs - number * {block}), 0) as size").withColumn("span", F.expr(f"mix_slot div {SPAN}")), "blocks")
+    earlier = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = blocks.groupBy("span").agg(F.sum("size").alias("size")).select("span", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("span").orderBy("mix_slot").rangeBetween(Window.unboundedPreceding, -1)
+    placed = blocks.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(spans, "span")
+    place = F.struct("number", "mix_slot", (F.col("before") + F.col("inside")).alias("position"))
+    return placed.groupBy("source", "shard", "first").agg(F.sort_array(F.collect_list(place)).alias("blocks"))
 
 
 def mix_sources(
@@ -81,17 +109,9 @@ def mix_sources(
     rows = rows.withColumn("shard", F.pmod(F.shiftrightunsigned("place", 20), F.lit(shards)))
     counts = rows.groupBy("source", "shard").count()
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("source", "shard", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    shards_of = counts.select("source", "shard", "count", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
     number = F.row_number().over(Window.partitionBy("source", "shard").orderBy("place")) - 1
-    rows = rows.withColumn("number", number).join(starts, ["source", "shard"]).withColumn("number", F.col("number") + F.col("first"))
-
-    # The period has a row per slot and an entry per source, whatever the number of documents.
-    period = F.broadcast(_period(sizes))
-    of_source = F.broadcast(sizes.select("source", F.col("quota").alias("own_quota")))
-    rows = rows.join(of_source, "source").withColumn("nth", F.pmod(F.floor(F.col("number") / block), F.col("own_quota")).cast("int"))
-    cycle = f"floor(floor(number / {block}) / own_quota)"
-    before = f"""aggregate(arrays_zip(sizes, quotas, before), 0L, (s, x) ->
-        s + least(x.sizes, {block} * ({cycle} * x.quotas + x.before)))"""
-    return rows.join(period, ["source", "nth"]).select(
-        "doc.*", F.expr(f"{cycle} * period + slot").alias("mix_slot"), F.expr(f"{before} + number % {block}").alias("mix_position")
-    )
+    places = _block_places(shards_of, sizes, block)
+    rows = rows.withColumn("number", number).join(places, ["source", "shard"]).withColumn("number", F.col("number") + F.col("first"))
+    rows = rows.withColumn("at", F.expr(f"blocks[cast(number div {block} - first div {block} as int)]"))
+    return rows.select("doc.*", "at.mix_slot", F.expr(f"at.position + number % {block}").alias("mix_position"))

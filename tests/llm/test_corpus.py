@@ -181,6 +181,15 @@ def test_sketches_estimate_and_merge(docs, spark):
     assert {len(r.s) for r in odd.where("coalesce(text, '') = ''").collect()} == {0}
 
 
+def test_mix_of_many_sources(spark):
+    many = spark.range(9000).selectExpr("id as doc_id", "'t' as text", "concat('host', id % 1500) as source")
+    period = mixing._period(many.groupBy(F.struct(F.col("source").alias("name")).alias("source")).agg(F.lit(20).alias("quota")))
+    assert "array" not in str(period.schema).lower() and period.count() == 30000
+    mixed = mixing.mix_sources(many, block=1).orderBy("mix_position").collect()
+    assert [r.mix_position for r in mixed] == list(range(9000))
+    assert all(len({r.source for r in mixed[i: i + 1500]}) == 1500 for i in range(0, 9000, 1500))
+
+
 def test_merged_rows_are_cut_before_they_are_gathered(spark, capsys):
     rows = spark.range(5000).selectExpr("1 as key", "array(xxhash64(id), xxhash64(id + 1)) as s")
     merged = fingerprints.merge_rows(rows, ["key"], "s")
