@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of tables: ``documents (doc_id, text, source, ...)``,
-``labels (doc_id, quality, toxic)``, ``benchmark (item_id, text)`` and
-``conversations (conv_id, turn, role, text)``.
+``labels (doc_id, quality, toxic)``, ``benchmark (item_id, text)``,
+``embeddings (vec_id, embedding)`` and ``conversations (conv_id, turn, role, text)``.
 
 Each job takes a session and the folder and returns a table. The operators in
 this package take any DataFrame and have the parameters.
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawltally.llm import decontamination, licenses, mixing, paragraphs, quality, repeats, simhash, toxicity
+from crawltally.llm import (
+    decontamination, infill, licenses, mixing, paragraphs, personal_data, quality, repeats, simhash, toxicity, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,33 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs with near-equal ones in the corpus, and which of them can go."""
     return paragraphs.repeated_paragraphs(table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the 16 directions of most variance, scaled to variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings")).select(
+        "row.vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def fill_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document cut and reordered for infilling, and read back from the result."""
+    done = infill.fill_in_middle(table(spark, folder, "documents"))
+    return done.select(
+        "doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Email addresses, IP addresses, card, phone and account numbers and logins in each document."""
+    found = table(spark, folder, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("spans"))
+    base = ("email", "ip", "card", "phone")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
