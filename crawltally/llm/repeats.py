@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +40,25 @@ GRAM = 64
 #: Different contexts of an anchor that share a suffix array, at most.
 CROWD = 2000
 #: Bytes of context in a suffix array, unless one anchor has more.
-ARRAY_BYTES = 500_000
+ARRAY_BYTES = 250_000
+#: Texts whose anchors go back to Spark together.
+ROWS = 1000
 
 
-def suffix_array(text: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``places`` in the order of the suffixes that begin there, and the number of
-    bytes that each shares with the next. The suffix at ``i`` ends at ``ends[i]``."""
-    whole = text.tobytes()
-    order = np.array(sorted(places.tolist(), key=lambda p: whole[p: ends[p]]), np.int64)
-    a, b, sub = order[:-1], order[1:], Substrings(text)
+def suffix_array(text: bytes, sub: Substrings, ends: np.ndarray, groups: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``groups`` in the order of the suffixes that begin there, group
+    by group, and the number of bytes that each shares with the next. The
+    suffix at ``i`` ends at ``ends[i]``."""
+    order = np.concatenate([np.array(sorted(g.tolist(), key=lambda p: text[p: ends[p]]), np.int64) for g in groups] or [np.zeros(0, np.int64)])
+    a, b = order[:-1], order[1:]
     low, high = np.zeros(max(len(order) - 1, 0), np.int64), np.minimum(ends[a] - a, ends[b] - b)
     while (low < high).any():
         half = (low + high + 1) // 2
         same = sub.hashes(a, a + half) == sub.hashes(b, b + half)
         low, high = np.where(same, half, low), np.where(same, high, half - 1)
+    for i, (p, q, n) in enumerate(zip(a.tolist(), b.tolist(), low.tolist(), strict=True)):
+        if text[p: p + n] != text[q: q + n]:  # different strings with one hash
+            low[i] = next(k for k in range(n) if text[p + k] != text[q + k])
     return order, low
 
 
@@ -77,13 +83,15 @@ def maximal_repeats(text: np.ndarray, starts: np.ndarray, origin: np.ndarray, le
     before[starts] = -1 - np.arange(len(starts))  # unknown there: different from all others
     # Suffixes that begin alike form the tops of the interval tree. Where the same byte stands
     # before all of them, the repeat goes on to the left and is reported from there.
-    begins = Substrings(text).windows(least)[fit]
+    sub = Substrings(text)
+    begins = sub.windows(least)[fit]
     by = np.argsort(begins, kind="stable")
     fit, begins = fit[by], begins[by]
     tops = np.flatnonzero(np.concatenate(([True], begins[1:] != begins[:-1])))
     lefts = before[fit]
     diverse = np.minimum.reduceat(lefts, tops) != np.maximum.reduceat(lefts, tops)
-    order, shared = suffix_array(text, ends, fit[np.repeat(diverse, np.diff(np.append(tops, len(fit))))])
+    groups = [fit[i:j] for i, j in zip(tops[diverse].tolist(), np.append(tops[1:], len(fit))[diverse].tolist(), strict=True)]
+    order, shared = suffix_array(text.tobytes(), sub, ends, groups)
     long = shared >= least
     edges = np.flatnonzero(np.diff(np.concatenate(([False], long, [False])).astype(np.int8)))
     for lo, hi in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
@@ -120,10 +128,11 @@ def _anchors(length: int):
         low = np.minimum(low[: len(grams) - width + 1], low[width - done: len(grams) - done + 1])
         place, start, count = np.unique(low & np.uint64(0xFFFFFFFF), return_index=True, return_counts=True)
         end = start + count - 1 + length
-        return [grams[place.astype(np.int64)].view(np.int64), sub.hashes(start, end).view(np.int64), start, end]
+        contexts = [xxhash.xxh3_64_intdigest(text[s:e]) for s, e in zip(start.tolist(), end.tolist(), strict=True)]
+        return [grams[place.astype(np.int64)].view(np.int64), np.array(contexts, np.uint64).view(np.int64), start, end]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             found, rows = [], []
             for i, text in enumerate(batch.column(1)):
                 cols = of(text.as_py())
@@ -146,14 +155,14 @@ def _anchors(length: int):
 
 
 def _contexts(length: int):
-    """The context of each wanted anchor, or the hashes of its strings."""
+    """The context of each wanted anchor, or two hashes of each of its strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary())
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.int64())
 
         def rows(out: list[tuple]) -> pa.RecordBatch:
-            cols = zip(*out, strict=True) if out else ((), (), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], ["gram", "key", "start", "body"])
+            cols = zip(*out, strict=True) if out else ((),) * len(kinds)
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], ["gram", "key", "start", "body", "other"])
 
         for batch in batches:
             out: list[tuple] = []
@@ -163,11 +172,12 @@ def _contexts(length: int):
                     yield rows(out)
                     out = []
                 crowded = [w for w in wanted if w["crowded"]]
-                out += [(w["gram"], key, w["start"], text[w["start"]: w["end"]]) for w in wanted if not w["crowded"]]
+                out += [(w["gram"], key, w["start"], text[w["start"]: w["end"]], None) for w in wanted if not w["crowded"]]
                 if crowded:
                     strings = Substrings(np.frombuffer(text, np.uint8)).windows(length).view(np.int64)
                     at = np.unique(np.concatenate([np.arange(w["start"], w["end"] - length + 1) for w in crowded]))
-                    out += [(h, key, s, None) for h, s in zip(strings[at].tolist(), at.tolist(), strict=True)]
+                    other = np.array([xxhash.xxh3_64_intdigest(text[s: s + length]) for s in at.tolist()], np.uint64).view(np.int64)
+                    out += [(h, key, s, None, o) for h, s, o in zip(strings[at].tolist(), at.tolist(), other.tolist(), strict=True)]
             yield rows(out)
 
     return run
@@ -221,13 +231,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = contexts.join(varied, "gram").groupBy("one.key").agg(F.collect_list(
         F.struct("gram", "one.start", "one.end", (F.col("n") > CROWD).alias("crowded"))).alias("wanted"))
     single = texts.groupBy("key").agg(F.first("body").alias("body"))
-    around = stored(single.join(wanted, "key").select("key", "body", "wanted").mapInArrow(_contexts(length), "gram long, key binary, start long, body binary"), "contexts")
+    around = stored(single.join(wanted, "key").select("key", "body", "wanted").mapInArrow(_contexts(length), "gram long, key binary, start long, body binary, other long"), "contexts")
 
-    arrays = around.where("body is not null").repartition("gram").sortWithinPartitions("gram")
+    arrays = around.where("body is not null").drop("other").repartition("gram").sortWithinPartitions("gram")
     maximal = arrays.mapInArrow(_repeats(length), "key binary, start long, end long")
     crowded = around.where("body is null")
-    twice = crowded.groupBy("gram").count().where("count > 1").select("gram")
-    counted = crowded.join(twice, "gram").select("key", "start", (F.col("start") + length).alias("end"))
+    twice = crowded.groupBy("gram", "other").count().where("count > 1").select("gram", "other")
+    counted = crowded.join(twice, ["gram", "other"]).select("key", "start", (F.col("start") + length).alias("end"))
     spans = whole.unionByName(maximal).unionByName(counted)
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -250,13 +260,18 @@ def without_spans(body: Column, spans: Column) -> Column:
     def of(bodies: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for body, own in zip(bodies, spans, strict=True):
-            body, runs = body.as_py(), merged(own.as_py() or [])
+            if not own.is_valid:
+                out.append(None)
+                continue
+            body, runs = body.as_py(), merged(own.as_py())
             starts, ends = [0, *(e for _, e in runs)], [*(s for s, _ in runs), len(body)]
             kept = b"".join(body[s:e] for s, e in zip(starts, ends, strict=True))
             out.append({"kept": kept, "removed": len(body) - len(kept), "runs": len(runs)})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("runs", pa.int64())]))
 
-    return of(body, spans)
+    # Texts that keep all their bytes do not go to Python.
+    cut = of(F.when(spans.isNotNull(), body), spans)
+    return F.struct(F.coalesce(cut["kept"], body).alias("kept"), *[F.coalesce(cut[c], F.lit(0)).cast("long").alias(c) for c in ("removed", "runs")])
 
 
 def whole_characters(kept: Column) -> Column:
