@@ -163,9 +163,10 @@ def stage_wat_files(spark: SparkSession, root: str, crawl: str | None = None, n:
     ``crawl`` defaults to the crawl with the most WAT lines. The archives
     are rendered as files from the WAT record table under a fresh folder,
     and staged into ``<that folder>/staged`` + ``target_dir``; the result is
-    the plan's ``path, target, status`` after the copies.
+    the plan's ``path, target, status`` after the copies. Prints how many
+    files are there now and how many failed.
     """
-    from crawltally.plans.common import work_dir
+    from crawltally.plans.common import materialize, work_dir
     from crawltally.sinks.staging import copy_archives, staging_plan
     from crawltally.sources.warc_files import write_warc_files
 
@@ -180,22 +181,8 @@ def stage_wat_files(spark: SparkSession, root: str, crawl: str | None = None, n:
     wanted = plan.filter(F.col("status") == "copied").select(F.col("path").alias("archive_path"))
     sources = s.table("wat_records").join(wanted, "archive_path", "left_semi")
     write_warc_files(sources, f"{base}/source").write.format("noop").mode("overwrite").save()
-    return copy_archives(plan, f"{base}/source", f"{base}/staged")
-
-
-def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """Records read from archive files: the study's WET and WAT records are
-    written as gzip archive files (one member per record) under a fresh
-    folder, then every listed archive is streamed back through the file
-    reader and parsed; the result has the columns of ``read_archives``."""
-    from crawltally.plans.common import work_dir
-    from crawltally.sources.warc_files import read_warc_files, write_warc_files
-
-    s = study(spark, root)
-    files = work_dir(spark, "archives")
-    write_warc_files(s.table("wet_records"), files).write.format("noop").mode("overwrite").save()
-    write_warc_files(s.table("wat_records"), files).write.format("noop").mode("overwrite").save()
-    # Each distinct listed path is read once and its records numbered in
-    # order, so there are no copies to merge and no payload is shuffled.
-    records = read_warc_files(_listed_paths(s), root=files)
-    return A.parse_records(records)
+    # Stored: reading the result again must not copy again.
+    done = materialize(copy_archives(plan, f"{base}/source", f"{base}/staged"), "staged")
+    totals = done.agg(F.count_if(F.col("status") != "failed").alias("staged"), F.count_if(F.col("status") == "failed").alias("failed")).first()
+    print(f"staged WAT files: {totals['staged']} succeeded, {totals['failed']} failed")
+    return done

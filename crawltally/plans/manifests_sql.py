@@ -150,8 +150,6 @@ SELECT archive_path, record_idx,
 FROM recs
 """
 
-READ_ARCHIVE_FILES_SQL = READ_ARCHIVES_SQL
-
 STAGE_WAT_FILES_SQL = MANIFEST_CTES + """,
 busiest AS (SELECT crawl_id FROM lines WHERE kind = 'wat' GROUP BY crawl_id ORDER BY count(*) DESC, crawl_id LIMIT 1),
 cand AS (

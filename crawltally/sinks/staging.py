@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crawltally.sources.manifests import strip_blank
-from crawltally.sources.warc_files import open_archive
+from crawltally.sources.warc_files import new_file, open_archive
 
 
 def staging_plan(
@@ -71,13 +71,10 @@ def copy_archives(plan: DataFrame, source_root: str, target_root: str, tasks: in
                 if status != "copied":
                     out.append(status)
                     continue
-                dest = os.path.join(target_root, target.lstrip("/"))
-                part = dest + ".part"
                 try:
-                    os.makedirs(os.path.dirname(dest), exist_ok=True)
-                    with open_archive(os.path.join(source_root, path)) as src, open(part, "wb") as fh:
-                        shutil.copyfileobj(src, fh, 1 << 20)
-                    os.replace(part, dest)
+                    with open_archive(os.path.join(source_root, path)) as src, \
+                            new_file(os.path.join(target_root, target.lstrip("/"))) as copied:
+                        shutil.copyfileobj(src, copied, 1 << 20)
                     out.append("copied")
                 except OSError:
                     out.append("failed")

@@ -3,7 +3,8 @@
 A study folder holds one Parquet dataset per input table, named
 ``<table>.parquet``: the crawl catalogue, the manifest lines, the WET and WAT
 archive records, the topic terms, the keyword dictionary lines, the run
-ledger, detail lines of an earlier label run and the staging listing.
+ledger, detail lines of an earlier label run, the staging listing and the
+files as the crawl's host serves them.
 Reading is lazy; Spark prunes columns and pushes filters into each scan.
 """
 
@@ -24,6 +25,7 @@ INPUT_TABLES = (
     "run_ledger",
     "label_count_lines",
     "staged_listing",
+    "crawl_files",
 )
 
 

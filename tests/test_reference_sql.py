@@ -74,7 +74,6 @@ CASES = {
     "first_rows": (MP.first_rows, MS.FIRST_ROWS_SQL),
     "retry_manifest": (MP.retry_manifest, MS.RETRY_MANIFEST_SQL),
     "read_archives": (MP.read_archives, MS.READ_ARCHIVES_SQL),
-    "read_archive_files": (MP.read_archive_files, MS.READ_ARCHIVE_FILES_SQL),
     "stage_wat_files": (MP.stage_wat_files, MS.STAGE_WAT_FILES_SQL),
     "write_report_tsv": (ST.write_report_tsv, WS.WRITE_REPORT_TSV_SQL),
     "read_wat_lines": (WP.read_wat_lines, WS.READ_WAT_LINES_SQL),
