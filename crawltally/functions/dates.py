@@ -29,3 +29,12 @@ def date_part_columns(warc_date: Column | str) -> list[Column]:
         F.month(d).cast("int").alias("month"),
         F.dayofmonth(d).cast("int").alias("day"),
     ]
+
+
+def capture_time(date: Column | str) -> Column:
+    """A ``WARC-Date`` as an instant, in UTC unless it has an offset; null
+    without a valid date and time of day."""
+    d = F.col(date) if isinstance(date, str) else date
+    full = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?([Zz]|[+-][0-9]{2}:?[0-9]{2})?$")
+    zoned = F.when(d.rlike(r"([Zz]|[+-][0-9]{2}:?[0-9]{2})$"), F.regexp_replace(F.upper(d), r"([0-9]{2})([0-9]{2})$", "$1:$2")).otherwise(F.concat(d, F.lit("Z")))
+    return F.when(full, F.upper(zoned).try_cast("timestamp"))

@@ -19,7 +19,7 @@ from crawltally.operators.reports import MONTHS
 from crawltally.plans.common import materialize, study, topics_of, work_dir
 from crawltally.sinks.tables import exists
 from crawltally.sources.dictionary import read_dictionary
-from crawltally.sources.tables import table_path
+from crawltally.sources.tables import Study, table_path
 from crawltally.streaming import operators as SO
 from crawltally.streaming.runner import run_append, run_complete, run_each_batch, table_stream, use_rocksdb_state
 
@@ -110,6 +110,47 @@ def page_join(spark: SparkSession, root: str, wet_source: str | None = None, wat
     return spark.read.parquet(out).select(*cols)
 
 
+def feed_by_crawl(s: Study, folder: str) -> int:
+    """Write the study's WET and WAT records into ``folder`` as a feed for a
+    stream, one crawl after the other by id; returns the number of crawls.
+
+    Only a backlog needs this: were crawls mixed, the newest would move the
+    watermark past the pages of all others. Files of archives that arrive
+    crawl by crawl can be streamed where they are.
+    """
+    columns = ["archive_path", "record_idx", "header_text", F.col("payload").cast("binary").alias("payload")]
+    wet = s.wet_records.select(F.lit("wet").alias("kind"), *columns)
+    wat = s.wat_records.select(F.lit("wat").alias("kind"), *columns)
+    crawl = F.split_part("archive_path", F.lit("/"), F.lit(2))
+    names = sorted(r[0] for r in wet.select(crawl).union(wat.select(crawl)).distinct().collect())  # one row per crawl
+    for name in names:
+        own = F.col("archive_path").startswith(f"crawl-data/{name}/") if name else ~F.col("archive_path").startswith("crawl-data/")
+        wet.where(own).unionByName(wat.where(own)).write.mode("append").parquet(folder)
+    return len(names)
+
+
+def page_join_bounded(spark: SparkSession, root: str, feed: str | None = None, folder: str | None = None,
+                      max_files: int | None = None, crawls_at_once: int = 3) -> DataFrame:
+    """Mentioned pages joined to their metadata as a feed of records arrives,
+    forgetting pages once their captures lie 60 days back.
+
+    ``feed`` is a folder of record files in order of their crawls; without it
+    the study's tables are laid out as one, and read some crawls at a time.
+    """
+    use_rocksdb_state(spark)
+    s = study(spark, root)
+    topics = topics_of(s)
+    out, ckpt, base = _dirs(spark, "stream-bounded-join", folder)
+    if feed is None:
+        feed = f"{base}/feed"
+        steps = -(-feed_by_crawl(s, feed) // crawls_at_once)
+        max_files = max_files or -(-len(spark.read.parquet(feed).inputFiles()) // max(steps, 1))
+    sides = [table_stream(spark, feed, max_files) for _ in range(2)]
+    joined = SO.bounded_page_join(*sides, topics)
+    run_append(joined, out, ckpt)
+    return spark.read.schema(joined.schema).parquet(out)
+
+
 def archive_arrivals(spark: SparkSession, root: str, source: str | None = None, folder: str | None = None,
                      max_files: int | None = None) -> DataFrame:
     """Ingest WET archives as their manifest lines arrive, each file once.

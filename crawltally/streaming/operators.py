@@ -8,7 +8,7 @@ streaming DataFrames unchanged; what a stream adds is state:
 * counts are running aggregations (complete output mode), or, for the
   event-time variant, windows closed by a watermark (append mode);
 * the page join is a stream-stream join that keeps both sides in state
-  until their partner arrives.
+  until their partner arrives, or, in its bounded form, until none can come.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawltally.functions.counting import counted
-from crawltally.functions.dates import date_part_columns
+from crawltally.functions.dates import capture_time, date_part_columns
+from crawltally.functions.headers import header_value
 from crawltally.operators import labels as L
 from crawltally.operators import metadata as W
 from crawltally.operators.joins import join_pages
@@ -104,6 +105,35 @@ def page_join_stream(wet_stream: DataFrame, wat_stream: DataFrame, topics: dict)
     return join_pages(mentions, metadata)
 
 
+def bounded_page_join(records: DataFrame, again: DataFrame, topics: dict, delay: str = "60 days", apart: str = "1 day") -> DataFrame:
+    """The page join of an endless stream of records, in bounded state.
+
+    ``records`` and ``again`` are the same feed of WET and WAT records (with a
+    column ``kind``) read twice, so both sides always stand at the same place.
+    Two records of a page are captured at most ``apart``, which tells Spark
+    how long a stored row can still find a partner: once the newest captures
+    are ``delay`` ahead of that, the row is dropped. Records without a capture
+    time take no part; those older than ``delay`` when they arrive may be left out.
+    """
+
+    def timed(rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(F.col(time).isNotNull()).withWatermark(time, delay).dropDuplicatesWithinWatermark(RECORD_KEY).drop(*RECORD_KEY)
+
+    parsed = parse_records(records.where("kind = 'wet'"))
+    kept = [*RECORD_KEY, "refers_to", "year", "month", "day", "mentioned_at"]
+    pages = parsed.where(is_conversion(parsed)).select(
+        *kept[:3], *date_part_columns("warc_date"), capture_time("warc_date").alias("mentioned_at"), lowered_text("payload").alias("text"))
+    mentions = timed(counted(pages, F.col("text"), topics, kept).where(any_mention(list(topics))), "mentioned_at")
+
+    texts = again.where("kind = 'wat'").withColumn("payload", F.col("payload").cast("string"))
+    dated = texts.withColumn("described_at", capture_time(header_value("header_text", "WARC-Date")))
+    metadata = timed(W.metadata_columns(W._responses(W.parse_wat(dated, ("described_at",)))), "described_at")
+    metadata = metadata.select(F.col("refers_to").alias("described"), "described_at", "title", "uri", "host", "path")
+    near = F.col("described_at").between(F.col("mentioned_at") - F.expr(f"interval {apart}"), F.col("mentioned_at") + F.expr(f"interval {apart}"))
+    joined = mentions.join(metadata, (F.col("refers_to") == F.col("described")) & near)
+    return joined.select("refers_to", "year", "month", "day", *topics, "title", "uri", "host", "path")
+
+
 def new_paths(lines_stream: DataFrame, kind: str = "wet") -> DataFrame:
     """Trimmed non-blank manifest paths of ``kind``, each path once however
     often or late it is listed (the seen paths live in streaming state)."""

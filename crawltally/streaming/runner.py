@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -65,9 +66,9 @@ def run_complete(df: DataFrame, out: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def run_append(df: DataFrame, out: str, checkpoint: str) -> None:
+def run_append(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Run an append-mode stream into a Parquet file sink until the
-    available input is consumed."""
+    available input is consumed; returns the ended query with its progress."""
     q = (
         df.writeStream.outputMode("append")
         .format("parquet")
@@ -77,6 +78,7 @@ def run_append(df: DataFrame, out: str, checkpoint: str) -> None:
         .start()
     )
     q.awaitTermination()
+    return q
 
 
 def run_each_batch(df: DataFrame, handle, checkpoint: str) -> None:

@@ -1,11 +1,14 @@
 """Ingest ranges, ledgers, resuming and streaming against straightforward versions."""
 
+import datetime as dt
+import json
 import os
 import shutil
 import tempfile
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from crawltally.plans import streams as SP
 from crawltally.plans import studies as ST
 from crawltally.sinks import ledger as LG
 from crawltally.sinks.tables import read_batches, replace_ranges, stored_ranges
+from crawltally.streaming import operators as SO
+from crawltally.streaming.runner import run_append, table_stream
 
 
 def test_concat_and_sample_match_list_slicing(spark, sf001):
@@ -166,8 +171,6 @@ def test_stream_label_detail_equals_batch(spark, sf001):
 
 
 def _wet_file(path, rows):
-    import pyarrow as pa
-
     # Made-up conversion records: (archive path, index, capture date, text).
     data = {"archive_path": [], "record_idx": [], "header_text": [], "payload": []}
     for ap, idx, date, text in rows:
@@ -200,3 +203,75 @@ def test_watermark_drops_late_captures(spark, sf001):
     # capture of 12 Jan arrives two batches after its day closed and is
     # dropped (late rows are checked against the previous batch's watermark).
     assert solar == {"2024-01-10": 1, "2024-01-11": 1}
+
+
+def _capture_time(record):
+    """A record's WARC-Date in seconds, or None without a valid date and time of day."""
+    value = brute.header(record["header_text"], "WARC-Date") or ""
+    if len(value) < 16:
+        return None
+    try:
+        at = dt.datetime.fromisoformat(value)
+    except ValueError:
+        return None
+    return (at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).timestamp()
+
+
+def test_bounded_join_lacks_late_pages_only(spark, data_dir):
+    root, day = os.path.join(data_dir, "sf0.001"), 86400
+    tables = [brute.distinct_records(root, t) for t in ("wet_records", "wat_records")]
+    newest, last = {}, 0
+    for crawl, at in sorted((key[0].split("/")[1], _capture_time(r) or 0) for t in tables for key, r in t.items()):
+        last = newest[crawl] = max(last, at)
+    allowed, required = Counter(), Counter()
+    topics = list(brute.topics(root))
+    for key, m in brute.mentions(root).items():
+        for other, w in brute.metadata(root).items():
+            if m["refers_to"] is None or m["refers_to"] != w["refers_to"] or not any(m[t] for t in topics):
+                continue
+            times = [(_capture_time(t[k]), newest[k[0].split("/")[1]]) for t, k in zip(tables, (key, other), strict=True)]
+            if None in (times[0][0], times[1][0]) or abs(times[0][0] - times[1][0]) > day:
+                continue
+            row = (*(v for k, v in m.items() if k != "warc_id"), *(w[k] for k in ("title", "uri", "host", "path")))
+            allowed[row] += 1
+            required[row] += all(at >= latest - 60 * day for at, latest in times)
+    got = Counter(tuple(r) for r in SP.page_join_bounded(spark, root).collect())
+    assert got <= allowed and required <= got and required
+
+
+def _feed_file(path, pages, order):
+    """Made-up records of one crawl, as a feed: (number, capture time of the text, of its metadata); None: not in this file."""
+    rows = []
+    for n, text_at, json_at in pages:
+        for kind, at in (("wet", text_at), ("wat", json_at)):
+            if at:
+                body = b"solar" if kind == "wet" else json.dumps({"Envelope": {"Payload-Metadata": {"HTTP-Response-Metadata": {}}}}).encode()
+                rows.append({"kind": kind, "archive_path": kind, "record_idx": n, "payload": body, "header_text":
+                             f"WARC/1.0\r\nWARC-Type: {'conversion' if kind == 'wet' else 'metadata'}\r\nWARC-Date: {at}\r\n"
+                             f"WARC-Refers-To: page {n}\r\nContent-Length: {len(body)}\r\n"})
+    schema = pa.schema([("kind", pa.string()), ("archive_path", pa.string()), ("record_idx", pa.int32()), ("payload", pa.binary()), ("header_text", pa.string())])
+    pq.write_table(pa.Table.from_pylist(rows + rows[:1], schema=schema), path)  # one record twice
+    os.utime(path, (1_000_000_000 + order, 1_000_000_000 + order))
+
+
+def test_bounded_join_forgets_and_resumes(spark, sf001, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    lonely = [(n, "2024-01-05T10:00:00Z", None) for n in range(100, 150)]
+    _feed_file(feed / "a.parquet", [(1, "2024-01-05T10:00:00Z", None), (2, "2024-01-05T10:00:00", "2024-01-06T10:00:00Z"),
+                                    (3, "2024-01-05T10:00:00Z", "2024-01-06T10:00:01Z"), (4, "2024-01-05", "2024-01-05T10:00:00Z"), *lonely], 1)
+    job = str(tmp_path / "job")
+
+    def run():
+        return sorted(r.refers_to for r in SP.page_join_bounded(spark, sf001, str(feed), job, max_files=1).collect())
+
+    assert run() == ["page 2"]
+    _feed_file(feed / "b.parquet", [(1, None, "2024-01-05T09:00:00-05:00"), (2, None, "2024-01-06T10:00:00Z"), (5, "2024-06-01T00:00:00Z", None)], 2)
+    assert run() == ["page 1", "page 2"]  # from the stored state; nothing twice
+    _feed_file(feed / "c.parquet", [(5, None, "2024-06-01T12:00:00Z"), (6, "2024-06-02T00:00:00Z", None)], 3)
+    assert run() == ["page 1", "page 2", "page 5"]
+
+    sides = [table_stream(spark, str(feed), 1) for _ in range(2)]
+    ended = run_append(SO.bounded_page_join(*sides, {"solar": ["solar"]}), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    stored = [sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in ended.recentProgress if p["stateOperators"]]
+    assert max(stored) > 100 and stored[-1] < 20
