@@ -39,23 +39,13 @@ from crawltally.sinks import ledger as LG
 from crawltally.sinks.tables import BATCH, read_batches, replace_ranges
 from crawltally.sources.archives import RECORD_KEY, parse_records
 from crawltally.sources.manifests import concat_manifests
-from crawltally.sources.tables import Study
+from crawltally.sources.tables import Sample, Study
 
 MENTION_COLS = ["batch_id", "warc_id", "refers_to", "year", "month", "day"]
 METADATA_COLS = ["batch_id", "warc_id", "refers_to", "title", "uri", "host", "path"]
 FINAL_COLS = ["batch_id", "refers_to", "year", "month", "day"]
 
 
-@dataclass(frozen=True)
-class Sample:
-    """A systematic sample of manifest positions cut into ranges."""
-
-    first: int = 0
-    last: int | None = None
-    step: int = 1
-    width: int = 10
-
-
 @dataclass
 class IngestResult:
     table: str
@@ -156,7 +146,7 @@ def ingest_mentions(
     params = LG.params_text(sample.first, sample.step, sample.width, topics)
     LG.check_params(spark, f"{out}/ledger", params)
     paths = sampled_paths(s, sample, ranges)
-    records = materialize(mention_records(s, topics, paths), "mention-records")
+    records = materialize(mention_records(s.of_ranges(paths, sample), topics, paths), "mention-records")
     return _finish(
         range_stats(records, paths, topics), file_failures(records, paths, "wet"),
         mention_rows(records, topics), out, params, "wet", max_rows,
@@ -186,7 +176,7 @@ def ingest_metadata(
     params = LG.params_text(sample.first, sample.step, sample.width, None)
     LG.check_params(spark, f"{out}/ledger", params)
     paths = sampled_paths(s, sample, ranges).withColumn("wat_path", wat_path_of("archive_path"))
-    records = materialize(metadata_records(s, paths), "metadata-records")
+    records = materialize(metadata_records(s.of_ranges(paths, sample), paths), "metadata-records")
     per = records.filter("complete").groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("scanned"), F.count_if(~F.col("response")).alias("unmatched")
     )

@@ -16,6 +16,7 @@ from crawltally.operators import reports as R
 from crawltally.operators.mentions import filter_pages as _filter_pages
 from crawltally.plans import ingest as I
 from crawltally.plans.common import materialize, study, topics_of, work_dir
+from crawltally.plans.ranges import store_records
 from crawltally.sinks import ledger as LG
 from crawltally.sinks.tables import BATCH, append_batches, read_batches, write_sorted_tsv, write_tsv
 from crawltally.sources import archives as A
@@ -114,8 +115,7 @@ def append_table(spark: SparkSession, root: str, max_rows: int = 1000, width: in
     out = work_dir(spark, "append")
     sample = I.Sample(0, last, 1, width)
     paths = I.sampled_paths(s, sample)
-    records = I.mention_records(s, topics, paths)
-    rows = I.mention_rows(records, topics)
+    rows = materialize(I.mention_rows(I.mention_records(s, topics, paths), topics), "mentions")
     for a in range(0, last, width):
         append_batches(rows.filter(F.col(BATCH) == f"{a}_{a + width}"), out, max_rows=max_rows)
     return _read_mentions(spark, out, topics)
@@ -184,8 +184,9 @@ def resume_ingest(spark: SparkSession, root: str, first: int = 0, last: int = 50
 
 def ingest_all_ranges(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
     """Run the ingest one pending range per round, resuming from the ledger,
-    until no range is pending; returns the final mention table."""
-    s = study(spark, root)
+    until no range is pending; returns the final mention table. The records
+    are stored by range first, so that a round reads its own range only."""
+    s = store_records(study(spark, root), work_dir(spark, "records"), width, kinds=("wet",))
     topics = topics_of(s)
     out = work_dir(spark, "all-ranges")
     sample = I.Sample(0, None, 1, width)
@@ -243,7 +244,7 @@ def analyze_labels(spark: SparkSession, root: str) -> DataFrame:
     s = study(spark, root)
     entries = _entries(s)
     labelled = L.label_pages(W.extract_profiles(s.wat_records), entries)
-    report = L.label_report(labelled, "report")
+    report = materialize(L.label_report(labelled, "report"), "label-report")
     out = work_dir(spark, "labels")
     detail = report.filter(F.col("report") == "detail")
     write_tsv(detail, f"{out}/detail", ["label", "country", "language", "pages"])

@@ -61,6 +61,19 @@ def manifest_paths(lines: DataFrame, kinds: Sequence[str] = ("wet", "wat")) -> D
     )
 
 
+def single_copies(records: DataFrame) -> DataFrame:
+    """``records`` with one of each record's copies.
+
+    Copies come with whole archives that were listed or stored twice. A scan of
+    the record keys alone finds those archives; only their payloads are shuffled.
+    """
+    keys = records.groupBy(*RECORD_KEY).count().where("count > 1")
+    # One short row per archive file, as in all lists of archives.
+    twice = F.broadcast(keys.select("archive_path").distinct())
+    return records.join(twice, "archive_path", "left_anti").unionByName(
+        records.join(twice, "archive_path", "left_semi").dropDuplicates(RECORD_KEY))
+
+
 def _all_records(wet_records: DataFrame, wat_records: DataFrame) -> DataFrame:
     cols = ["archive_path", "record_idx", "header_text"]
     return wet_records.select(*cols, F.col("payload").cast("binary").alias("payload")).unionByName(
@@ -74,7 +87,7 @@ def read_archives(paths: DataFrame, wet_records: DataFrame, wat_records: DataFra
     # One short row per archive file: broadcast, so that payloads of other files never move.
     listed = F.broadcast(paths.select("archive_path").distinct())
     records = _all_records(wet_records, wat_records).join(listed, "archive_path", "left_semi")
-    return parse_records(records).distinct()
+    return parse_records(single_copies(records))
 
 
 def record_summary(records: DataFrame) -> DataFrame:
@@ -129,7 +142,7 @@ def records_at(records: DataFrame, kind: str, positions: Sequence[int]) -> DataF
 def read_wat_lines(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, part, line_idx, line``: each record as its
     header lines, one blank line, its payload lines and two blank lines."""
-    rec = wat_records.select(*RECORD_KEY, "header_text", "payload").distinct()
+    rec = single_copies(wat_records.select(*RECORD_KEY, "header_text", "payload"))
     header = F.split(F.regexp_replace("header_text", r"\r?\n$", ""), r"\r?\n", -1)
     payload = F.split(F.col("payload"), r"\r?\n", -1)
     parts = F.concat(

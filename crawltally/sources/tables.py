@@ -11,8 +11,10 @@ Reading is lazy; Spark prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Input tables of a study, by name.
 INPUT_TABLES = (
@@ -38,6 +40,16 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A systematic sample of manifest positions cut into ranges."""
+
+    first: int = 0
+    last: int | None = None
+    step: int = 1
+    width: int = 10
+
+
 class Study:
     """Lazy access to the input tables below one folder."""
 
@@ -83,3 +95,39 @@ class Study:
     @property
     def staged_listing(self) -> DataFrame:
         return self.table("staged_listing")
+
+    def of_ranges(self, paths: DataFrame, sample: Sample) -> Study:
+        """The study for reading the archives in ``paths (batch_id, archive_path)``."""
+        return self
+
+
+class RangedStudy(Study):
+    """A study whose records are stored by range, in ranges of ``width``
+    positions: ``records/wet`` and ``records/wat``, partitioned by ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, root: str, records: str, width: int, ranges: tuple[str, ...] | None = None):
+        super().__init__(spark, root)
+        self.records, self.width, self.ranges = records, width, ranges
+
+    def stored(self, kind: str) -> DataFrame:
+        """The stored records of a kind, with their range."""
+        payload = "binary" if kind == "wet" else "string"
+        schema = f"archive_path string, record_idx int, header_text string, payload {payload}, batch_id string"
+        rows = self.spark.read.schema(schema).parquet(f"{self.records}/{kind}")
+        return rows if self.ranges is None else rows.where(F.col("batch_id").isin(*self.ranges))
+
+    @property
+    def wet_records(self) -> DataFrame:
+        return self.stored("wet").drop("batch_id")
+
+    @property
+    def wat_records(self) -> DataFrame:
+        return self.stored("wat").drop("batch_id")
+
+    def of_ranges(self, paths: DataFrame, sample: Sample) -> RangedStudy:
+        """Only the folders of these ranges are opened. A sample with other ranges
+        than the store's can want a file from any folder."""
+        if (sample.first, sample.step, sample.width) != (0, 1, self.width):
+            return self
+        ranges = tuple(r[0] for r in paths.select("batch_id").distinct().collect())  # one short row per range
+        return RangedStudy(self.spark, self.root, self.records, self.width, ranges)
