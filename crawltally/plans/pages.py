@@ -17,7 +17,7 @@ from crawltally.operators import reports as R
 from crawltally.operators import trends as T
 from crawltally.operators.metadata import extract_metadata as _extract_metadata
 from crawltally.plans.common import all_mentions, all_metadata, all_pages, study, topics_of
-from crawltally.sources.archives import RECORD_KEY, parse_records
+from crawltally.sources.archives import RECORD_KEY, parse_records, single_copies
 
 
 def count_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -41,15 +41,11 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct WET record, the payload decoded with bad bytes dropped
     and with bad bytes replaced, and whether they differ."""
     s = study(spark, root)
-    return (
-        s.wet_records.select(
-            *RECORD_KEY,
-            utf8_dropped("payload").alias("text_dropped"),
-            utf8_replaced("payload").alias("text_replaced"),
-        )
-        .withColumn("bad", F.col("text_dropped") != F.col("text_replaced"))
-        .distinct()
-    )
+    return single_copies(s.wet_records.select(*RECORD_KEY, "payload")).select(
+        *RECORD_KEY,
+        utf8_dropped("payload").alias("text_dropped"),
+        utf8_replaced("payload").alias("text_replaced"),
+    ).withColumn("bad", F.col("text_dropped") != F.col("text_replaced"))
 
 
 def extract_mentions(spark: SparkSession, root: str) -> DataFrame:
