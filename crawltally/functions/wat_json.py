@@ -23,7 +23,7 @@ CORRUPT = "_corrupt"
 ENVELOPE_SCHEMA = (
     "Envelope STRUCT<"
     "`WARC-Header-Metadata`: STRUCT<`WARC-Type`: STRING, `WARC-Record-ID`: VARIANT, "
-    "`WARC-Target-URI`: STRING, `WARC-Date`: STRING, `WARC-Concurrent-To`: STRING>, "
+    "`WARC-Target-URI`: VARIANT, `WARC-Date`: STRING, `WARC-Concurrent-To`: STRING>, "
     "`Payload-Metadata`: STRUCT<"
     "`HTTP-Response-Metadata`: STRUCT<"
     "Headers: STRUCT<`Content-Language`: STRING>, "
@@ -50,19 +50,24 @@ def parse_envelope(payload: Column | str) -> Column:
     return F.from_json(_c(payload), ENVELOPE_SCHEMA, PARSER)
 
 
-def is_json_object(payload: Column | str, parsed: Column) -> Column:
-    """Whether the payload is one well-formed JSON object, given its parse.
+def is_json(payload: Column | str) -> Column:
+    """Whether the payload is one well-formed JSON value of any type.
 
-    The parser stops at the end of the object; as the only element of an
-    array, an object with text after it is no longer well-formed.
+    The parser stops at the end of a value; as the only element of an array, a
+    value with text after it is no longer well-formed.
     """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _c(payload), F.lit("]"))) == 1, F.lit(False))
+
+
+def is_json_object(payload: Column | str, parsed: Column) -> Column:
+    """Whether the payload is one well-formed JSON object, given its parse."""
     p = _c(payload)
     # The envelope parse also fails on values of another type: parse again without types.
     any_object = F.json_object_keys(p).isNotNull() & F.from_json(p, f"`-` VARIANT, {CORRUPT} STRING", PARSER)[CORRUPT].isNull()
     return (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[CORRUPT].isNotNull() & ~any_object, F.lit(False))
-        .otherwise(F.coalesce(F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1, F.lit(False)))
+        .otherwise(is_json(p))
     )
 
 
@@ -94,6 +99,10 @@ def record_id_of(parsed: Column) -> Column:
     return string_or_null(parsed["Envelope"]["WARC-Header-Metadata"]["WARC-Record-ID"])
 
 
+def uri_of(parsed: Column) -> Column:
+    return string_or_null(parsed["Envelope"]["WARC-Header-Metadata"]["WARC-Target-URI"])
+
+
 def warc_header(parsed: Column, field: str) -> Column:
     return parsed["Envelope"]["WARC-Header-Metadata"][field]
 

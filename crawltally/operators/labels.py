@@ -126,7 +126,7 @@ def line_outcome(line: Column, j: Column, entries: Dictionary) -> Column:
     """The outcome of one WAT line (see ``LINE_OUTCOMES``), given its parse."""
     valid = wj.is_json_object(line, j)
     header = j["Envelope"]["WARC-Header-Metadata"]
-    uri = F.lower(F.coalesce(wj.warc_header(j, "WARC-Target-URI"), F.lit("")))
+    uri = F.lower(F.coalesce(wj.uri_of(j), F.lit("")))
     title = F.lower(F.coalesce(wj.title_of(j), F.lit("")))
     label = label_expression([uri, title], entries)
     return (

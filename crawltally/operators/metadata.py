@@ -59,7 +59,7 @@ def keep_responses(wat_records: DataFrame) -> DataFrame:
 def metadata_columns(parsed: DataFrame) -> DataFrame:
     """Project parsed response records to ``title, uri, host, path``."""
     j = F.col(PARSED)
-    uri = wj.warc_header(j, "WARC-Target-URI")
+    uri = wj.uri_of(j)
     return parsed.select(
         *[c for c in parsed.columns if c not in ("payload", PARSED, "valid", "header_uri", "complete")],
         wj.title_of(j).alias("title"),
@@ -89,7 +89,7 @@ def extract_profiles(wat_records: DataFrame, keep_refers_to: bool = False) -> Da
     extra = ["refers_to"] if keep_refers_to else []
     return typed.select(
         *RECORD_KEY,
-        F.coalesce(wj.warc_header(j, "WARC-Target-URI"), F.lit("")).alias("uri"),
+        F.coalesce(wj.uri_of(j), F.lit("")).alias("uri"),
         F.coalesce(wj.title_of(j), F.lit("")).alias("title"),
         wj.content_language_of(j).alias("content_language"),
         wj.detected_language_of(j).alias("detected_language"),
@@ -138,9 +138,10 @@ def normalize_languages(wat_records: DataFrame) -> DataFrame:
 
 def with_cld2_languages(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, languages``: names from the first
-    ``languages-cld2`` metadata entry of every valid JSON record."""
+    ``languages-cld2`` metadata entry of every valid JSON record; null for
+    records of another form."""
     j = F.col(PARSED)
-    parsed = parse_wat(wat_records).filter(F.col("valid"))
+    parsed = parse_wat(wat_records).filter(wj.is_json("payload"))
     cld2 = wj.parse_cld2(wj.cld2_value_of(j))
     return parsed.select(
         *RECORD_KEY, F.transform(cld2["languages"], lambda x: x["name"]).alias("languages")
@@ -148,9 +149,10 @@ def with_cld2_languages(wat_records: DataFrame) -> DataFrame:
 
 
 def with_envelope_id(wat_records: DataFrame) -> DataFrame:
-    """``archive_path, record_idx, envelope_id, refers_to`` of valid JSON records."""
+    """``archive_path, record_idx, envelope_id, refers_to`` of valid JSON records
+    of any type."""
     j = F.col(PARSED)
-    parsed = parse_wat(wat_records).filter(F.col("valid"))
+    parsed = parse_wat(wat_records).filter(wj.is_json("payload"))
     return parsed.select(
         *RECORD_KEY, wj.record_id_of(j).alias("envelope_id"), "refers_to"
     ).distinct()

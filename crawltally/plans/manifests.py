@@ -108,10 +108,8 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl and kind: files listed, read fully, partly or not at all,
     and the complete records read."""
     s = study(spark, root)
-    paths = A.manifest_paths(s.manifest_lines).join(
-        s.manifest_lines.select(MF.strip_blank(F.col("path")).alias("archive_path"), "crawl_id").dropDuplicates(["archive_path"]),
-        "archive_path",
-    )
+    listed = s.manifest_lines.where(F.col("kind").isin("wet", "wat"))
+    paths = listed.select("crawl_id", "kind", MF.strip_blank(F.col("path")).alias("archive_path")).where("archive_path <> ''").distinct()
     st = A.archive_status(paths, _all_records(s))
     return st.groupBy("crawl_id", "kind").agg(
         F.count(F.lit(1)).cast("long").alias("listed"),

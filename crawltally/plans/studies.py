@@ -200,19 +200,34 @@ def ingest_all_ranges(spark: SparkSession, root: str, width: int = 10) -> DataFr
     return _read_mentions(spark, f"{out}/table", topics)
 
 
-def scripted_crawl_study(spark: SparkSession, root: str, step: int = 3, width: int = 1_000_000) -> DataFrame:
+def scripted_crawl_study(spark: SparkSession, root: str, step: int = 3, width: int = 1_000_000, folder: str | None = None) -> DataFrame:
     """The four scripted steps over one systematic sample: ingest WET, ingest
-    WAT, build the final table, report monthly topic pages. Each step is its
-    own restartable run over stored tables; elapsed times are printed."""
+    WAT, build the final table, report monthly topic pages. Elapsed times are
+    printed. A run that stopped goes on in its ``folder`` with the ranges that
+    each step's ledger lacks."""
     s = study(spark, root)
     topics = topics_of(s)
-    out = work_dir(spark, "scripted")
+    out = folder or work_dir(spark, "scripted")
     sample = I.Sample(0, None, step, width)
-    m = I.timed("ingest WET", I.ingest_mentions, spark, s, f"{out}/mentions", topics, sample)
-    w = I.timed("ingest WAT", I.ingest_metadata, spark, s, f"{out}/metadata", sample)
-    I.timed("build final table", I.build_final_table, spark, m.table, w.table, f"{out}/final",
-            [r[BATCH] for r in w.ranges])
-    final = _read_final(spark, f"{out}/final", list(topics))
+
+    def pending(part: str) -> DataFrame | None:
+        ranges = _pending(s, sample, LG.read_ledger(spark, f"{out}/{part}/ledger").select(BATCH))
+        return ranges if ranges.limit(1).collect() else None
+
+    def ingest(part: str, run) -> None:
+        if (ranges := pending(part)) is not None:
+            run(ranges)
+
+    def build(ranges: DataFrame) -> None:
+        names = [r[BATCH] for r in ranges.collect()]  # one short row per range
+        I.build_final_table(spark, f"{out}/mentions/table", f"{out}/metadata/table", f"{out}/final/table", names)
+        counts = ranges.select(BATCH, F.lit(0).alias("scanned"), F.lit(0).alias("unmatched"))
+        LG.record_batches(counts, f"{out}/final/ledger", LG.params_text(0, step, width, topics), "final")
+
+    I.timed("ingest WET", ingest, "mentions", lambda r: I.ingest_mentions(spark, s, f"{out}/mentions", topics, sample, r))
+    I.timed("ingest WAT", ingest, "metadata", lambda r: I.ingest_metadata(spark, s, f"{out}/metadata", sample, r))
+    I.timed("build final table", ingest, "final", build)
+    final = _read_final(spark, f"{out}/final/table", list(topics))
     return I.timed("report months", lambda: materialize(R.pages_by_month(final, list(topics), 1), "months"))
 
 

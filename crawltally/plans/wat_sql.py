@@ -201,7 +201,7 @@ WITH wat AS (
 )
 SELECT archive_path, record_idx, {_json_text('$.Envelope."WARC-Header-Metadata"."WARC-Record-ID"')} AS envelope_id,
        {header_sql('WARC-Refers-To')} AS refers_to
-FROM wat WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+FROM wat WHERE json_valid(payload)
 """
 
 WRITE_REPORT_TSV_SQL = LABEL_DETAIL_SQL
@@ -276,7 +276,7 @@ WITH_CLD2_LANGUAGES_SQL = f"""
 WITH wat AS (
   SELECT DISTINCT ON (archive_path, record_idx) archive_path, record_idx, payload FROM wat_records
 ),
-valid AS (SELECT * FROM wat WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+valid AS (SELECT * FROM wat WHERE json_valid(payload)),
 entry AS (
   SELECT archive_path, record_idx,
          CASE WHEN json_type(payload, '{_P_RECORDS}') = 'ARRAY' THEN
