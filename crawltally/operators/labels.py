@@ -12,9 +12,13 @@ and language.
 * ``line_stats``: the outcome of every WAT line a line-oriented job reads.
 * ``label_totals``, ``language_totals``, ``sorted_report``: roll-ups.
 
-The dictionary is configuration: it is read once and becomes one constant
+* ``label_pages_by_index``: as ``label_pages``, for dictionaries of any size.
+
+A usual dictionary is configuration: it is read once and becomes one constant
 array, so labelling is a projection over pages in the JVM with no shuffle and
-no join, whatever the number of entries.
+no join. That tests every entry on every page. A large dictionary is indexed by
+short pieces of its keywords instead; a page then meets only the entries whose
+piece it has, so its cost does not grow with the dictionary.
 """
 
 from __future__ import annotations
@@ -62,6 +66,45 @@ def label_pages(profiles: DataFrame, entries: Dictionary, use_title: bool = True
     return labelled.filter(F.col("label").isNotNull())
 
 
+#: Entries up to which testing each on every page costs less than looking them up.
+FEW_ENTRIES = 2000
+#: Characters of a keyword by which it is indexed; a shorter keyword is its own piece.
+PIECE = 4
+#: Entries of an index that every executor holds, at most; some 100 MB.
+MOST_HELD = 1_000_000
+
+
+def keyword_index(dictionary: DataFrame) -> DataFrame:
+    """``piece, priority, keyword, label``: each entry of a dictionary under that
+    piece of its keyword which the fewest entries have. Of entries with one
+    keyword, the first counts."""
+    first = dictionary.groupBy("keyword").agg(F.min(F.struct("priority", "label")).alias("entry"))
+    entries = first.where("keyword <> ''").select("keyword", "entry.*", F.explode(F.array_distinct(_pieces("keyword"))).alias("piece"))
+    shared = entries.groupBy("piece").count()
+    rarest = F.min(F.struct("count", "piece"))["piece"]
+    return entries.join(shared, "piece").groupBy("keyword", "priority", "label").agg(rarest.alias("piece")).select("piece", "priority", "keyword", "label")
+
+
+def _pieces(text: str | Column, size: int = PIECE) -> Column:
+    """All runs of ``size`` characters of a text, or the text itself if it is shorter."""
+    found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(text))
+
+
+def label_pages_by_index(profiles: DataFrame, index: DataFrame, key: Sequence[str] = ("archive_path", "record_idx")) -> DataFrame:
+    """``label_pages`` with the dictionary as a stored ``keyword_index``. ``key``
+    names the columns that tell the pages apart."""
+    sizes = sorted(r[0] for r in index.select(F.length("piece")).distinct().collect())  # at most PIECE numbers
+    if index.limit(MOST_HELD + 1).count() <= MOST_HELD:
+        index = F.broadcast(index)
+    fields = [F.lower("uri"), F.lower("title")]
+    runs = F.array_distinct(F.flatten(F.array(*[_pieces(f, n) for f in fields for n in sizes]))) if sizes else F.array(F.lit(""))
+    pages = profiles.select(F.struct("*").alias("page"), F.array(*fields).alias("texts"), F.explode(runs).alias("piece"))
+    found = pages.join(index, "piece").where(F.exists("texts", lambda t: F.contains(t, F.col("keyword"))))
+    best = found.groupBy(*[F.col(f"page.{c}").alias(c) for c in key]).agg(F.min(F.struct("priority", "label", "page")).alias("first"))
+    return best.select("first.page.*", "first.label")
+
+
 def label_urls(profiles: DataFrame, entries: Dictionary) -> DataFrame:
     return label_pages(profiles, entries, use_title=False)
 

@@ -95,8 +95,12 @@ def read_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def label_pages(spark: SparkSession, root: str) -> DataFrame:
     s = study(spark, root)
-    profiles = W.extract_profiles(s.wat_records)
-    return L.label_pages(profiles, _entries(s)).select("archive_path", "record_idx", "uri", "title", "label")
+    dictionary = _read_dictionary(s.keyword_lines)
+    if dictionary.limit(L.FEW_ENTRIES + 1).count() <= L.FEW_ENTRIES:
+        labelled = L.label_pages(W.extract_profiles(s.wat_records), L.load_dictionary(dictionary))
+    else:
+        labelled = L.label_pages_by_index(W.extract_profiles(s.wat_records), materialize(L.keyword_index(dictionary), "keywords"))
+    return labelled.select("archive_path", "record_idx", "uri", "title", "label")
 
 
 def label_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """WAT profiles, labels and the label reports against the brute-force versions."""
 
+import random
 from collections import Counter
 
 import pytest
 
 import brute
+from crawltally.operators import labels as L
+from crawltally.operators import metadata as W
+from crawltally.plans import common as C
 from crawltally.plans import wat as WP
+from pyspark.sql import functions as F
 
 ROOTS = ["sf001", "odd"]
 
@@ -89,3 +94,35 @@ def test_approx_top_hosts_bounds(spark, sf001):
     for host, pages in got.items():
         assert exact[host] > total / 200
         assert exact[host] <= pages <= exact[host] + total / 200
+
+
+def test_indexed_dictionary_gives_the_same_labels(spark, sf001):
+    """Keywords cut out of the pages themselves, short, long, repeated and hopeless ones."""
+    profiles = W.extract_profiles(C.study(spark, sf001).wat_records)
+    rng, texts = random.Random(4), [t.lower() for r in profiles.select("uri", "title").collect() for t in r if t]
+    cuts = [(t, rng.randrange(len(t)), rng.choice((1, 2, 3, 4, 5, 9, 20))) for t in rng.sample(texts, 250)]
+    entries = [(t[a: a + n], f"label {i % 9}") for i, (t, a, n) in enumerate(cuts)] + [("zq.*", "x"), ("zzzzqqqq", "x")]
+    entries = [e for e in entries if len(e[0]) > 1]  # single letters would label every page
+    rows = spark.createDataFrame([(i, *e) for i, e in enumerate(entries)], "priority int, keyword string, label string")
+    want = L.label_pages(profiles, entries).select("archive_path", "record_idx", "label")
+    index = L.keyword_index(rows)
+    got = L.label_pages_by_index(profiles, index)
+    assert got.columns == [*profiles.columns, "label"]
+    assert Counter(map(tuple, got.select("archive_path", "record_idx", "label").collect())) == Counter(map(tuple, want.collect())) != Counter()
+    assert L.label_pages_by_index(profiles, index.limit(0)).count() == 0
+
+
+def test_a_large_dictionary_costs_no_more(spark, sf001):
+    """100,000 keywords: each page meets only those with which it shares a piece."""
+    profiles = W.extract_profiles(C.study(spark, sf001).wat_records)
+    made = spark.range(100_000).select(F.col("id").alias("priority"), F.concat(F.lit("x"), F.md5(F.col("id").cast("string"))).alias("keyword"), F.lit("no").alias("label"))
+    real = spark.createDataFrame([(200_000, "www.", "site")], "priority long, keyword string, label string")
+    index = C.materialize(L.keyword_index(made.unionByName(real)), "index")
+    got = L.label_pages_by_index(profiles, index)
+    assert got.count() == L.label_pages(profiles, [("www.", "site")]).count() > 0
+
+
+def test_label_pages_with_either_way(spark, sf001, monkeypatch):
+    want = Counter(map(tuple, WP.label_pages(spark, sf001).collect()))
+    monkeypatch.setattr(L, "FEW_ENTRIES", 3)
+    assert Counter(map(tuple, WP.label_pages(spark, sf001).collect())) == want != Counter()
