@@ -30,7 +30,8 @@ from crawltally.llm.storage import stored
 
 #: Documents in a block.
 BLOCK = 32
-#: Slots in a period, roughly: shares are kept to one part in so many.
+#: Slots in a period, roughly. Weights whose ratios fit into so many slots or fewer are
+#: kept exactly, however long the mix; others to one part in so many.
 PERIOD = 1000
 #: Documents of a source that one task puts in order.
 SHARD_ROWS = 2000
@@ -100,8 +101,11 @@ def mix_sources(
     if weights is not None:
         given = F.map_from_arrays(F.array(*map(F.lit, weights)), F.array(*[F.lit(float(w)) for w in weights.values()]))
         weight = F.greatest(F.coalesce(F.try_element_at(given, F.coalesce("source.name", F.lit(""))), F.lit(0.0)), F.lit(0.0))
-    total = sizes.agg(F.sum(weight).alias("weights"), F.sum("docs").alias("all_docs"), F.count("*").alias("n"))
-    quota = F.greatest(F.lit(1), F.round(weight / F.col("weights") * F.greatest(F.lit(PERIOD), 20 * F.col("n")))).cast("int")
+    total = sizes.agg(F.sum(weight).alias("weights"), F.collect_list(weight).alias("all"), F.count("*").alias("n"))
+    exact = F.filter(F.sequence(F.lit(1), F.lit(PERIOD)), lambda p: F.forall("all", lambda w: (
+        (w > 0) & (F.abs(w / F.col("weights") * p - F.round(w / F.col("weights") * p)) < 1e-9 * p))))
+    total = total.select("weights", F.coalesce(F.get(exact, F.lit(0)), F.greatest(F.lit(PERIOD), 20 * F.col("n"))).alias("slots"))
+    quota = F.greatest(F.lit(1), F.round(weight / F.col("weights") * F.col("slots"))).cast("int")
     sizes = sizes.crossJoin(F.broadcast(total)).select("source", "docs", F.coalesce(quota, F.lit(1)).alias("quota"))
 
     # Number each source's documents without gathering a source: count its shards, then rows within.

@@ -4,10 +4,11 @@ Texts are TF-IDF vectors over words and word beginnings. A bounded sample of
 labelled documents gives the examples, and all of their terms count; how many
 documents have a term is counted over the whole corpus. The better a term tells
 the labels apart, by its chi-squared value among the examples, the more it
-weighs. Every text is compared with every example: terms that many examples have
-by a matrix product, the others by lists of the examples with a term. The nearest
-vote with their cosine similarity, next to a small vote at the overall rate, and
-are returned as evidence.
+weighs. The examples are indexed by term, in blocks of similar ones with the
+largest weight of each term. That bounds how near a block can be to a text, so
+blocks that cannot hold one of the nearest are skipped, and the result is the same
+as that of comparing all. The nearest vote with their cosine similarity, next to
+a small vote at the overall rate, and are returned as evidence.
 
 A text without any term of an example, null and empty ones included, is as near
 to all examples without terms, and gets the rate of the label among those. Null
@@ -35,6 +36,12 @@ BEGINNINGS = (4, 6, 8)
 COMMON = 0.07
 #: Texts compared at once.
 TEXTS = 128
+#: Examples in a block of the index.
+BLOCK = 64
+#: Of the blocks that can matter, how many are looked at before the bar is raised.
+STEPS = (2, 6, 1 << 30)
+#: Similarities nearer to each other than this are ties.
+SAME = 1e-6
 PRIOR_VOTE = 0.5
 EVIDENCE = 3
 
@@ -71,7 +78,7 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Index:
-    """Examples by term."""
+    """Examples by term, in blocks with the largest weight of each term."""
 
     def __init__(self, examples: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray):
         self.weights, self.size = weights, len(examples)
@@ -81,32 +88,70 @@ class Index:
         common = np.flatnonzero(np.bincount(term, minlength=len(weights)) > COMMON * self.size)
         self.row = np.full(len(weights), -1)
         self.row[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), self.size), np.float32)
         inside = self.row[term] >= 0
-        self.matrix[self.row[term[inside]], example[inside]] = weight[inside]
+        matrix = np.zeros((-(-self.size // BLOCK) * BLOCK, len(common)), np.float32)
+        matrix[example[inside], self.row[term[inside]]] = weight[inside]
+        #: The example at each place; examples that are alike share a block.
+        self.order = alike_together(matrix[: self.size])
+        matrix[: self.size] = matrix[self.order]
+        self.blocks = np.ascontiguousarray(matrix.reshape(-1, BLOCK, len(common)).transpose(0, 2, 1))
+        self.largest = self.blocks.max(axis=2).T
+        place = np.argsort(self.order)
         by = np.flatnonzero(~inside)
         by = by[np.argsort(term[by], kind="stable")]
-        self.example, self.weight = example[by], weight[by]
+        self.place, self.weight = place[example[by]], weight[by]
         self.starts = np.searchsorted(term[by], np.arange(len(weights) + 1))
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weight = (1 + np.log(counts)) * self.weights[terms]
         return weight / max(float(np.sqrt(weight @ weight)), 1e-12)
 
-    def likeness(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        """For each text's ``terms, counts``, its similarity to every example."""
+    def likeness(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[np.ndarray]:
+        """For each text's ``terms, counts``, its similarity to every example, or 0
+        for those in blocks that cannot hold one of the ``k`` nearest."""
         queries = [self.vector(*t) for t in texts]
-        dense = np.zeros((len(texts), len(self.matrix)), np.float32)
-        for line, (terms, _), query in zip(dense, texts, queries, strict=True):
+        dense = np.zeros((len(texts), len(self.largest)), np.float32)
+        found = np.zeros((len(texts), len(self.blocks) * BLOCK), np.float32)
+        rare = np.zeros_like(found)
+        for line, own, (terms, _), query in zip(dense, rare, texts, queries, strict=True):
             row = self.row[terms]
             line[row[row >= 0]] = query[row >= 0]
-        for found, (terms, _), query in zip(dense @ self.matrix, texts, queries, strict=True):
             at, of = _ranges(self.starts[terms], self.starts[terms + 1])
-            yield found + np.bincount(self.example[at], query[of] * self.weight[at], self.size)
+            own[:] = np.bincount(self.place[at], query[of] * self.weight[at], len(own))
+        rare = rare.reshape(len(texts), -1, BLOCK)
+        bound = dense @ self.largest + rare.max(axis=2)
+        bar = np.zeros(len(texts), np.float32)
+        for step in STEPS:
+            least = -np.partition(-bound, min(step, bound.shape[1]) - 1, axis=1)[:, min(step, bound.shape[1]) - 1]
+            wanted = (bound > 0) & (bound >= least[:, None]) & (bound >= bar[:, None] - 2 * SAME)
+            for b in np.flatnonzero(wanted.any(axis=0)).tolist():
+                own = np.flatnonzero(wanted[:, b])
+                found[own, b * BLOCK: (b + 1) * BLOCK] = dense[own] @ self.blocks[b] + rare[own, b]
+            bound[wanted] = 0
+            if k <= found.shape[1]:
+                bar = -np.partition(-found, k - 1, axis=1)[:, k - 1]
+        by_example = np.zeros((len(texts), self.size), np.float32)
+        by_example[:, self.order] = found[:, : self.size]
+        yield from by_example
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and similarities of the ``k`` nearest examples with any of the terms."""
-        return top(next(self.likeness([(terms, counts)])), k)
+        return top(next(self.likeness([(terms, counts)], k)), k)
+
+
+def alike_together(rows: np.ndarray) -> np.ndarray:
+    """An order of vectors in which each block holds similar ones: halves are
+    split by their likeness to one of their members until they are blocks."""
+    done, open_ = [], [np.arange(len(rows))]
+    while open_:
+        own = open_.pop()
+        if len(own) <= BLOCK:
+            done.append(own)
+            continue
+        own = own[np.argsort(-(rows[own] @ rows[own[0]]), kind="stable")]
+        half = -(-len(own) // (2 * BLOCK)) * BLOCK
+        open_ += [own[half:], own[:half]]
+    return np.concatenate(done)
 
 
 def top(likeness: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +189,7 @@ class ToxicityModel:
                 own, starts = np.unique(rows, return_index=True)
                 bags = list(zip(np.split(terms, starts[1:]), np.split(counts, starts[1:]), strict=True))
                 for i in range(0, len(own), TEXTS):
-                    for row, likeness in zip(own[i: i + TEXTS].tolist(), model.index.likeness(bags[i: i + TEXTS]), strict=True):
+                    for row, likeness in zip(own[i: i + TEXTS].tolist(), model.index.likeness(bags[i: i + TEXTS], NEIGHBOURS), strict=True):
                         out[row] = model.vote(likeness)
             near = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64())]))
             return pa.array(out, pa.struct([("score", pa.float64()), ("evidence", near)]))

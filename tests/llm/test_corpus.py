@@ -181,6 +181,14 @@ def test_sketches_estimate_and_merge(docs, spark):
     assert {len(r.s) for r in odd.where("coalesce(text, '') = ''").collect()} == {0}
 
 
+def test_mix_keeps_thirds_over_many_blocks(spark):
+    """Shares that no decimal writes out: still within one block after 90,000."""
+    many = spark.range(90_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"))
+    order = mixing.mix_sources(many, {"a": 1 / 3, "b": 2 / 3}, block=1).select("mix_position", "source").toPandas().sort_values("mix_position")
+    ones = np.cumsum(order["source"].to_numpy() == "a")
+    assert np.abs(ones - np.arange(1, 90_001) / 3).max() < 1
+
+
 def test_mix_of_many_sources(spark):
     many = spark.range(9000).selectExpr("id as doc_id", "'t' as text", "concat('host', id % 1500) as source")
     period = mixing._period(many.groupBy(F.struct(F.col("source").alias("name")).alias("source")).agg(F.lit(20).alias("quota")))
@@ -265,6 +273,21 @@ def test_toxicity_learns_from_few_examples(spark):
     assert all(len(r.found.evidence) == toxicity.EVIDENCE for r in found)
 
 
+def test_blocks_of_examples_are_skipped_without_loss():
+    """Three kinds of examples: a text of one kind is compared with few others."""
+    rng = np.random.default_rng(4)
+    examples = [(np.unique(rng.integers(0, 60, 30) + 100 * (i % 3)), None) for i in range(600)]
+    examples = [(t, rng.integers(1, 4, len(t))) for t, _ in examples]
+    index = toxicity.Index(examples, rng.uniform(1, 5, 300))
+    dense = np.zeros((600, 300))
+    for i, e in enumerate(examples):
+        dense[i, e[0]] = index.vector(*e)
+    for (t, c), found in zip(examples, index.likeness(examples, 5), strict=True):
+        query = np.zeros(300)
+        query[t] = index.vector(t, c)
+        assert np.allclose(np.sort(found)[-5:], np.sort(dense @ query)[-5:], atol=1e-6) and (found > 0).sum() <= 320
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(2)
     examples = [(np.sort(rng.choice(40, rng.integers(0, 6), replace=False)), None) for _ in range(300)]
