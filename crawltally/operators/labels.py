@@ -183,8 +183,16 @@ def line_outcome(line: Column, j: Column, entries: Dictionary) -> Column:
 
 
 def line_stats(lines: DataFrame, entries: Dictionary) -> DataFrame:
-    """``outcome, lines``: every outcome (zero-filled) plus ``read``."""
-    outcome = with_line_parse(lines.select("line")).select(line_outcome(F.col("line"), F.col("_j"), entries).alias("o"))
-    agg = outcome.agg(F.count(F.lit(1)).alias("read"), *[F.count_if(F.col("o") == k).alias(k) for k in LINE_OUTCOMES])
-    entries_ = [F.struct(F.lit(k).alias("outcome"), F.col(k).cast("long").alias("lines")) for k in ("read", *LINE_OUTCOMES)]
-    return agg.select(F.inline(F.array(*entries_)))
+    """``outcome, lines``: every outcome (zero-filled) plus ``read``.
+
+    Lines of a record's copies count once: each copy has one first blank line,
+    so a record's counts are divided by the number of those. Only counts meet
+    in a shuffle, whatever the size of the payloads."""
+    first = ((F.col("part") == "blank") & (F.col("line_idx") == 0)).alias("first")
+    parsed = with_line_parse(lines.select("archive_path", "record_idx", first, "line"))
+    outcome = parsed.select("archive_path", "record_idx", "first", line_outcome(F.col("line"), F.col("_j"), entries).alias("o"))
+    counts = [F.count(F.lit(1)).alias("read"), *[F.count_if(F.col("o") == k).alias(k) for k in LINE_OUTCOMES]]
+    records = outcome.groupBy("archive_path", "record_idx").agg(F.count_if("first").alias("copies"), *counts)
+    names = ("read", *LINE_OUTCOMES)
+    totals = records.agg(*[F.coalesce(F.sum((F.col(k) / F.col("copies")).cast("long")), F.lit(0)).alias(k) for k in names])
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(k).alias("outcome"), F.col(k).alias("lines")) for k in names])))

@@ -265,7 +265,7 @@ def analyze_labels(spark: SparkSession, root: str) -> DataFrame:
     write_tsv(detail, f"{out}/detail", ["label", "country", "language", "pages"])
     write_sorted_tsv(report.filter(F.col("report") == "label"), f"{out}/labels", ["label", "pages"], "label")
     write_sorted_tsv(report.filter(F.col("report") == "language"), f"{out}/languages", ["language", "pages"], "language")
-    counters = {r["outcome"]: r["lines"] for r in L.line_stats(A.read_wat_lines(s.wat_records), entries).collect()}
+    counters = {r["outcome"]: r["lines"] for r in L.line_stats(A.read_wat_lines(s.wat_records, copies=True), entries).collect()}
     print(f"line outcomes: {counters}")
     detail_back = read_tsv_report(spark, f"{out}/detail").select(F.lit("detail").alias("report"), "*")
     t = F.split(F.col("value"), "\t", -1)

@@ -133,7 +133,7 @@ def sorted_report(spark: SparkSession, root: str) -> DataFrame:
 
 def line_stats(spark: SparkSession, root: str) -> DataFrame:
     s = study(spark, root)
-    return L.line_stats(A.read_wat_lines(s.wat_records), _entries(s))
+    return L.line_stats(A.read_wat_lines(s.wat_records, copies=True), _entries(s))
 
 
 def read_detail_tsv(spark: SparkSession, root: str) -> DataFrame:

@@ -32,8 +32,8 @@ from crawltally.functions.text import utf8_replaced
 
 RECORD_KEY = ["archive_path", "record_idx"]
 
-#: The record type each archive kind is expected to hold.
-EXPECTED_TYPE = {"wet": "conversion", "wat": "metadata"}
+#: The record types each archive kind is expected to hold.
+EXPECTED_TYPE = {"wet": ("conversion",), "wat": ("metadata",), "warc": ("request", "response")}
 
 
 def parse_records(records: DataFrame, keep_payload: bool = True, extra: Sequence[str] = ()) -> DataFrame:
@@ -132,17 +132,19 @@ def records_at(records: DataFrame, kind: str, positions: Sequence[int]) -> DataF
         parsed.select(
             *RECORD_KEY,
             "warc_type",
-            F.coalesce(F.lower("warc_type") == F.lit(expected), F.lit(False)).alias("type_ok"),
+            F.coalesce(F.lower("warc_type").isin(*expected), F.lit(False)).alias("type_ok"),
             utf8_replaced(F.col("payload").cast("binary")).alias("payload_text"),
         )
         .distinct()
     )
 
 
-def read_wat_lines(wat_records: DataFrame) -> DataFrame:
+def read_wat_lines(wat_records: DataFrame, copies: bool = False) -> DataFrame:
     """``archive_path, record_idx, part, line_idx, line``: each record as its
-    header lines, one blank line, its payload lines and two blank lines."""
-    rec = single_copies(wat_records.select(*RECORD_KEY, "header_text", "payload"))
+    header lines, one blank line, its payload lines and two blank lines. With
+    ``copies``, a record's copies give their lines too, and nothing is shuffled."""
+    rec = wat_records.select(*RECORD_KEY, "header_text", "payload")
+    rec = rec if copies else single_copies(rec)
     header = F.split(F.regexp_replace("header_text", r"\r?\n$", ""), r"\r?\n", -1)
     payload = F.split(F.col("payload"), r"\r?\n", -1)
     parts = F.concat(

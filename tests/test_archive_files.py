@@ -14,6 +14,7 @@ import pytest
 
 from crawltally.plans import files as FP
 from crawltally.plans import manifests as MP
+from crawltally.sources.archives import records_at
 from crawltally.sources.warc_files import only_records, read_archive_files, write_warc_files
 
 
@@ -93,6 +94,14 @@ def test_reader_tries_again_where_it_failed(spark, tmp_path):
     assert [r.record_idx for r in rows] == [*range(20), None] and rows[-1].status == "ok" and log.stat().st_size == 3
 
 
+def test_records_at_places_of_warc_files(spark):
+    """Made-up records: the type tells whether a place holds a page or its request."""
+    data = b"".join(_record(b"body %d" % i).replace(b"conversion", kind) + END for i, kind in enumerate((b"warcinfo", b"Request", b"response")))
+    held = spark.createDataFrame([("a.warc.gz", bytearray(gzip.compress(data)))], "archive_path string, content binary")
+    got = records_at(only_records(read_archive_files(held)), "warc", [0, 2, 9]).collect()
+    assert sorted((r.record_idx, r.type_ok, r.payload_text) for r in got) == [(0, False, "body 0"), (2, True, "body 2")]
+
+
 def test_written_archives_read_back(spark, odd, tmp_path):
     records = MP.study(spark, odd).wet_records
     write_warc_files(records, str(tmp_path)).collect()
