@@ -1,5 +1,6 @@
 """Jobs that judge topic counts, against plain loops over whole tables."""
 
+import datetime as dt
 import math
 import os
 import re
@@ -10,7 +11,9 @@ import brute
 import pytest
 
 from crawltally.operators import wording as WD
+from crawltally.plans import common as C
 from crawltally.plans import insights as IN
+from crawltally.plans import latest as LP
 from crawltally.plans import manifests as MP
 from crawltally.plans import studies as ST
 from crawltally.plans import wat as WP
@@ -163,6 +166,25 @@ def test_lost_pages_and_places_of_html(spark, root, pages):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in IN.locate_html_pages(spark, root).collect()} == places and places
 
 
+def test_latest_pages(spark, root, pages, tmp_path):
+    topics, want, first = list(brute.topics(root)), {}, {}
+    for place, (_, m, uri) in pages.items():
+        if uri and m["year"] is not None:
+            date = dt.date(m["year"], m["month"], m["day"])
+            first[uri] = min(date, first.get(uri, date))
+            want[uri] = max((date, *place, m["refers_to"], *(m[t] for t in topics)), want.get(uri, (dt.date.min,)))
+    want = {uri: (first[uri], new[0], *new[3:]) for uri, new in want.items()}
+    folder = str(tmp_path / "latest")
+    assert {r.uri: tuple(r)[1:] for r in LP.maintain_latest_pages(spark, root, folder).collect()} == want and want
+    # Other orders, a crawl again, and a run that goes on: the same table.
+    s = C.study(spark, root)
+    crawls = sorted({k[0].split("/")[1] for k in brute.distinct_records(root, "wet_records")})[::-1]
+    LP.take_in(spark, s.wet_records, C.topics_of(s), str(tmp_path / "other"), crawls[:5])
+    latest = LP.take_in(spark, s.wet_records, C.topics_of(s), str(tmp_path / "other"), [*crawls, crawls[0]])
+    got = spark.read.parquet(latest).select("uri", "first_date", "newest.last_date", "newest.refers_to", *[f"newest.{t}" for t in topics])
+    assert {r.uri: tuple(r)[1:] for r in got.collect()} == want
+
+
 @pytest.fixture(scope="module")
 def small_study(spark, data_dir, tmp_path_factory):
     """A study folder with rows made up for the test: odd JSON values and a path that two crawls list."""
