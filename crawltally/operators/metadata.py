@@ -46,14 +46,15 @@ def parse_wat(wat_records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return parsed.withColumn("valid", wj.is_json_object("payload", F.col(PARSED)))
 
 
-def _responses(parsed: DataFrame) -> DataFrame:
+def responses(parsed: DataFrame) -> DataFrame:
+    """The parsed records that describe an HTTP response."""
     j = F.col(PARSED)
     return parsed.filter(F.col("valid") & wj.has_response_metadata("payload", j))
 
 
 def keep_responses(wat_records: DataFrame) -> DataFrame:
     """``archive_path, record_idx, warc_id, refers_to`` of response records."""
-    return _responses(parse_wat(wat_records)).select(*RECORD_KEY, "warc_id", "refers_to").distinct()
+    return responses(parse_wat(wat_records)).select(*RECORD_KEY, "warc_id", "refers_to").distinct()
 
 
 def metadata_columns(parsed: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def metadata_columns(parsed: DataFrame) -> DataFrame:
 
 def extract_metadata(wat_records: DataFrame, keep_key: bool = False) -> DataFrame:
     """``warc_id, refers_to, title, uri, host, path`` per response record."""
-    rows = metadata_columns(_responses(parse_wat(wat_records))).distinct()
+    rows = metadata_columns(responses(parse_wat(wat_records))).distinct()
     cols = [*RECORD_KEY] if keep_key else []
     return rows.select(*cols, "warc_id", "refers_to", "title", "uri", "host", "path")
 
@@ -128,7 +129,7 @@ def normalize_languages(wat_records: DataFrame) -> DataFrame:
     """``raw_value, normalized`` for every distinct declared language value
     of response records."""
     j = F.col(PARSED)
-    values = _responses(parse_wat(wat_records)).select(wj.content_language_of(j).alias("raw_value"))
+    values = responses(parse_wat(wat_records)).select(wj.content_language_of(j).alias("raw_value"))
     return (
         values.filter(F.col("raw_value").isNotNull())
         .distinct()

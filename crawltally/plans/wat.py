@@ -60,7 +60,7 @@ def duplicate_captures(spark: SparkSession, root: str) -> DataFrame:
     """URIs captured more than once among response records, with the first
     and last capture date text."""
     s = study(spark, root)
-    parsed = W._responses(W.parse_wat(s.wat_records, extra=("header_text",)))
+    parsed = W.responses(W.parse_wat(s.wat_records, extra=("header_text",)))
     meta = W.metadata_columns(parsed.withColumn("warc_date", header_value("header_text", "WARC-Date")))
     meta = meta.select("archive_path", "record_idx", "warc_id", "uri", "warc_date").dropDuplicates(
         ["archive_path", "record_idx"]

@@ -94,7 +94,7 @@ def label_detail_stream(wat_stream: DataFrame, entries: L.Dictionary) -> DataFra
 
 def metadata_stream(wat_stream: DataFrame) -> DataFrame:
     """Metadata rows of response records, each record once."""
-    rows = W.metadata_columns(W._responses(W.parse_wat(wat_stream)))
+    rows = W.metadata_columns(W.responses(W.parse_wat(wat_stream)))
     return rows.select(*RECORD_KEY, "warc_id", "refers_to", "title", "uri", "host", "path").dropDuplicates(RECORD_KEY)
 
 
@@ -127,7 +127,7 @@ def bounded_page_join(records: DataFrame, again: DataFrame, topics: dict, delay:
 
     texts = again.where("kind = 'wat'").withColumn("payload", F.col("payload").cast("string"))
     dated = texts.withColumn("described_at", capture_time(header_value("header_text", "WARC-Date")))
-    metadata = timed(W.metadata_columns(W._responses(W.parse_wat(dated, ("described_at",)))), "described_at")
+    metadata = timed(W.metadata_columns(W.responses(W.parse_wat(dated, ("described_at",)))), "described_at")
     metadata = metadata.select(F.col("refers_to").alias("described"), "described_at", "title", "uri", "host", "path")
     near = F.col("described_at").between(F.col("mentioned_at") - F.expr(f"interval {apart}"), F.col("mentioned_at") + F.expr(f"interval {apart}"))
     joined = mentions.join(metadata, (F.col("refers_to") == F.col("described")) & near)
