@@ -5,11 +5,10 @@ are declared, so Spark's JSON reader skips everything else (links, metas,
 offsets) without materialising it. The document is parsed **once** per
 record: ``parse_envelope`` returns a struct holding every field used here.
 
-Validity. ``from_json`` keeps the fields it could read when one field has an
-unexpected type, and flags the record in a corrupt-record column; it also
-flags truly malformed text. So a flagged record is re-checked with
-``json_object_keys``, which is null only for text that is not a JSON object.
-That second parse runs only on flagged rows (a lazy CASE branch).
+Validity. The parser stops at the end of a value and does not see text after
+it. So a payload is parsed as the first of two elements of an array: if it is
+not one whole JSON value, the array is broken or has another length. Fields of
+an unexpected type are null and leave the others as they are.
 """
 
 from __future__ import annotations
@@ -17,19 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt"
-
 #: Every envelope path read by the analyses, as a Spark DDL schema.
 ENVELOPE_SCHEMA = (
-    "Envelope STRUCT<"
+    "Envelope: STRUCT<"
     "`WARC-Header-Metadata`: STRUCT<`WARC-Type`: STRING, `WARC-Record-ID`: VARIANT, "
     "`WARC-Target-URI`: VARIANT, `WARC-Date`: STRING, `WARC-Concurrent-To`: STRING>, "
     "`Payload-Metadata`: STRUCT<"
     "`HTTP-Response-Metadata`: STRUCT<"
     "Headers: STRUCT<`Content-Language`: STRING>, "
     "`HTML-Metadata`: STRUCT<Head: STRUCT<Title: VARIANT>, Languages: ARRAY<STRUCT<code: STRING>>>>, "
-    "`WARC-Metadata-Metadata`: STRUCT<`Metadata-Records`: ARRAY<STRUCT<Name: STRING, Value: STRING>>>>>, "
-    f"{CORRUPT} STRING"
+    "`WARC-Metadata-Metadata`: STRUCT<`Metadata-Records`: ARRAY<STRUCT<Name: STRING, Value: STRING>>>>>"
 )
 
 #: The JSON text of a ``languages-cld2`` metadata value.
@@ -38,7 +34,7 @@ CLD2_SCHEMA = "languages ARRAY<STRUCT<code: STRING, name: STRING>>"
 RESPONSE_KEY = "HTTP-Response-Metadata"
 
 
-PARSER = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+PARSER = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _c(c: Column | str) -> Column:
@@ -46,29 +42,16 @@ def _c(c: Column | str) -> Column:
 
 
 def parse_envelope(payload: Column | str) -> Column:
-    """Parse a WAT payload into the envelope struct (null for empty text)."""
-    return F.from_json(_c(payload), ENVELOPE_SCHEMA, PARSER)
+    """Parse a WAT payload into the envelope struct; null unless the payload is
+    one well-formed JSON object."""
+    pair = F.from_json(F.concat(F.lit("["), _c(payload), F.lit(",{}]")), f"ARRAY<STRUCT<{ENVELOPE_SCHEMA}>>", PARSER)
+    # The lambda names the parsed array, so that it is not parsed for each use.
+    return F.get(F.transform(F.array(pair), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0)))), F.lit(0))
 
 
 def is_json(payload: Column | str) -> Column:
-    """Whether the payload is one well-formed JSON value of any type.
-
-    The parser stops at the end of a value; as the only element of an array, a
-    value with text after it is no longer well-formed.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _c(payload), F.lit("]"))) == 1, F.lit(False))
-
-
-def is_json_object(payload: Column | str, parsed: Column) -> Column:
-    """Whether the payload is one well-formed JSON object, given its parse."""
-    p = _c(payload)
-    # The envelope parse also fails on values of another type: parse again without types.
-    any_object = F.json_object_keys(p).isNotNull() & F.from_json(p, f"`-` VARIANT, {CORRUPT} STRING", PARSER)[CORRUPT].isNull()
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT].isNotNull() & ~any_object, F.lit(False))
-        .otherwise(is_json(p))
-    )
+    """Whether the payload is one well-formed JSON value of any type."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _c(payload), F.lit(",0]"))) == 2, F.lit(False))
 
 
 def has_response_metadata(payload: Column | str, parsed: Column) -> Column:

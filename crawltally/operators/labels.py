@@ -167,7 +167,6 @@ def with_line_parse(lines: DataFrame) -> DataFrame:
 
 def line_outcome(line: Column, j: Column, entries: Dictionary) -> Column:
     """The outcome of one WAT line (see ``LINE_OUTCOMES``), given its parse."""
-    valid = wj.is_json_object(line, j)
     header = j["Envelope"]["WARC-Header-Metadata"]
     uri = F.lower(F.coalesce(wj.uri_of(j), F.lit("")))
     title = F.lower(F.coalesce(wj.title_of(j), F.lit("")))
@@ -175,7 +174,7 @@ def line_outcome(line: Column, j: Column, entries: Dictionary) -> Column:
     return (
         F.when(line == "", "blank")
         .when(~line.startswith("{"), "non_json")
-        .when(~valid | header.isNull(), "malformed")
+        .when(header.isNull(), "malformed")
         .when(F.coalesce(F.lower(header["WARC-Type"]) != "response", F.lit(True)), "non_response")
         .when(label.isNotNull(), "matched")
         .otherwise("skipped")

@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 
 from crawltally.operators import metadata as W
 
-LINKS_SCHEMA = (
-    "Envelope STRUCT<`Payload-Metadata`: STRUCT<`HTTP-Response-Metadata`: STRUCT<`HTML-Metadata`: STRUCT<Links: ARRAY<VARIANT>>>>>, "
-    f"{W.wj.CORRUPT} STRING"
-)
+LINKS_SCHEMA = "Envelope STRUCT<`Payload-Metadata`: STRUCT<`HTTP-Response-Metadata`: STRUCT<`HTML-Metadata`: STRUCT<Links: ARRAY<VARIANT>>>>>"
 #: Where a link to another page stands in its HTML.
 ANCHOR = "A@/href"
 #: Share of its weight that a page hands on.

@@ -43,7 +43,7 @@ def parse_wat(wat_records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "payload",
     )
     parsed = base.select("*", F.explode(F.array(wj.parse_envelope("payload"))).alias(PARSED))
-    return parsed.withColumn("valid", wj.is_json_object("payload", F.col(PARSED)))
+    return parsed.withColumn("valid", F.col(PARSED).isNotNull())
 
 
 def responses(parsed: DataFrame) -> DataFrame:
