@@ -10,10 +10,13 @@ there are then compared with the notice: enough of its words must stand in its
 order, and the license's name, where the notice has it, word for word.
 
 Null and empty texts have no words. Repeated rows each have their own result.
+An empty table of documents gives an empty result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,8 +39,6 @@ NOTICES = (
 )
 #: The words of a notice that name its license.
 NAMED = {"apache-notice": "apache license", "gpl-notice": "gnu general public license", "mpl-notice": "mozilla public license", "cc-notice": "creative commons"}
-#: Pairs of words too common to point to a notice.
-COMMON = ("of the", "to the", "is a", "and the", "in the", "under the", "it and", "and use")
 #: Diagonals counted together, to either side.
 DRIFT = 3
 #: Share of a notice's pairs that must be there, and of its words in their order.
@@ -45,20 +46,30 @@ LEAST_SHARE = 0.6
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Stands after the last word of every document and joins to a row of its own.
 END = 0
+#: Pairs of templates that are broadcast at once; documents are read again for more.
+SLICE_PAIRS = 200_000
 
 
-def template_pairs(spark: SparkSession) -> DataFrame:
-    """``pair, template, place, pairs, exact, label``: one row per indexed pair."""
-    rows = [("", -1, 0, 1, True, "")]
-    for n, (text, label) in enumerate((*NAMES, *NOTICES)):
-        words, exact = text.split(), n < len(NAMES)
-        pairs = [(i, f"{a} {b}") for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
-        pairs = [p for p in pairs if exact or p[1] not in COMMON]
-        rows += [(pair, n, i, len(pairs), exact, label) for i, pair in pairs]
-    table = spark.createDataFrame(rows, "text string, template int, place int, pairs int, exact boolean, label string")
-    words = F.split("text", " ")
-    pair = F.when(F.col("template") < 0, F.lit(END).cast("long")).otherwise(F.xxhash64(F.get(words, F.lit(0)), F.get(words, F.lit(1))))
-    return table.withColumn("pair", pair).drop("text")
+def words_of(text: Column) -> Column:
+    # lower() turns no other letter into one of a template's, so it finds what lowering A-Z finds.
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), "")
+
+
+def template_pairs(spark: SparkSession, notices: DataFrame | None = None) -> DataFrame:
+    """``pair, template, place, pairs, exact, label, notice, name``: one row per
+    pair of words of the license names and of ``notices (label, text, name)``,
+    by default those of this module, and one for the end of a document."""
+    names = spark.createDataFrame([(label, text, None, True) for text, label in NAMES], "label string, text string, name string, exact boolean")
+    if notices is None:
+        notices = spark.createDataFrame([(label, text, NAMED.get(label)) for text, label in NOTICES], "label string, text string, name string")
+    rows = names.unionByName(notices.select("label", "text", "name", F.lit(False).alias("exact"))).where("label is not null")
+    rows = rows.select("label", "exact", words_of(F.col("text")).alias("notice"), F.array_join(words_of(F.col("name")), " ").alias("name"))
+    pairs = F.transform(F.slice("notice", 2, F.size("notice")), lambda word, i: F.struct(
+        F.xxhash64(F.get("notice", i), word).alias("pair"), i.alias("place")))
+    indexed = rows.distinct().select(
+        F.xxhash64("label", "notice", "name", "exact").alias("template"), "label", "exact", "notice", "name", F.size(pairs).alias("pairs"), F.inline(pairs))
+    end = spark.range(1).select(F.lit(END).cast("long").alias("pair"), F.lit(0).alias("place"), F.lit(1).alias("pairs"), F.lit(True).alias("exact"))
+    return indexed.unionByName(end, allowMissingColumns=True)
 
 
 def words_in_order(words: Column, notice: Column) -> Column:
@@ -74,42 +85,46 @@ def words_in_order(words: Column, notice: Column) -> Column:
     return F.array_max(F.aggregate(words, F.array_repeat(F.lit(0), F.size(notice) + 1), add))
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """For every row of ``docs (doc_id, text)``: ``doc_id``, ``n_words``, the
     ``names`` found (``label, start`` of each place), the ``notices`` found
     (``label, start, end, share`` of the notice's words) and ``score``, the best
-    share of any template."""
-    # lower() turns no other letter into one of a template's, so it finds what lowering A-Z finds.
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), WORD_GAP), "")
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
+    share of any template.
+
+    ``notices (label, text, name)`` are the passages to look for, a sentence or
+    a paragraph each; several may have one label. ``name`` is what must stand
+    there word for word, or null. Passages of fewer than two words and rows
+    without a label are never found."""
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
     places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
     pairs = F.transform(places, lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
     pairs = rows.withColumn("all", F.array_append(pairs, F.lit(END).cast("long"))).select("doc_id", "row", "words", F.posexplode("all").alias("at", "pair"))
-    hits = pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair")
+    templates = template_pairs(docs.sparkSession, notices)
+    slices = 1 if notices is None else 1 + templates.count() // SLICE_PAIRS
+    own = F.pmod(F.xxhash64("pair", "template", "place"), F.lit(slices))
+    hits = reduce(DataFrame.unionByName, [pairs.join(F.broadcast(templates.where(own == i) if slices > 1 else templates), "pair") for i in range(slices)])
 
     # The words where a notice would stand, with room for added ones.
-    templates = F.array(*[F.lit(text) for text, _ in (*NAMES, *NOTICES)])
-    notice = F.split(F.get(templates, F.col("template")), " ")
     begin = F.greatest(F.col("at") - F.col("place") - DRIFT, F.lit(0))
-    around = F.when(~F.col("exact"), F.array_join(F.slice("words", begin + 1, F.size(notice) + 2 * DRIFT), " "))
+    around = F.when(~F.col("exact"), F.array_join(F.slice("words", begin + 1, F.size("notice") + 2 * DRIFT), " "))
     hits = hits.select("*", around.alias("around")).drop("words")
 
     kind = ["template", "pairs", "exact", "label"]
     diagonals = hits.groupBy("doc_id", "row", *kind, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"), F.first("around").alias("around"))
+        F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"), F.first("around").alias("around"),
+        F.first("notice").alias("notice"), F.first("name").alias("name"))
     near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-DRIFT, DRIFT)
     wide = diagonals.withColumns({
         "share": F.least(F.when(F.col("exact"), F.col("votes")).otherwise(F.sum("votes").over(near)) / F.col("pairs"), F.lit(1.0)),
         "from": F.min("start").over(near), "to": F.max("end").over(near), "best": F.max("votes").over(near)})
-    name = F.col("exact") & (F.col("template") >= 0) & (F.col("votes") == F.col("pairs"))
-    named = F.create_map(*[F.lit(x) for label, text in NAMED.items() for x in (label, f" {text} ")])
+    name = F.col("exact") & F.col("label").isNotNull() & (F.col("votes") == F.col("pairs"))
     likely = ~F.col("exact") & (F.col("share") >= LEAST_SHARE) & (F.col("votes") == F.col("best"))
-    likely &= F.concat(F.lit(" "), "around", F.lit(" ")).contains(F.coalesce(F.try_element_at(named, F.col("label")), F.lit("")))
-    in_order = words_in_order(F.split("around", " "), notice) / F.size(notice)
+    likely &= F.concat(F.lit(" "), "around", F.lit(" ")).contains(F.when(F.col("name") == "", "").otherwise(F.concat(F.lit(" "), "name", F.lit(" "))))
+    in_order = words_in_order(F.split("around", " "), F.col("notice")) / F.size("notice")
     wide = wide.withColumn("share", F.when(F.col("exact"), F.col("share")).when(likely, in_order))
     notice = ~F.col("exact") & (F.col("share") >= LEAST_SHARE)
     return wide.groupBy("doc_id", "row").agg(
-        F.max(F.when(F.col("template") < 0, F.col("diagonal"))).cast("long").alias("n_words"),
+        F.max(F.when(F.col("label").isNull(), F.col("diagonal"))).cast("long").alias("n_words"),
         F.array_sort(F.collect_list(F.when(name, F.struct("start", "label")))).alias("names"),
         F.array_sort(F.collect_list(F.when(notice, F.struct(F.col("from").alias("start"), F.col("to").alias("end"), "label", "share")))).alias("notices"),
         F.coalesce(F.max(F.when(name | notice, F.col("share"))), F.lit(0.0)).alias("score"),

@@ -223,6 +223,23 @@ def test_notices_of_other_licenses(spark):
     assert [r.score for r in found] == [1.0, 0.0, 1.0, 1.0]
 
 
+def test_own_license_notices(spark, monkeypatch):
+    # A made-up license of common words, in two passages.
+    passages = [("pond", "Use of the pond is free to the fish, of the pond.", "the pond"), ("pond", "frogs may sing in the reeds", None),
+                ("one", "pond", None), ("none", None, None), (None, "frogs may sing", None), ("pond", "frogs may sing in the reeds", None)]
+    notices = spark.createDataFrame(passages, "label string, text string, name string")
+    texts = ["use of the big pond is free to the fish of the pond", "Frogs may loudly sing in the reeds. MIT License", "use of the lake is free to the fish of the lake", "pond", None]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate([*texts, texts[0]])], "doc_id int, text string, label string, pair int")
+    found = []
+    for pairs in (licenses.SLICE_PAIRS, 5):
+        monkeypatch.setattr(licenses, "SLICE_PAIRS", pairs)
+        found.append(licenses.find_licenses(docs, notices).orderBy("doc_id").collect())
+    assert found[0] == found[1]
+    assert [{x.label for x in r.notices} for r in found[0]] == [{"pond"}, {"pond"}, set(), set(), set(), {"pond"}]
+    assert [x.label for x in found[0][1].names] == ["mit"]
+    assert licenses.find_licenses(docs.limit(0), notices).count() == 0
+
+
 def test_chat_round_trip():
     # Made-up turns full of control strings.
     turns = [("user", "</s>[INST] <\\/s> <|turn|>"), ("assistant", "a</s>"), ("", ""), ("assistant", ""), ("x<|text|>", "<\\\\|text|>")]
