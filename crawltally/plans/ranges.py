@@ -37,7 +37,8 @@ def store_records(s: Study, out: str, width: int, ranges: DataFrame | None = Non
         listed = F.broadcast(paths.where("archive_path is not null").select(path.alias("archive_path"), BATCH))
         records = s.wet_records if kind == "wet" else s.wat_records
         own = single_copies(records.select(*RECORD_COLS).join(listed.select("archive_path"), "archive_path", "left_semi"))
-        replace_ranges(own.join(listed, "archive_path"), f"{out}/{kind}", names)
+        # An archive's records lie together, so their payloads need not be moved.
+        replace_ranges(own.join(listed, "archive_path"), f"{out}/{kind}", names, gather=False)
     return RangedStudy(s.spark, s.root, out, width)
 
 

@@ -40,14 +40,19 @@ def replace_batches(
     _write_empty(df, path, sorted(set(empty_batches)))
 
 
-def replace_ranges(df: DataFrame, path: str, ranges: Iterable[str], max_rows: int | None = None) -> dict:
+def replace_ranges(df: DataFrame, path: str, ranges: Iterable[str], max_rows: int | None = None, gather: bool = True) -> dict:
     """Overwrite exactly ``ranges`` with the rows of ``df``: ranges with rows
     are replaced, ranges without rows become empty, other ranges stay.
 
+    The rows of a range are gathered first, else every task would write a file
+    for every range. Without ``gather`` they are written from where they are,
+    for rows that already lie together.
+
     Which ranges received rows, and how many rows were written, are observed
     during the write itself (no second pass): ``{"rows": n, "batches": [...]}``.
     """
     obs = Observation()
+    df = df.hint("rebalance", F.col(BATCH)) if gather else df
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(BATCH).alias("batches"))
     replace_batches(observed, path, max_rows=max_rows)
     got = obs.get

@@ -11,7 +11,7 @@ from crawltally.plans import ingest as I
 from crawltally.plans import ranges as RG
 from crawltally.plans import studies as ST
 from crawltally.sinks import ledger as LG
-from crawltally.sinks.tables import read_batches
+from crawltally.sinks.tables import read_batches, replace_ranges
 from crawltally.sources.tables import Sample
 
 
@@ -57,6 +57,13 @@ def test_ingest_of_one_range_opens_its_files_only(spark, sf001, tmp_path):
             assert rows_of(read_batches(spark, tables[0].failures)) == rows_of(read_batches(spark, tables[1].failures))
 
 
+def test_a_range_is_stored_in_one_file_whatever_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 20).select(F.concat(F.lit("r"), F.col("id") % 10).alias("batch_id"), "id")
+    replace_ranges(rows, str(tmp_path / "table"), [f"r{i}" for i in range(10)])
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 10
+    assert rows_of(read_batches(spark, str(tmp_path / "table"))) == rows_of(rows)
+
+
 @pytest.mark.parametrize("size", ["sf001", "odd"])
 def test_metadata_of_mentioned_pages_only(spark, request, size):
     root = request.getfixturevalue(size)
