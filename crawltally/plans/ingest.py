@@ -22,6 +22,7 @@ an interrupted run is resumed by skipping the ranges the ledger lists.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,6 +45,8 @@ from crawltally.sources.tables import Sample, Study
 MENTION_COLS = ["batch_id", "warc_id", "refers_to", "year", "month", "day"]
 METADATA_COLS = ["batch_id", "warc_id", "refers_to", "title", "uri", "host", "path"]
 FINAL_COLS = ["batch_id", "refers_to", "year", "month", "day"]
+#: Ranges that are ingested side by side where each has a round of its own.
+ROUNDS_AT_ONCE = 12
 
 
 @dataclass
@@ -146,13 +149,43 @@ def ingest_mentions(
     params = LG.params_text(sample.first, sample.step, sample.width, topics)
     LG.check_params(spark, f"{out}/ledger", params)
     paths = sampled_paths(s, sample, ranges)
-    records = materialize(mention_records(s.of_ranges(paths, sample), topics, paths), "mention-records")
+    return _store_mentions(s.of_ranges(paths, sample), out, topics, paths, params, max_rows)
+
+
+def _store_mentions(s: Study, out: str, topics: dict, paths: DataFrame, params: str, max_rows: int | None = None) -> IngestResult:
+    records = materialize(mention_records(s, topics, paths), "mention-records")
     return _finish(
         range_stats(records, paths, topics), file_failures(records, paths, "wet"),
         mention_rows(records, topics), out, params, "wet", max_rows,
     )
 
 
+def ingest_rounds(spark: SparkSession, s: Study, out: str, topics: dict, sample: Sample) -> int:
+    """``ingest_mentions`` in rounds of one range each, until the ledger lacks
+    none; returns the number of rounds.
+
+    A round is small next to what Spark needs to start its jobs, so
+    ``ROUNDS_AT_ONCE`` of them run side by side. Each notes its range when its
+    rows are stored; a run that stopped goes on with the ranges that are left.
+    """
+    params = LG.params_text(sample.first, sample.step, sample.width, topics)
+    LG.check_params(spark, f"{out}/ledger", params)
+    paths, rounds = sampled_paths(s, sample), 0
+    s.wet_records  # The table's folders are listed here, not by every round.
+
+    def run(name: str) -> None:
+        own = paths.where(F.col(BATCH) == name)
+        _store_mentions(s.of_ranges(own, sample, (name,)), out, topics, own, params)
+
+    with ThreadPoolExecutor(ROUNDS_AT_ONCE) as pool:
+        while True:
+            done = LG.read_ledger(spark, f"{out}/ledger").select(BATCH)
+            pending = sorted(r[BATCH] for r in paths.select(BATCH).distinct().join(done, BATCH, "left_anti").collect())  # one short row per range
+            if not pending:
+                return rounds
+            rounds += len(list(pool.map(run, pending)))
+
+
 def metadata_records(s: Study, paths: DataFrame) -> DataFrame:
     """Every distinct record of the WAT files paired with the sampled WET
     files: ``batch_id, archive_path, record_idx, complete, response,

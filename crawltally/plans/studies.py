@@ -183,20 +183,13 @@ def resume_ingest(spark: SparkSession, root: str, first: int = 0, last: int = 50
 
 
 def ingest_all_ranges(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
-    """Run the ingest one pending range per round, resuming from the ledger,
+    """Run the ingest in rounds of one pending range, resuming from the ledger,
     until no range is pending; returns the final mention table. The records
     are stored by range first, so that a round reads its own range only."""
     s = store_records(study(spark, root), work_dir(spark, "records"), width, kinds=("wet",))
     topics = topics_of(s)
     out = work_dir(spark, "all-ranges")
-    sample = I.Sample(0, None, 1, width)
-    ranges = I.sampled_paths(s, sample).select(BATCH).distinct()
-    while True:
-        done = LG.read_ledger(spark, f"{out}/ledger").select(BATCH)
-        nxt = ranges.join(done, BATCH, "left_anti").orderBy(BATCH).limit(1)
-        if not nxt.collect():
-            break
-        I.ingest_mentions(spark, s, out, topics, sample, ranges=nxt)
+    I.ingest_rounds(spark, s, out, topics, I.Sample(0, None, 1, width))
     return _read_mentions(spark, f"{out}/table", topics)
 
 

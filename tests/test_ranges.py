@@ -64,6 +64,30 @@ def test_a_range_is_stored_in_one_file_whatever_the_number_of_tasks(spark, tmp_p
     assert rows_of(read_batches(spark, str(tmp_path / "table"))) == rows_of(rows)
 
 
+def test_rounds_go_on_with_the_ranges_that_are_left(spark, sf001, tmp_path, monkeypatch):
+    sample, topics, out = Sample(width=5), {"solar": ["solar"]}, str(tmp_path / "rounds")
+    s = RG.store_records(C.study(spark, sf001), str(tmp_path / "records"), 5, kinds=("wet",))
+    whole = I.ingest_mentions(spark, s, str(tmp_path / "whole"), topics, sample)
+    store, stopped = I._store_mentions, []
+
+    def stop_once(source, out, topics, paths, params):
+        name = paths.first()["batch_id"]
+        if name == "5_10" and not stopped:
+            stopped.append(name)
+            raise RuntimeError("stopped")
+        return store(source, out, topics, paths, params)
+
+    monkeypatch.setattr(I, "_store_mentions", stop_once)
+    with pytest.raises(RuntimeError, match="stopped"):
+        I.ingest_rounds(spark, s, out, topics, sample)
+    assert "5_10" not in {r.batch_id for r in LG.read_ledger(spark, f"{out}/ledger").collect()}
+    assert I.ingest_rounds(spark, s, out, topics, sample) >= 1
+    assert I.ingest_rounds(spark, s, out, topics, sample) == 0
+    for part in ("table", "ledger"):
+        assert rows_of(read_batches(spark, f"{out}/{part}")) == rows_of(read_batches(spark, f"{tmp_path}/whole/{part}")) != Counter()
+    assert len(whole.ranges) == LG.read_ledger(spark, f"{out}/ledger").count()
+
+
 @pytest.mark.parametrize("size", ["sf001", "odd"])
 def test_metadata_of_mentioned_pages_only(spark, request, size):
     root = request.getfixturevalue(size)
