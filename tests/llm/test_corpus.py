@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crawltally.llm import chat, decontamination, fingerprints, licenses, mixing, paragraphs, quality, repeats, simhash, toxicity
@@ -122,9 +123,32 @@ def test_bands_find_pairs_at_the_least_similarity():
         rng = np.random.default_rng(seed)
         words = rng.integers(1, 2**63, 76, dtype=np.uint64)
         other = np.concatenate((words[8:], rng.integers(1, 2**63, 8, dtype=np.uint64)))
-        bands = paragraphs._signatures(np.concatenate((words, other)), np.array([0, 76]), np.array([76, 76]))
-        missed += not (bands[0] == bands[1]).any()
-    assert missed <= 2
+        of, shingles = paragraphs._sets(np.concatenate((words, other)), np.array([0, 76]), np.array([76, 76]))
+        signs = paragraphs._signatures(np.bincount(of))
+        missed += not np.isin(shingles[signs & (of == 0)], shingles[signs & (of == 1)]).any()
+    assert missed == 0
+
+
+def test_all_pairs_of_similar_paragraphs_are_linked(spark, monkeypatch):
+    rng, texts = random.Random(12), []
+    for i in range(60):
+        line = [f"w{i}x{rng.randrange(10**6)}" for _ in range(rng.randint(6, 40))]
+        texts += [" ".join(line), "  ".join(line[rng.randint(0, 2):]), " ".join([*line[:-1], "other", "end"])]
+    texts += [f"{' '.join(f'w{n}' for n in range(30))} {i} {i}" for i in range(40)]  # more than one tile of one bucket
+    rows = np.concatenate([np.stack(found[:4], axis=1) for found in paragraphs._paragraphs(pa.array(texts))]).tolist()
+    words = [texts[doc].split()[first: first + size] for doc, _, first, size in rows]
+    sets = [{tuple(w[k: k + 5]) for k in range(len(w) - 4)} for w in words]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    first = {g: min((r[0], r[2]) for r, own in zip(rows, group, strict=True) if own == g) for g in group}
+    want = Counter((r[0], r[2], r[3], *first[g]) for r, g in zip(rows, group, strict=True) if group.count(g) > 1)
+    monkeypatch.setattr(paragraphs, "TILE", 7)
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert Counter((r.doc_id, r.first_word, r.words, r.kept_doc_id, r.kept_first_word) for r in found) == want
+    assert any(size < 12 for _, _, size, _, _ in want)
 
 
 def test_edit_distance_and_pieces(spark, docs):
