@@ -6,7 +6,8 @@
 * ``join_batches``: the same join where rows match only within their own
   range (``batch_id``).
 
-Which side is broadcast, if any, is left to Spark, which knows their sizes.
+Rows meet by a shuffle and are never broadcast: a broadcast first gathers them
+in the driver, and the rows of both sides grow with the crawl.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def join_pages(mentions: DataFrame, metadata: DataFrame, keys: Sequence[str] = (
     keys = list(keys)
     m = mentions.drop("warc_id")
     w = metadata.drop("warc_id").select(*keys, "title", "uri", "host", "path")
-    return m.join(w, keys, "inner")
+    return m.hint("merge").join(w, keys, "inner")
 
 
 def join_batches(mentions: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -198,6 +198,15 @@ def test_join_multiplies_repeats_and_drops_null_keys(spark):
     assert got == Counter({"a": 1, "b": 2})
 
 
+def test_page_join_gathers_no_rows_in_the_driver(spark):
+    m = spark.createDataFrame([(str(i), 1, "m") for i in range(100)], "refers_to string, solar int, warc_id string")
+    w = spark.createDataFrame([(str(i), "t", "u", "h", "p", "w") for i in range(100)], "refers_to string, title string, uri string, host string, path string, warc_id string")
+    joined = join_pages(m, w)
+    assert len(joined.collect()) == 100
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_final_table_reports(spark):
     final = spark.createDataFrame([], "month int, host string, solar int, wind int")
     assert {r["pages"] for r in R.target_totals(final, ["solar", "wind"]).collect()} == {0}
