@@ -5,20 +5,17 @@ Training labels come from the WAT metadata record of each capture (its first
 word occurs, and predicts the language of any page from its text alone, so
 pages without metadata get a language too.
 
-Everything per word or per page runs as Spark aggregates and joins over
-whole texts:
-
-* Each record's lower-cased text is split into words and counted per
-  ``(record, word)`` with partial aggregation; copies of a record are
-  divided out exactly (``c`` identical copies count ``c`` times one copy),
-  so page text is never shuffled to merge copies.
-* Training sums word counts per word and language; the model is one row per
-  word with one log-probability column per language (add-one smoothing).
-  Only the per-language scalars (vocabulary size, word totals, document
-  counts: a few numbers per language) reach the driver.
-* Scoring joins page words to the model on ``word``. The model is broadcast
-  only when a bounded count proves it small; otherwise the join is a
-  shuffle join, where AQE splits the partitions of very common words.
+With add-one smoothing a word that a language has ``n`` times weighs
+``log(n + 1) - log(total + vocabulary)`` there. The second part is the same for
+every word, so the model keeps ``log(n + 1)`` only, its *gain*: zero for words
+that the language lacks, and for those absent from training.
+
+* Training sums word counts per word and language. Only the per-language
+  scalars (vocabulary size, word totals, document counts: a few numbers per
+  language) reach the driver.
+* Scoring adds up gains per record. The most frequent words, up to
+  ``BROADCAST_BYTES`` of them, are broadcast, so that their gains are added
+  where the text is read. Only the occurrences of rarer words are shuffled.
 """
 
 from __future__ import annotations
@@ -29,59 +26,54 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.sources.archives import RECORD_KEY
-
 WORD_SPLIT = r"[^\p{L}\p{M}]+"
 MAX_LANGUAGES = 1000
+#: About how much of the model is broadcast.
+BROADCAST_BYTES = 32 << 20
+
+
+def text_words(texts: DataFrame, *columns: str) -> DataFrame:
+    """``*columns, word`` for every word of ``text`` (decoded and lower-cased)."""
+    return texts.select(*columns, F.explode(F.split("text", WORD_SPLIT)).alias("word")).where("word != ''")
 
 
-def record_words(texts: DataFrame) -> DataFrame:
-    """``archive_path, record_idx, word, tf`` from ``archive_path, record_idx,
-    text`` rows (text decoded and lower-cased), copies counted once."""
-    copies = texts.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-    words = (
-        texts.select(*RECORD_KEY, F.explode(F.split("text", WORD_SPLIT)).alias("word"))
-        .filter(F.col("word") != "")
-        .groupBy(*RECORD_KEY, "word")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return words.join(copies, RECORD_KEY).select(
-        *RECORD_KEY, "word", (F.col("_n") / F.col("_copies")).cast("long").alias("tf")
-    )
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word, label, n`` of ``label, text`` rows; those without a label are not read."""
+    return text_words(texts.where("label is not null"), "label").groupBy("word", "label").agg(F.count("*").alias("n"))
 
 
 @dataclass
 class Model:
     languages: list[str]
-    words: DataFrame  # word, lp_0 .. lp_{k-1}
-    unseen: list[float]  # log-probability of a word absent from training, per language
+    common: DataFrame  # word, g_0 .. g_{k-1}: gains of the most frequent words
+    rare: DataFrame | None  # those of all others, if there are any
     priors: list[float]  # log prior, per language
+    norms: list[float]  # log(total + vocabulary), per language
 
 
-def fit(words: DataFrame, labels: DataFrame) -> Model:
-    """Fit from ``record_words`` rows and ``archive_path, record_idx, label`` rows."""
-    langs = [r["label"] for r in labels.select("label").distinct().orderBy("label").limit(MAX_LANGUAGES + 1).collect()]
-    if len(langs) > MAX_LANGUAGES:
+def fit(texts: DataFrame, counts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Model:
+    """Fit from ``label, text`` rows and their ``word_counts``, both stored:
+    they are read several times."""
+    # One row per language.
+    docs = {r["label"]: r["count"] for r in texts.where("label is not null").groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()}
+    if len(docs) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    if not langs:
+    if not docs:
         raise ValueError("no labelled records to learn from")
-    lab = F.col("label")
-    counts = words.join(labels, RECORD_KEY).groupBy("word").agg(
-        *[F.sum(F.when(lab == F.lit(lang), F.col("tf")).otherwise(F.lit(0))).alias(f"n_{i}") for i, lang in enumerate(langs)]
-    )
-    # One row of per-language scalars: brought to the driver as literals.
-    tot = counts.agg(F.count(F.lit(1)).alias("vocab"), *[F.sum(f"n_{i}").alias(f"t_{i}") for i in range(len(langs))]).first()
-    docs = labels.agg(*[F.count_if(lab == F.lit(lang)).alias(f"d_{i}") for i, lang in enumerate(langs)]).first()
-    vocab = int(tot["vocab"] or 0)
-    totals = [int(tot[f"t_{i}"] or 0) for i in range(len(langs))]
-    ndocs = [int(docs[f"d_{i}"]) for i in range(len(langs))]
-    model = counts.select(
-        "word",
-        *[F.log((F.col(f"n_{i}") + F.lit(1)) / F.lit(float(totals[i] + vocab))).alias(f"lp_{i}") for i in range(len(langs))],
-    )
-    unseen = [math.log(1.0 / (totals[i] + vocab)) for i in range(len(langs))]
-    priors = [math.log(n / sum(ndocs)) if n else -math.inf for n in ndocs]
-    return Model(langs, model, unseen, priors)
+    langs = sorted(docs)
+    totals = {r["label"]: r["total"] for r in counts.groupBy("label").agg(F.sum("n").alias("total")).collect()}
+    of_lang = [F.sum(F.when(F.col("label") == F.lit(lang), F.col("n")).otherwise(F.lit(0))) for lang in langs]
+    words = counts.groupBy("word").agg(F.sum("n").alias("n"), *[F.log(n + F.lit(1)).alias(f"g_{i}") for i, n in enumerate(of_lang)])
+    sizes = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    vocab = sizes.count()
+    most = max(broadcast_bytes // (8 * len(langs) + 64), 1)
+    common, rare = words, None
+    if vocab > most:
+        least = sizes.agg(F.percentile_approx("n", 1 - most / vocab, 100000)).first()[0]
+        common, rare = words.where(F.col("n") > least), words.where(F.col("n") <= least).drop("n")
+    priors = [math.log(docs[lang] / sum(docs.values())) for lang in langs]
+    norms = [math.log(max(totals.get(lang, 0) + vocab, 1)) for lang in langs]
+    return Model(langs, common.drop("n"), rare, priors, norms)
 
 
 def _argmax(scores: list[Column], languages: list[str]) -> Column:
@@ -92,21 +84,18 @@ def _argmax(scores: list[Column], languages: list[str]) -> Column:
     return pick
 
 
-def predict(words: DataFrame, records: DataFrame, model: Model) -> DataFrame:
-    """``records`` (with ``archive_path, record_idx``) with a ``predicted``
-    language: the language with the highest posterior given the words."""
-    k = len(model.languages)
-    table = model.words
-    scored = words.join(table, "word", "left").groupBy(*RECORD_KEY).agg(
-        F.sum("tf").alias("_tokens"),
-        F.sum(F.when(F.col("lp_0").isNotNull(), F.col("tf")).otherwise(F.lit(0))).alias("_known"),
-        *[F.sum(F.col("tf") * F.col(f"lp_{i}")).alias(f"_s{i}") for i in range(k)],
-    )
-    per = records.join(scored, RECORD_KEY, "left")
-    unknown = F.coalesce(F.col("_tokens"), F.lit(0)) - F.coalesce(F.col("_known"), F.lit(0))
-    scores = [
-        F.lit(model.priors[i]) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) + unknown * F.lit(model.unseen[i])
-        for i in range(k)
-    ]
-    out = per.withColumn("predicted", _argmax(scores, model.languages))
-    return out.drop("_tokens", "_known", *[f"_s{i}" for i in range(k)])
+def predict(texts: DataFrame, model: Model) -> DataFrame:
+    """``texts`` (``record``, a number of its own for each row, and ``text``)
+    without the text and with a ``predicted`` language: the one with the
+    highest posterior given the words."""
+    gains = [f"g_{i}" for i in range(len(model.languages))]
+    words, common = text_words(texts, "record"), F.broadcast(model.common)
+    sums = [F.sum(g).alias(g) for g in gains]
+    scored = words.join(common, "word", "left").groupBy("record").agg(F.count("*").alias("tokens"), *sums)
+    if model.rare is not None:
+        others = words.join(common.select("word"), "word", "left_anti").join(model.rare, "word")
+        scored = scored.unionByName(others.groupBy("record").agg(F.lit(0).cast("long").alias("tokens"), *sums)).groupBy("record").agg(
+            F.sum("tokens").alias("tokens"), *sums)
+    tokens = F.coalesce("tokens", F.lit(0))
+    scores = [F.lit(prior) + F.coalesce(g, F.lit(0.0)) - tokens * F.lit(norm) for g, prior, norm in zip(gains, model.priors, model.norms)]
+    return texts.drop("text").join(scored, "record", "left").withColumn("predicted", _argmax(scores, model.languages)).drop("tokens", *gains)

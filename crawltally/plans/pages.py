@@ -16,7 +16,7 @@ from crawltally.operators import mentions as M
 from crawltally.operators import reports as R
 from crawltally.operators import trends as T
 from crawltally.operators.metadata import extract_metadata as _extract_metadata
-from crawltally.plans.common import all_mentions, all_metadata, all_pages, study, topics_of
+from crawltally.plans.common import all_mentions, all_metadata, all_pages, materialize, study, topics_of
 from crawltally.sources.archives import RECORD_KEY, parse_records, single_copies
 
 
@@ -236,16 +236,16 @@ def language_from_text(spark: SparkSession, root: str) -> DataFrame:
     from crawltally.operators.metadata import cld2_first_code
 
     s = study(spark, root)
-    parsed = parse_records(s.wet_records)
-    conv = parsed.filter(M.is_conversion(parsed))
-    texts = conv.select(*RECORD_KEY, M.lowered_text("payload").alias("text"))
-    docs = conv.select(*RECORD_KEY, "warc_id", "refers_to").distinct()
+    parsed = parse_records(single_copies(s.wet_records))
     digit = F.regexp_extract("refers_to", r"([0-9a-fA-F])>?$", 1)
-    training = docs.filter((digit != "") & (F.conv(digit, 16, 10).cast("int") % 2 == 0))
+    conv = parsed.filter(M.is_conversion(parsed)).select(
+        "warc_id", "refers_to", ((digit != "") & (F.conv(digit, 16, 10).cast("int") % 2 == 0)).alias("training"),
+        M.lowered_text("payload").alias("text"))
     codes = cld2_first_code(s.wat_records).filter(F.col("code").isNotNull()).groupBy("concurrent_to").agg(
         F.min("code").alias("label")
     )
-    labels = training.join(codes, training["refers_to"] == codes["concurrent_to"]).select(*RECORD_KEY, "label")
-    words = LM.record_words(texts)
-    model = LM.fit(words, labels)
-    return LM.predict(words, docs, model).select("warc_id", "predicted")
+    # Text moves once, to its label; from then on words are counted where they are read.
+    labelled = conv.join(codes, F.col("training") & (F.col("refers_to") == F.col("concurrent_to")), "left")
+    texts = materialize(labelled.select(F.monotonically_increasing_id().alias("record"), "warc_id", "label", "text"), "texts")
+    model = LM.fit(texts, materialize(LM.word_counts(texts), "words"))
+    return LM.predict(texts.drop("label"), model).select("warc_id", "predicted")
