@@ -121,11 +121,16 @@ def feed_by_crawl(s: Study, folder: str) -> int:
     columns = ["archive_path", "record_idx", "header_text", F.col("payload").cast("binary").alias("payload")]
     wet = s.wet_records.select(F.lit("wet").alias("kind"), *columns)
     wat = s.wat_records.select(F.lit("wat").alias("kind"), *columns)
-    crawl = F.split_part("archive_path", F.lit("/"), F.lit(2))
-    names = sorted(r[0] for r in wet.select(crawl).union(wat.select(crawl)).distinct().collect())  # one row per crawl
+    # Never empty, as an empty folder name reads back as null.
+    crawl = F.concat(F.lit("c-"), F.regexp_extract("archive_path", "^crawl-data/([^/]+)/", 1))
+    # Records are sorted out once, so that each crawl is read from its own files.
+    sorted_out = f"{work_dir(s.spark, 'crawls')}/rows"
+    rows = wet.unionByName(wat).withColumn("crawl", crawl)
+    rows.write.partitionBy("crawl").parquet(sorted_out)
+    rows = s.spark.read.schema(rows.schema).parquet(sorted_out)
+    names = sorted(r[0] for r in rows.select("crawl").distinct().collect())  # one row per crawl
     for name in names:
-        own = F.col("archive_path").startswith(f"crawl-data/{name}/") if name else ~F.col("archive_path").startswith("crawl-data/")
-        wet.where(own).unionByName(wat.where(own)).write.mode("append").parquet(folder)
+        rows.where(F.col("crawl") == name).drop("crawl").write.mode("append").parquet(folder)
     return len(names)
 
 

@@ -254,6 +254,17 @@ def _feed_file(path, pages, order):
     os.utime(path, (1_000_000_000 + order, 1_000_000_000 + order))
 
 
+def test_backlog_is_fed_crawl_by_crawl(spark, tmp_path):
+    # Made-up records of two crawls, mixed, and one outside of any crawl.
+    paths = ["crawl-data/B/1", "crawl-data/A/1", "elsewhere/C/1", "crawl-data/B/2"]
+    rows = spark.createDataFrame([(p, 0, "header", "body") for p in paths], "archive_path string, record_idx int, header_text string, payload string")
+    assert SP.feed_by_crawl(SimpleNamespace(spark=spark, wet_records=rows, wat_records=rows), str(tmp_path / "feed")) == 3
+    files = sorted((tmp_path / "feed").glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    fed = [p for f in files for p in pq.read_table(f)["archive_path"].to_pylist()]
+    assert sorted(fed) == sorted(paths * 2)
+    assert [p.split("/")[-2] for p in fed] == ["C"] * 2 + ["A"] * 2 + ["B"] * 4
+
+
 def test_bounded_join_forgets_and_resumes(spark, sf001, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
