@@ -37,6 +37,11 @@ def test_counts_follow_str_count(spark):
         assert want == sum(text.lower().count(a.lower()) for a in aliases)
 
 
+def test_texts_without_an_alias_count_zero_and_missing_texts_null(spark):
+    df = spark.createDataFrame([("no mention",), ("solar",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(topic_count(F.col("t"), ["solar"])).collect()] == [0, 1, 0, None]
+
+
 def test_empty_alias_rejected():
     with pytest.raises(ValueError):
         topic_count(F.lit("x"), [""])
@@ -64,6 +69,13 @@ def test_header_values_ignore_case_and_trim(spark):
     assert (r["t"], r["d"], r["e"], r["missing"]) == ("conversion", "2024-07-13T10:00:00Z", "", None)
 
 
+def test_header_values_end_with_their_line(spark):
+    # Made-up header blocks: blanks inside and around values, other line ends.
+    blocks = ["A: x \t y \t\r\nB: z", "A:\t \nB: z", "A: x\u2028B: z", "B: z\rA: x", "AA: y\nA : x: y"]
+    df = spark.createDataFrame([(b,) for b in blocks], "h string")
+    assert [r[0] for r in df.select(header_value("h", "A")).collect()] == ["x \t y", "", "x", "x", "x: y"]
+
+
 def test_capture_dates_as_written(spark):
     vals = ["2024-12-31T23:59:59Z", "2024-12-31T23:30:00-05:00", "2024-02-30T00:00:00Z", "2024", "bad", None, "2024-02-29x"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
