@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Documents of low quality go; one of each group of near duplicates stays; long
-strings that still repeat are cut out; documents with benchmark items go; the
-rest is put in an order in which sources keep to target weights.
+strings and passages that still repeat are cut out; documents with benchmark
+items go; the rest is put in an order in which sources keep to target weights.
 
 Each stage takes a session, the documents so far and the folder of tables, and
 returns documents with the same columns; the last adds their place in the mix.
@@ -19,6 +19,8 @@ from crawltally.llm.storage import stored
 
 #: Quality score below which a document goes.
 LEAST_QUALITY = 0.3
+#: Words of a passage that may not repeat; strings of 400 bytes may not either.
+PASSAGE_WORDS = 50
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without their repeated strings; a document left with no text goes."""
-    cut = repeats.remove_repeats(docs).where("cut.removed = 0 or octet_length(cut.kept) > 0")
-    text = F.when(F.col("cut.removed") > 0, repeats.whole_characters(F.col("cut.kept"))).otherwise(F.col("doc.text"))
+    """Texts without their repeated strings and passages; a document left with no text goes."""
+    cut = repeats.remove_repeats(docs, words=PASSAGE_WORDS, whole_characters=True).where("cut.removed = 0 or octet_length(cut.kept) > 0")
+    text = F.when(F.col("cut.removed") > 0, F.col("cut.kept").cast("string")).otherwise(F.col("doc.text"))
     columns = {c: F.col(f"doc.`{c}`") for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("cut.removed") > 0, F.length("text").cast("long")).otherwise(columns["n_chars"])

@@ -2,12 +2,14 @@
 
 import base64
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from crawltally.llm import chat, decontamination, fingerprints, licenses, mixing, paragraphs, quality, repeats, simhash, toxicity
 from pyspark.sql import functions as F
 
@@ -56,6 +58,29 @@ def test_repeated_strings_equal_brute_force(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_go_however_short_their_words(spark):
+    """Made-up texts around passages of 50 short words; one passage has 49."""
+    rng = random.Random(11)
+    passage, other, less = (" ".join(rng.choice("abcdeé") + rng.choice("xyz") for _ in range(n)) for n in (50, 64, 49))
+    texts = [f"{prose(20, 30)} {passage} {prose(21, 40)}", f"{prose(22, 9)}\n{passage}\n{prose(23, 5)}", other, other, None, "",
+             f"{less} {prose(24, 30)} {other} end", f"{prose(25, 7)} {less}", f"{prose(26, 70)}"]
+    size, words = 400, 50
+    spans = [[(m.start(), m.end()) for m in re.finditer(rb"[^ \t-\r]+", (t or "").encode())] for t in texts]
+    places = [(i, own[k][0], own[k + words - 1][1]) for i, own in enumerate(spans) for k in range(len(own) - words + 1)]
+    places += [(i, k, k + size) for i, t in enumerate(texts) for k in range(len((t or "").encode()) - size + 1)]
+    seen = Counter((texts[i] or "").encode()[s:e] for i, s, e in places)
+    want = []
+    for i, text in enumerate(texts):
+        gone = {k for j, s, e in places if j == i and seen[(text or "").encode()[s:e]] > 1 for k in range(s, e)}
+        kept = bytes(b for k, b in enumerate((text or "").encode()) if k not in gone).decode()
+        if kept or not text:
+            want.append((i, kept if text else text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == want
+    assert passage not in want[0][1] and [i for i, _ in want] == [0, 1, 4, 5, 6, 7, 8] and less in want[5][1]
+
+
 def test_crowded_anchors_give_the_same_repeats(docs, monkeypatch):
     want = sorted((r.doc.doc_id or -1, r.cut.removed) for r in repeats.remove_repeats(docs, 120).collect())
     monkeypatch.setattr(repeats, "CROWD", 1)
